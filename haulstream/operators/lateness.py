@@ -27,11 +27,33 @@ def batch_drop_bounds(events: DataFrame, time_col: str, delay: dt.timedelta,
     One row per batch; the running maximum is taken over this small table.
     """
     per_batch = events.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
-    upto_two_before = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -2)
+    upto_two_before = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, -2)
     bound = F.max("_batch_max").over(upto_two_before) - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
     return per_batch.select(batch_col, bound.alias(DROP_BOUND_COL))
 
 
+def joint_drop_bounds(sides: list[DataFrame], time_col: str, delay: dt.timedelta,
+                      batch_col: str = BATCH_COL) -> DataFrame:
+    """Drop bounds of a query with several watermarked inputs (a stream-stream join).
+
+    Each input's watermark is its running maximum time minus ``delay``;
+    the query's watermark is the least of those of inputs that have seen
+    rows, and never goes back. Rows of batch k are tested against the
+    watermark as of batch k-2. Every input table is one row per batch.
+    """
+    per_side = [side.groupBy(batch_col).agg(F.max(time_col).alias(f"_m{i}")) for i, side in enumerate(sides)]
+    table = per_side[0]
+    for other in per_side[1:]:
+        table = table.join(other, batch_col, "full")
+    upto = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, 0)
+    running = [F.max(f"_m{i}").over(upto) for i in range(len(sides))]
+    candidate = (F.least(*running) if len(running) > 1 else running[0]) \
+        - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
+    upto_two_before = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, -2)
+    return table.select(batch_col, candidate.alias("_candidate")) \
+        .select(batch_col, F.max("_candidate").over(upto_two_before).alias(DROP_BOUND_COL))
+
+
 def with_drop_bound(events: DataFrame, time_col: str, delay: dt.timedelta,
                     batch_col: str = BATCH_COL) -> DataFrame:
     """Attach each row's batch drop bound; the bound table is broadcast (one row per batch)."""
