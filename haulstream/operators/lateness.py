@@ -3,66 +3,89 @@
 With a delay d, batch k reports the watermark ``M(k-1) - d`` where M(k) is
 the greatest event time in batches 0..k, but input rows are filtered by
 the previous batch's watermark, ``M(k-2) - d``; null times are never late.
-Aggregations test a window's end against that bound, deduplication the
-row's own time. The bounds come from one small table with a row per
-batch, broadcast back to the rows, so no per-row state is needed.
+Aggregations test a window's end against that bound, deduplication and
+joins the row's own time.
+
+The per-batch maxima are one row per batch (the span of the replay, not
+its volume); they are gathered once, the bounds are derived from them on
+the driver, and the small bound table is broadcast back to the rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.sources.replay import BATCH_COL
+from haulstream.sources.replay import BATCH_COL, MAX_BROADCAST_BATCHES
 
 DROP_BOUND_COL = "drop_bound"
 
 
-def batch_drop_bounds(events: DataFrame, time_col: str, delay: dt.timedelta,
-                      batch_col: str = BATCH_COL) -> DataFrame:
-    """``(batch_col, drop_bound)``: the bound rows of each batch are tested against (null: none).
+@dataclass
+class DropBounds:
+    """Per-batch drop bounds and the watermark after the last batch."""
 
-    One row per batch; the running maximum is taken over this small table.
-    """
-    per_batch = events.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
-    upto_two_before = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, -2)
-    bound = F.max("_batch_max").over(upto_two_before) - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
-    return per_batch.select(batch_col, bound.alias(DROP_BOUND_COL))
+    table: DataFrame  # (batch_col, drop_bound), one row per batch
+    final_watermark: dt.datetime | None
+
+
+def batch_maxima(events: DataFrame, time_col: str, batch_col: str = BATCH_COL) -> dict[int, dt.datetime | None]:
+    """Greatest time per batch (None when a batch has no timed row); one row per batch reaches the driver."""
+    rows = events.groupBy(batch_col).agg(F.max(time_col).alias("m")).collect()
+    if len(rows) > MAX_BROADCAST_BATCHES:
+        raise ValueError(f"replay has {len(rows)} batches; at most {MAX_BROADCAST_BATCHES} are supported")
+    return {r[batch_col]: r["m"] for r in rows}
+
+
+def _bounds_table(spark: SparkSession, bounds: dict[int, dt.datetime | None], batch_col: str) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(sorted(bounds.items()), f"{batch_col} bigint, {DROP_BOUND_COL} timestamp"))
 
 
-def joint_drop_bounds(sides: list[DataFrame], time_col: str, delay: dt.timedelta,
-                      batch_col: str = BATCH_COL) -> DataFrame:
-    """Drop bounds of a query with several watermarked inputs (a stream-stream join).
+def joint_bounds(spark: SparkSession, maxima: list[dict[int, dt.datetime | None]], delay: dt.timedelta,
+                 batch_col: str = BATCH_COL) -> DropBounds:
+    """Drop bounds of a query over one or more watermarked inputs.
 
     Each input's watermark is its running maximum time minus ``delay``;
     the query's watermark is the least of those of inputs that have seen
     rows, and never goes back. Rows of batch k are tested against the
-    watermark as of batch k-2. Every input table is one row per batch.
+    watermark as of batch k-2.
     """
-    per_side = [side.groupBy(batch_col).agg(F.max(time_col).alias(f"_m{i}")) for i, side in enumerate(sides)]
-    table = per_side[0]
-    for other in per_side[1:]:
-        table = table.join(other, batch_col, "full")
-    upto = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, 0)
-    running = [F.max(f"_m{i}").over(upto) for i in range(len(sides))]
-    candidate = (F.least(*running) if len(running) > 1 else running[0]) \
-        - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
-    upto_two_before = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, -2)
-    return table.select(batch_col, candidate.alias("_candidate")) \
-        .select(batch_col, F.max("_candidate").over(upto_two_before).alias(DROP_BOUND_COL))
-
-
-def with_drop_bound(events: DataFrame, time_col: str, delay: dt.timedelta,
-                    batch_col: str = BATCH_COL) -> DataFrame:
-    """Attach each row's batch drop bound; the bound table is broadcast (one row per batch)."""
-    bounds = batch_drop_bounds(events, time_col, delay, batch_col)
-    return events.join(F.broadcast(bounds), batch_col, "left")
+    batches = sorted(set().union(*[m.keys() for m in maxima]))
+    running: list[dt.datetime | None] = [None] * len(maxima)
+    watermark: dt.datetime | None = None
+    after: dict[int, dt.datetime | None] = {}
+    for b in batches:
+        for i, side in enumerate(maxima):
+            m = side.get(b)
+            if m is not None and (running[i] is None or m > running[i]):
+                running[i] = m
+        seen = [r for r in running if r is not None]
+        if seen:
+            candidate = min(seen) - delay
+            watermark = candidate if watermark is None or candidate > watermark else watermark
+        after[b] = watermark
+    bounds = {}
+    for b in batches:
+        earlier = [after[x] for x in batches if x <= b - 2 and after[x] is not None]
+        bounds[b] = max(earlier) if earlier else None
+    return DropBounds(_bounds_table(spark, bounds, batch_col), watermark)
+
+
+def drop_bounds(events: DataFrame, time_col: str, delay: dt.timedelta, batch_col: str = BATCH_COL) -> DropBounds:
+    """Drop bounds of a single watermarked input."""
+    return joint_bounds(events.sparkSession, [batch_maxima(events, time_col, batch_col)], delay, batch_col)
+
+
+def with_bound(events: DataFrame, bounds: DropBounds, batch_col: str = BATCH_COL) -> DataFrame:
+    """Attach each row's batch drop bound (broadcast join on the batch)."""
+    return events.join(bounds.table, batch_col, "left")
 
 
 def is_late_row(time_col: str) -> F.Column:
-    """Deduplication and listing rule: the row's time at or before its batch's bound."""
+    """Row rule: the row's time at or before its batch's bound; null times are never late."""
     return F.col(DROP_BOUND_COL).isNotNull() & F.col(time_col).isNotNull() & \
         (F.col(time_col) <= F.col(DROP_BOUND_COL))
 

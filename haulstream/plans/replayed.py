@@ -21,6 +21,7 @@ from haulstream.sources.topics import SPEED_COLUMNS, speed_events
 from haulstream.tables import SPEED_TOPIC_TABLE, read_table
 
 RECORD = ["kafka_partition", "kafka_offset"]
+DELAY = windows.parse_duration(EVENT_DELAY)
 
 
 def replayed_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,19 +38,20 @@ def ingest_order_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_row_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed events a one-hour watermark drops as late in the ingest-hour replay, with the bound."""
-    events = lateness.with_drop_bound(replayed_speed(spark, tables_dir), "eventTimestamp",
-                                      windows.parse_duration(EVENT_DELAY))
+    speed = replayed_speed(spark, tables_dir)
+    events = lateness.with_bound(speed, lateness.drop_bounds(speed, "eventTimestamp", DELAY))
     return events.where(lateness.is_late_row("eventTimestamp")).select(
         "kafka_partition", "kafka_offset", "ingest_time", "driverId", "truckId", "eventTimestamp",
         lateness.DROP_BOUND_COL)
 
 
-def _accepted_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _accepted_window_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lateness.DropBounds]:
     events = replayed_speed(spark, tables_dir).select(BATCH_COL, "driverId", "speed", "eventTimestamp") \
         .where(F.col("eventTimestamp").isNotNull())
-    bounded = lateness.with_drop_bound(events, "eventTimestamp", windows.parse_duration(EVENT_DELAY))
-    assigned = windows.sliding_windows(bounded, "eventTimestamp", MOVING_SIZE, MOVING_SLIDE)
-    return assigned.where(lateness.window_accepts("window_end"))
+    bounds = lateness.drop_bounds(events, "eventTimestamp", DELAY)
+    assigned = windows.sliding_windows(lateness.with_bound(events, bounds), "eventTimestamp", MOVING_SIZE,
+                                       MOVING_SLIDE)
+    return assigned.where(lateness.window_accepts("window_end")), bounds
 
 
 def _window_stats(rows: DataFrame) -> DataFrame:
@@ -58,20 +60,18 @@ def _window_stats(rows: DataFrame) -> DataFrame:
 
 def moving_speed_stats_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last emitted version of each window and driver in update mode, open windows included."""
-    return _window_stats(_accepted_window_rows(spark, tables_dir)).select(*SPEED_STATS_COLUMNS)
+    return _window_stats(_accepted_window_rows(spark, tables_dir)[0]).select(*SPEED_STATS_COLUMNS)
 
 
 def moving_speed_stats_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append-mode output of the replay: late rows dropped per window, only closed windows."""
-    accepted = _accepted_window_rows(spark, tables_dir)
-    final = windows.max_time(replayed_speed(spark, tables_dir).select("eventTimestamp"), "eventTimestamp")
-    final = None if final is None else final - windows.parse_duration(EVENT_DELAY)
-    return windows.closed_by(_window_stats(accepted), final).select(*SPEED_STATS_COLUMNS)
+    accepted, bounds = _accepted_window_rows(spark, tables_dir)
+    return windows.closed_by(_window_stats(accepted), bounds.final_watermark).select(*SPEED_STATS_COLUMNS)
 
 
 def distinct_driver_truck_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dedup of the replay: per pair, a non-late record from the earliest batch that has one."""
-    events = lateness.with_drop_bound(replayed_speed(spark, tables_dir), "eventTimestamp",
-                                      windows.parse_duration(EVENT_DELAY))
+    speed = replayed_speed(spark, tables_dir)
+    events = lateness.with_bound(speed, lateness.drop_bounds(speed, "eventTimestamp", DELAY))
     kept = events.where(~lateness.is_late_row("eventTimestamp"))
     return dedup.first_per_key(kept, ["driverId", "truckId"], [BATCH_COL, "ingest_time", *RECORD], SPEED_COLUMNS)

@@ -108,10 +108,11 @@ def abnormal_alerts_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     geo = joins.filter_abnormal(geo.where(keyed)).select(BATCH_COL, "driverId", "truckId", "driverName",
                                                           "eventType", EVENT_TIME_COL)
     speed = speed.where(keyed).select(BATCH_COL, "driverId", "truckId", "route", "speed", EVENT_TIME_COL)
-    bounds = F.broadcast(lateness.joint_drop_bounds([geo, speed], EVENT_TIME_COL, DELAY))
+    bounds = lateness.joint_bounds(spark, [lateness.batch_maxima(geo, EVENT_TIME_COL),
+                                           lateness.batch_maxima(speed, EVENT_TIME_COL)], DELAY)
     on_time = ~lateness.is_late_row(EVENT_TIME_COL)
-    geo_kept = geo.join(bounds, BATCH_COL, "left").where(on_time).drop(lateness.DROP_BOUND_COL, BATCH_COL)
-    speed_kept = speed.join(bounds, BATCH_COL, "left").where(on_time).drop(lateness.DROP_BOUND_COL, BATCH_COL)
+    geo_kept = lateness.with_bound(geo, bounds).where(on_time).drop(lateness.DROP_BOUND_COL, BATCH_COL)
+    speed_kept = lateness.with_bound(speed, bounds).where(on_time).drop(lateness.DROP_BOUND_COL, BATCH_COL)
     return joins.project_alert(joins.interval_join(geo_kept, speed_kept))
 
 
@@ -143,7 +144,7 @@ def distinct_pairs_within_watermark(spark: SparkSession, tables_dir: str) -> Dat
     """
     speed_msgs = read_table(spark, tables_dir, SPEED_TOPIC_TABLE)
     events = speed_events(ingest_batches(speed_msgs), keep=[BATCH_COL, *RECORD])
-    bounded = lateness.with_drop_bound(events, EVENT_TIME_COL, DELAY)
+    bounded = lateness.with_bound(events, lateness.drop_bounds(events, EVENT_TIME_COL, DELAY))
     on_time = bounded.where(~lateness.is_late_row(EVENT_TIME_COL))
     candidates = dedup.first_per_key(on_time, [*PAIR, BATCH_COL], [*RECORD],
                                      [*SPEED_COLUMNS, BATCH_COL, lateness.DROP_BOUND_COL])
