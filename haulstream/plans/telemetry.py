@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.functions.json_codec import encode_json
-from haulstream.operators import dedup, joins, windows
+from haulstream.operators import dedup, joins, sessions, windows
 from haulstream.sources.topics import GEO_COLUMNS, SPEED_COLUMNS, geo_events, speed_events
 from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
 
@@ -180,13 +180,17 @@ def driver_truck_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truck_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per truck, trips of readings separated by ten quiet minutes (session windows)."""
-    speed = speed_table(spark, tables_dir).select("truckId", "speed", "eventTimestamp") \
-        .where(F.col("eventTimestamp").isNotNull())
-    out = speed.groupBy("truckId", F.session_window("eventTimestamp", "10 minutes").alias("session")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max("speed").alias("max_speed"), F.avg("speed").alias("avg_speed"))
-    return out.select("truckId", F.col("session.start").alias("session_start"),
-                      F.col("session.end").alias("session_end"), "readings", "max_speed", "avg_speed")
+    """Per truck, trips of readings separated by ten quiet minutes.
+
+    Sessions are built per truck and hour, then merged per truck, so a
+    truck with a large share of the readings is not sessionized in one task.
+    """
+    speed = speed_table(spark, tables_dir).select("truckId", "speed", "eventTimestamp")
+    trips = sessions.gap_sessions(speed, "truckId", "eventTimestamp", "10 minutes", ["speed"])
+    return trips.select("truckId", "session_start",
+                        (F.col("session_last") + F.expr("INTERVAL 10 MINUTES")).alias("session_end"),
+                        F.col("rows").alias("readings"), "max_speed",
+                        (F.col("sum_speed") / F.col("n_speed")).alias("avg_speed"))
 
 
 def truck_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
