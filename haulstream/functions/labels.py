@@ -58,10 +58,10 @@ def synthetic_keys(ticks: DataFrame, modulus: int = 100, buckets: int = 50, seed
     only for a fixed layout.
     """
     return ticks.select(F.col(value_col), (F.col(value_col) % modulus).alias("mod"),
-                        random_bucket(buckets, seed).alias("bucket"))
+                        gaussian_bucket(buckets, seed).alias("bucket"))
 
 
-def random_bucket(buckets: int = 50, seed: int = 0) -> Column:
+def gaussian_bucket(buckets: int = 50, seed: int = 0) -> Column:
     """trunc(1000 * z) % buckets for a seeded standard normal z; the sign of the dividend is kept."""
     return ((F.randn(seed) * 1000).cast("int") % buckets).cast("int")
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.functions.labels import (bucket_label, offset_columns, random_bucket, stand_in_bucket,
+from haulstream.functions.labels import (bucket_label, gaussian_bucket, offset_columns, stand_in_bucket,
                                          synthetic_keys)
 from haulstream.operators import windows
 from haulstream.tables import TICKS_TABLE, VOCABULARY_TABLE, read_table
@@ -57,7 +57,7 @@ def keyed_ticks(ticks: DataFrame, vocabulary: DataFrame, width: int, random_buck
     """Ticks with ``mod``, ``bucket`` and the ``word`` label of the bucket."""
     if random_bucket:
         keyed = ticks.select("timestamp", "value", (F.col("value") % 100).alias("mod"),
-                             random_bucket(LABEL_COUNT, seed).alias("bucket"))
+                             gaussian_bucket(LABEL_COUNT, seed).alias("bucket"))
     else:
         keyed = ticks.select("timestamp", "value", (F.col("value") % 100).alias("mod"),
                              stand_in_bucket("value").alias("bucket"))
