@@ -120,3 +120,20 @@ def test_duplicate_report_without_broadcast_is_the_same(spark, small_dir):
 def test_kafka_sink_options():
     assert kafka_sink_options("b:9092", "alerts", "/ck") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "alerts", "checkpointLocation": "/ck"}
+
+
+def test_quarantine_split_puts_every_record_in_one_table(spark, odd_dir):
+    from haulstream.plans.quality import split_quarantine, write_quarantine
+    from haulstream.sources.topics import SPEED_SCHEMA
+    messages = read_table(spark, odd_dir, "speed_messages")
+    usable, quarantined = split_quarantine(messages, SPEED_SCHEMA)
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    write_quarantine(messages, SPEED_SCHEMA, os.path.join(work, "usable"), os.path.join(work, "quarantine"))
+    usable_back = spark.read.parquet(os.path.join(work, "usable"))
+    quarantined_back = spark.read.parquet(os.path.join(work, "quarantine"))
+    ids = lambda df: {(r[0], r[1]) for r in df.select("kafka_partition", "kafka_offset").collect()}
+    assert ids(usable_back) | ids(quarantined_back) == ids(messages)
+    assert not ids(usable_back) & ids(quarantined_back)
+    assert usable.count() + quarantined.count() == messages.count()
+    assert usable_back.where("driverId IS NULL OR truckId IS NULL OR eventTimestamp IS NULL").count() == 0
+    assert "value" in quarantined_back.columns
