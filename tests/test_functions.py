@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from haulstream.functions import (bucket_label, clean_name, decode_json, encode_json, is_json_object, offset_columns,
                                   parse_event_time, validate_label_params)
-from haulstream.sources.topics import SPEED_SCHEMA, speed_events
+from haulstream.sources.topics import speed_events
 
 ABC = StructType([StructField("a", IntegerType()), StructField("b", StringType()), StructField("c", DoubleType())])
 
