@@ -36,10 +36,18 @@ RESTART_CUT = dt.datetime(2025, 6, 3, 12, 0, tzinfo=dt.timezone.utc)
 
 # --- live jobs ---------------------------------------------------------------------------
 
-def alert_stream(geo_messages: DataFrame, speed_messages: DataFrame, hold_geo_watermark: bool = False) -> DataFrame:
-    """Streaming abnormal-driving alerts: watermarked inputs, plain interval condition for state eviction."""
-    return joins.abnormal_alerts(geo_events(geo_messages), speed_events(speed_messages), bucket_seconds=None,
-                                 hold_geo_watermark=hold_geo_watermark)
+def alert_stream(geo_messages: DataFrame, speed_messages: DataFrame, hold_geo_watermark: bool = False,
+                 bucket_seconds: int | None = joins.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Streaming abnormal-driving alerts over two watermarked topic streams.
+
+    The join state is keyed by driver, truck and time bucket, so one busy
+    driver/truck pair spreads its hour of buffered events over many state
+    partitions; the interval condition stays in the join, which is what
+    lets the watermark evict state. ``bucket_seconds=None`` keys by driver
+    and truck only.
+    """
+    return joins.abnormal_alerts(geo_events(geo_messages), speed_events(speed_messages),
+                                 bucket_seconds=bucket_seconds, hold_geo_watermark=hold_geo_watermark)
 
 
 def moving_speed_stream(speed_messages: DataFrame) -> DataFrame:
