@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ from haulstream.plans import monitoring, replayed, telemetry, workloads
 from haulstream.plans.reference_sql import RECORD_KEEP, SLIDING_HOUR, decoded
 from haulstream.sources.topics import SPEED_COLUMNS, SPEED_SCHEMA
 from haulstream.streaming import jobs
+from tests.conftest import data_root
 
 
 def _decoded_speed(tables_dir):
@@ -133,8 +135,8 @@ def test_duration_percentiles_within_rank_tolerance(spark, small_dir):
             assert _rank_ok(values, r[col], q)
 
 
-def test_synthetic_bucket_distribution(spark, request):
-    tables = request.getfixturevalue("small_dir").replace("sf0.001", "sf0.1")
+def test_synthetic_bucket_distribution(spark):
+    tables = os.path.join(data_root(), "sf0.1")
     rows = workloads.synthetic_group_keys(spark, tables).groupBy("bucket").count().collect()
     n = sum(r["count"] for r in rows)
     shares = {r["bucket"]: r["count"] / n for r in rows}
