@@ -58,16 +58,16 @@ def idle_timeout_counts(counts: DataFrame, last_batch: int, evict: bool) -> Data
 
 def keyed_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and batch with rows: the key's running row count, with no timeout."""
-    return running_counts(per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE)))
+    return running_counts(per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE, spread=False)))
 
 
 def keyed_count_idle_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts with a one-second idle timeout that emits and stores -1."""
-    counts = per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE))
+    counts = per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE, spread=False))
     return idle_timeout_counts(counts, EXPERIMENT_LAST_BATCH, evict=False)
 
 
 def keyed_count_timeout_evict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts with a one-second idle timeout that emits -1 and forgets the key."""
-    counts = per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE))
+    counts = per_batch_counts(read_table(spark, tables_dir, KEY_ARRIVALS_TABLE, spread=False))
     return idle_timeout_counts(counts, EXPERIMENT_LAST_BATCH, evict=True)
