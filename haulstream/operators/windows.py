@@ -67,3 +67,67 @@ def parse_duration(text: str) -> dt.timedelta:
     unit = unit.lower().rstrip("s")
     seconds = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
     return dt.timedelta(seconds=float(amount) * seconds)
+
+
+def seconds_of(text: str) -> float:
+    return parse_duration(text).total_seconds()
+
+
+def pane_window_stats(df: DataFrame, time_col: str, size: str, slide: str, keys: Sequence[str],
+                      columns: Sequence[str], count_as: str | None = None, last_by: tuple[str, str, str] | None = None,
+                      pane_keys: Sequence[str] = ()) -> DataFrame:
+    """Sliding-window max/min/avg built from per-pane partial aggregates ("panes").
+
+    Each row is aggregated once into its tumbling pane of width ``slide``
+    (with partial aggregation before the shuffle); only the pane aggregates
+    are then expanded into the size/slide windows that contain the pane and
+    combined. The result equals aggregating every row into each of its
+    windows, at a fraction of the rows expanded and shuffled. ``count_as``
+    adds a row count; ``last_by=(value, order, name)`` adds the value of the
+    row greatest by ``order``; ``pane_keys`` are extra grouping columns kept
+    on the pane rows but not in the output (for per-batch rules).
+    Output: ``window_start``, ``window_end``, keys, ``max_c``, ``min_c``,
+    ``avg_c`` per column, then the extras.
+    """
+    size_s, slide_s = seconds_of(size), seconds_of(slide)
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    n = int(size_s // slide_s)
+    timed = df.where(F.col(time_col).isNotNull())
+    parts = []
+    for c in columns:
+        parts += [F.max(c).alias(f"_max_{c}"), F.min(c).alias(f"_min_{c}"), F.sum(c).alias(f"_sum_{c}"),
+                  F.count(c).alias(f"_n_{c}")]
+    if count_as:
+        parts.append(F.count(F.lit(1)).alias("_rows"))
+    if last_by:
+        value, order, _ = last_by
+        parts.append(F.max_by(F.struct(F.col(order).alias("o"), F.col(value).alias("v")), F.col(order)).alias("_last"))
+    panes = timed.groupBy(F.window(time_col, slide).start.alias("_pane"), *keys, *pane_keys).agg(*parts)
+    offset = F.make_dt_interval(secs=F.col("_k") * F.lit(slide_s))
+    expanded = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))) \
+        .withColumn("window_start", F.col("_pane") - offset)
+    return expanded
+
+
+def combine_panes(expanded: DataFrame, size: str, keys: Sequence[str], columns: Sequence[str],
+                  count_as: str | None = None, last_by: tuple[str, str, str] | None = None) -> DataFrame:
+    """Second step of ``pane_window_stats``: merge the pane aggregates of each window."""
+    merged = []
+    for c in columns:
+        merged += [F.max(f"_max_{c}").alias(f"max_{c}"), F.min(f"_min_{c}").alias(f"min_{c}"),
+                   (F.sum(f"_sum_{c}") / F.sum(f"_n_{c}")).cast("double").alias(f"avg_{c}")]
+    if count_as:
+        merged.append(F.sum("_rows").alias(count_as))
+    if last_by:
+        merged.append(F.max_by(F.col("_last.v"), F.col("_last.o")).alias(last_by[2]))
+    out = expanded.groupBy("window_start", *keys).agg(*merged)
+    window_end = F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds_of(size)))
+    return out.select("window_start", window_end.alias("window_end"), *out.columns[1:])
+
+
+def sliding_stats(df: DataFrame, time_col: str, size: str, slide: str, keys: Sequence[str], columns: Sequence[str],
+                  count_as: str | None = None, last_by: tuple[str, str, str] | None = None) -> DataFrame:
+    """Per sliding window and keys: max/min/avg of ``columns`` through panes (batch DataFrames)."""
+    expanded = pane_window_stats(df, time_col, size, slide, keys, columns, count_as, last_by)
+    return combine_panes(expanded, size, keys, columns, count_as, last_by)

@@ -45,28 +45,28 @@ def late_row_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
         lateness.DROP_BOUND_COL)
 
 
-def _accepted_window_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lateness.DropBounds]:
+def _replayed_window_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lateness.DropBounds]:
+    """Window statistics over the rows each window accepted, built from panes per drop bound."""
     events = replayed_speed(spark, tables_dir).select(BATCH_COL, "driverId", "speed", "eventTimestamp") \
         .where(F.col("eventTimestamp").isNotNull())
     bounds = lateness.drop_bounds(events, "eventTimestamp", DELAY)
-    assigned = windows.sliding_windows(lateness.with_bound(events, bounds), "eventTimestamp", MOVING_SIZE,
-                                       MOVING_SLIDE)
-    return assigned.where(lateness.window_accepts("window_end")), bounds
-
-
-def _window_stats(rows: DataFrame) -> DataFrame:
-    return windows.column_stats(rows, ["window_start", "window_end", "driverId"], ["speed"])
+    expanded = windows.pane_window_stats(lateness.with_bound(events, bounds), "eventTimestamp", MOVING_SIZE,
+                                         MOVING_SLIDE, ["driverId"], ["speed"], pane_keys=[lateness.DROP_BOUND_COL])
+    window_end = F.col("window_start") + F.make_dt_interval(secs=F.lit(windows.seconds_of(MOVING_SIZE)))
+    accepted = expanded.withColumn("window_end", window_end).where(lateness.window_accepts("window_end"))
+    stats = windows.combine_panes(accepted.drop("window_end"), MOVING_SIZE, ["driverId"], ["speed"])
+    return stats.select(*SPEED_STATS_COLUMNS), bounds
 
 
 def moving_speed_stats_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last emitted version of each window and driver in update mode, open windows included."""
-    return _window_stats(_accepted_window_rows(spark, tables_dir)[0]).select(*SPEED_STATS_COLUMNS)
+    return _replayed_window_stats(spark, tables_dir)[0]
 
 
 def moving_speed_stats_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append-mode output of the replay: late rows dropped per window, only closed windows."""
-    accepted, bounds = _accepted_window_rows(spark, tables_dir)
-    return windows.closed_by(_window_stats(accepted), bounds.final_watermark).select(*SPEED_STATS_COLUMNS)
+    stats, bounds = _replayed_window_stats(spark, tables_dir)
+    return windows.closed_by(stats, bounds.final_watermark)
 
 
 def distinct_driver_truck_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:

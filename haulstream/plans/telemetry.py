@@ -79,11 +79,13 @@ MOVING_SIZE = "1 hour"
 MOVING_SLIDE = "10 minutes"
 EVENT_DELAY = "1 hour"
 SPEED_STATS_COLUMNS = ["window_start", "window_end", "driverId", "max_speed", "min_speed", "avg_speed"]
+# HyperLogLog sketch size 2^14 registers: about 0.8% relative standard error.
+HLL_LG_K = 14
 
 
 def moving_speed_table(speed: DataFrame) -> DataFrame:
-    """Per one-hour window sliding every ten minutes and driver: max, min and avg speed."""
-    return windows.windowed_stats(speed, "eventTimestamp", MOVING_SIZE, MOVING_SLIDE, ["driverId"], ["speed"])
+    """Per one-hour window sliding every ten minutes and driver: max, min and avg speed (through panes)."""
+    return windows.sliding_stats(speed, "eventTimestamp", MOVING_SIZE, MOVING_SLIDE, ["driverId"], ["speed"])
 
 
 def moving_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,12 +136,24 @@ def sliding_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_trucks_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sliding one-hour window: exact readings and an HyperLogLog++ estimate of distinct trucks."""
-    speed = speed_table(spark, tables_dir).select("truckId", "eventTimestamp").where(F.col("truckId").isNotNull())
-    timed = speed.where(F.col("eventTimestamp").isNotNull())
-    out = timed.groupBy(windows.window_col("eventTimestamp", MOVING_SIZE, MOVING_SLIDE).alias("window")).agg(
-        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("truckId", 0.01).alias("trucks"))
-    return windows.flatten_window(out)
+    """Per sliding one-hour window: exact readings and an estimate of distinct trucks in bounded memory.
+
+    Each ten-minute pane keeps one HyperLogLog sketch of truck ids; a
+    window's estimate is the union of its six pane sketches, so no row is
+    expanded into several windows and the state per window stays fixed.
+    """
+    timed = speed_table(spark, tables_dir).select("truckId", "eventTimestamp") \
+        .where(F.col("truckId").isNotNull() & F.col("eventTimestamp").isNotNull())
+    panes = timed.groupBy(F.window("eventTimestamp", MOVING_SLIDE).start.alias("_pane")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg("truckId", HLL_LG_K).alias("_sketch"))
+    n = int(windows.seconds_of(MOVING_SIZE) // windows.seconds_of(MOVING_SLIDE))
+    expanded = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).withColumn(
+        "window_start", F.col("_pane") - F.make_dt_interval(secs=F.col("_k") * F.lit(windows.seconds_of(MOVING_SLIDE))))
+    out = expanded.groupBy("window_start").agg(F.sum("_rows").alias("readings"),
+                                               F.hll_union_agg("_sketch").alias("_sketch"))
+    return out.select("window_start",
+                      (F.col("window_start") + F.make_dt_interval(secs=F.lit(windows.seconds_of(MOVING_SIZE))))
+                      .alias("window_end"), "readings", F.hll_sketch_estimate("_sketch").alias("trucks"))
 
 
 def approx_speed_quantiles_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:

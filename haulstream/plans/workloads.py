@@ -64,26 +64,38 @@ def keyed_ticks(ticks: DataFrame, vocabulary: DataFrame, width: int, random_buck
     return bucket_label(keyed, "bucket", vocabulary, LABEL_COUNT, width)
 
 
+def _shape(name: str) -> tuple[list[str], list[str], tuple[str, str, str] | None]:
+    """Grouping keys, aggregated columns and 'latest' extra of a pattern (after the window)."""
+    extra = [f"mod_ex_{i}" for i in range(1, EXTRA_KEYS + 1)]
+    if name in ("normal", "key_much_bigger"):
+        return ["mod", "word"], ["value"], None
+    if name == "many_keys":
+        return ["mod", "word", *extra], ["value"], None
+    if name == "many_values":
+        return ["mod", "word"], extra, None
+    return ["mod"], ["value"], ("word", "value", "word_last")
+
+
 def workload(ticks: DataFrame, vocabulary: DataFrame, pattern: str, random_bucket: bool = False,
-             watermark: str | None = TICK_DELAY) -> DataFrame:
-    """The windowed aggregation of ``pattern``, with ``window_start``/``window_end`` in front."""
+             watermark: str | None = TICK_DELAY, panes: bool = False) -> DataFrame:
+    """The windowed aggregation of ``pattern``, with ``window_start``/``window_end`` in front.
+
+    Streams group by ``window()`` so the state has the pattern's shape;
+    ``panes=True`` (stored ticks) aggregates each ten-second pane once and
+    combines the six panes of a window, with the same result.
+    """
     name = normalize_pattern(pattern)
     width = 1000 if name in ("key_much_bigger", "value_much_bigger") else 10
     src = ticks.withWatermark("timestamp", watermark) if watermark else ticks
     keyed = keyed_ticks(src, vocabulary, width, random_bucket)
+    if name in ("many_keys", "many_values"):
+        keyed = offset_columns(keyed, "mod", EXTRA_KEYS)
+    keys, columns, last = _shape(name)
+    if panes:
+        return windows.sliding_stats(keyed, "timestamp", WINDOW_SIZE, WINDOW_SLIDE, keys, columns, last_by=last)
     window = windows.window_col("timestamp", WINDOW_SIZE, WINDOW_SLIDE).alias("window")
-    extra = [f"mod_ex_{i}" for i in range(1, EXTRA_KEYS + 1)]
-    if name in ("normal", "key_much_bigger"):
-        out = windows.column_stats(keyed, [window, "mod", "word"], ["value"])
-    elif name == "many_keys":
-        out = windows.column_stats(offset_columns(keyed, "mod", EXTRA_KEYS), [window, "mod", "word", *extra],
-                                   ["value"])
-    elif name == "many_values":
-        out = windows.column_stats(offset_columns(keyed, "mod", EXTRA_KEYS), [window, "mod", "word"], extra)
-    else:
-        out = windows.column_stats(keyed, [window, "mod"], ["value"],
-                                   extra=[F.max_by("word", "value").alias("word_last")])
-    return windows.flatten_window(out)
+    extra = [F.max_by(last[0], last[1]).alias(last[2])] if last else []
+    return windows.flatten_window(windows.column_stats(keyed, [window, *keys], columns, extra=extra))
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +107,7 @@ def appended(spark: SparkSession, tables_dir: str, pattern: str) -> DataFrame:
     ticks, vocabulary = _tables(spark, tables_dir)
     latest = windows.max_time(ticks, "timestamp")
     bound = None if latest is None else latest - windows.parse_duration(TICK_DELAY)
-    return windows.closed_by(workload(ticks, vocabulary, pattern), bound)
+    return windows.closed_by(workload(ticks, vocabulary, pattern, panes=True), bound)
 
 
 def window_stats_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,13 +138,13 @@ def window_stats_wide_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_stats_normal_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Normal' in update mode: the last version of every group; ticks never go back, so none is late."""
     ticks, vocabulary = _tables(spark, tables_dir)
-    return workload(ticks, vocabulary, "normal")
+    return workload(ticks, vocabulary, "normal", panes=True)
 
 
 def window_stats_normal_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Normal' in complete mode: the whole result table, open windows included."""
     ticks, vocabulary = _tables(spark, tables_dir)
-    return workload(ticks, vocabulary, "normal")
+    return workload(ticks, vocabulary, "normal", panes=True)
 
 
 def column_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
