@@ -20,3 +20,19 @@ def parse_event_time(text: Column | str, pattern: str = EVENT_TIME_PATTERN) -> C
     """
     col = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(pattern + "X"))
+
+
+# Length of the calendar units used for batches and chunks, in microseconds.
+UNIT_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def utc_floor(ts: Column | str, unit: str = "hour") -> Column:
+    """Start of the UTC minute, hour or day holding ``ts``, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(col)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(UNIT_MICROS[unit])))
+
+
+def micros_lit(micros: int | None) -> Column:
+    """A timestamp literal from epoch microseconds (null for None)."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -29,22 +29,23 @@ class DropBounds:
     """Per-batch drop bounds and the watermark after the last batch."""
 
     table: DataFrame  # (batch_col, drop_bound), one row per batch
-    final_watermark: dt.datetime | None
+    final_watermark: int | None  # epoch microseconds
 
 
-def batch_maxima(events: DataFrame, time_col: str, batch_col: str = BATCH_COL) -> dict[int, dt.datetime | None]:
-    """Greatest time per batch (None when a batch has no timed row); one row per batch reaches the driver."""
-    rows = events.groupBy(batch_col).agg(F.max(time_col).alias("m")).collect()
+def batch_maxima(events: DataFrame, time_col: str, batch_col: str = BATCH_COL) -> dict[int, int | None]:
+    """Greatest time per batch in epoch microseconds (None without a timed row); one row per batch."""
+    rows = events.groupBy(batch_col).agg(F.unix_micros(F.max(time_col)).alias("m")).collect()
     if len(rows) > MAX_BROADCAST_BATCHES:
         raise ValueError(f"replay has {len(rows)} batches; at most {MAX_BROADCAST_BATCHES} are supported")
     return {r[batch_col]: r["m"] for r in rows}
 
 
-def _bounds_table(spark: SparkSession, bounds: dict[int, dt.datetime | None], batch_col: str) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(sorted(bounds.items()), f"{batch_col} bigint, {DROP_BOUND_COL} timestamp"))
+def _bounds_table(spark: SparkSession, bounds: dict[int, int | None], batch_col: str) -> DataFrame:
+    table = spark.createDataFrame(sorted(bounds.items()), f"{batch_col} bigint, _bound_us bigint")
+    return F.broadcast(table.select(batch_col, F.timestamp_micros("_bound_us").alias(DROP_BOUND_COL)))
 
 
-def joint_bounds(spark: SparkSession, maxima: list[dict[int, dt.datetime | None]], delay: dt.timedelta,
+def joint_bounds(spark: SparkSession, maxima: list[dict[int, int | None]], delay: dt.timedelta,
                  batch_col: str = BATCH_COL) -> DropBounds:
     """Drop bounds of a query over one or more watermarked inputs.
 
@@ -53,10 +54,11 @@ def joint_bounds(spark: SparkSession, maxima: list[dict[int, dt.datetime | None]
     rows, and never goes back. Rows of batch k are tested against the
     watermark as of batch k-2.
     """
+    delay_us = int(delay.total_seconds() * 1_000_000)
     batches = sorted(set().union(*[m.keys() for m in maxima]))
-    running: list[dt.datetime | None] = [None] * len(maxima)
-    watermark: dt.datetime | None = None
-    after: dict[int, dt.datetime | None] = {}
+    running: list[int | None] = [None] * len(maxima)
+    watermark: int | None = None
+    after: dict[int, int | None] = {}
     for b in batches:
         for i, side in enumerate(maxima):
             m = side.get(b)
@@ -64,7 +66,7 @@ def joint_bounds(spark: SparkSession, maxima: list[dict[int, dt.datetime | None]
                 running[i] = m
         seen = [r for r in running if r is not None]
         if seen:
-            candidate = min(seen) - delay
+            candidate = min(seen) - delay_us
             watermark = candidate if watermark is None or candidate > watermark else watermark
         after[b] = watermark
     bounds = {}

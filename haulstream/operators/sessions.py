@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulstream.functions.event_time import utc_floor
+
 
 def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Sequence[str] = (),
                  chunk: str = "hour") -> DataFrame:
@@ -25,7 +27,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Seq
     ``rows``, and for each measure ``max_<m>``, ``sum_<m>``, ``n_<m>`` (non-null
     count) to finish averages. Rows without a time are ignored.
     """
-    timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", F.date_trunc(chunk, time_col))
+    timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", utc_floor(time_col, chunk))
     parts = [F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows")]
     for m in measures:
         parts += [F.max(m).alias(f"_max_{m}"), F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]

@@ -49,16 +49,22 @@ def windowed_stats(df: DataFrame, time_col: str, size: str, slide: str | None, k
     return flatten_window(grouped)
 
 
-def max_time(df: DataFrame, time_col: str) -> dt.datetime | None:
-    """Greatest non-null time of a DataFrame: one scalar, as the engine's watermark tracker keeps it."""
-    return df.agg(F.max(time_col).alias("m")).first()["m"]
+def max_time(df: DataFrame, time_col: str) -> int | None:
+    """Greatest non-null time in epoch microseconds: one scalar, as the engine's watermark tracker keeps it."""
+    return df.agg(F.unix_micros(F.max(time_col)).alias("m")).first()["m"]
 
 
-def closed_by(df: DataFrame, watermark: dt.datetime | None, end_col: str = "window_end") -> DataFrame:
-    """Windows an append-mode query has emitted once the watermark reached ``watermark``."""
-    if watermark is None:
+def watermark_after(df: DataFrame, time_col: str, delay: str) -> int | None:
+    """The watermark (epoch microseconds) once every row has been seen: greatest time minus ``delay``."""
+    latest = max_time(df, time_col)
+    return None if latest is None else latest - int(parse_duration(delay).total_seconds() * 1_000_000)
+
+
+def closed_by(df: DataFrame, watermark_us: int | None, end_col: str = "window_end") -> DataFrame:
+    """Windows an append-mode query has emitted once the watermark (epoch microseconds) got there."""
+    if watermark_us is None:
         return df.where(F.lit(False))
-    return df.where(F.col(end_col) <= F.lit(watermark))
+    return df.where(F.col(end_col) <= F.timestamp_micros(F.lit(watermark_us).cast("bigint")))
 
 
 def parse_duration(text: str) -> dt.timedelta:

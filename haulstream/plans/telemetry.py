@@ -95,9 +95,7 @@ def moving_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermark is the greatest event time minus one hour.
     """
     speed = speed_table(spark, tables_dir).select("driverId", "speed", "eventTimestamp")
-    watermark = windows.max_time(speed, "eventTimestamp")
-    if watermark is not None:
-        watermark = watermark - windows.parse_duration(EVENT_DELAY)
+    watermark = windows.watermark_after(speed, "eventTimestamp", EVENT_DELAY)
     return windows.closed_by(moving_speed_table(speed), watermark).select(*SPEED_STATS_COLUMNS)
 
 

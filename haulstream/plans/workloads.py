@@ -105,8 +105,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def appended(spark: SparkSession, tables_dir: str, pattern: str) -> DataFrame:
     """Append-mode result of one micro-batch: windows closed by the 10-second watermark."""
     ticks, vocabulary = _tables(spark, tables_dir)
-    latest = windows.max_time(ticks, "timestamp")
-    bound = None if latest is None else latest - windows.parse_duration(TICK_DELAY)
+    bound = windows.watermark_after(ticks, "timestamp", TICK_DELAY)
     return windows.closed_by(workload(ticks, vocabulary, pattern, panes=True), bound)
 
 

@@ -47,15 +47,19 @@ def shared_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no local context
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running streaming jobs")
     root = tempfile.mkdtemp(prefix="haulstream-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 

@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the input has fewer partitions."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    """Round-robin repartition to the default parallelism when the input has fewer partitions.
+
+    Sessions without direct access to the cluster context (Spark Connect)
+    read the table as stored.
+    """
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if splits < slots else df

@@ -27,6 +27,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<value:binary>" in plan or "struct<value:binary>" in plan
 
 
-def test_window_workload_uses_partial_aggregation(spark, small_dir):
+def test_window_workload_aggregates_panes_before_expanding(spark, small_dir):
     plan = _plan(workloads.window_stats_normal(spark, small_dir))
-    assert "Expand" in plan and plan.count("HashAggregate") >= 2
+    # Pane aggregation (partial and final), then the pane-to-window explode, then the window aggregation.
+    assert "Expand" not in plan and "Generate" in plan and plan.count("HashAggregate") >= 4
+    assert plan.index("Generate") < plan.rindex("HashAggregate")
