@@ -40,13 +40,25 @@ def test_distinct_driver_truck_one_whole_record_per_pair(spark, which, request):
     assert all(r in decoded_rows for r in got)
 
 
-def test_distinct_driver_truck_streamed_keeps_pairs_of_on_time_rows(spark, small_dir):
-    got = [tuple(r) for r in replayed.distinct_driver_truck_streamed(spark, small_dir).collect()]
-    late = {(r["kafka_partition"], r["kafka_offset"]) for r in replayed.late_row_drop(spark, small_dir).collect()}
-    con = _decoded_speed(small_dir)
-    rows = con.execute("SELECT kafka_partition, kafka_offset, driverId, truckId FROM speed").fetchall()
-    want = {(d, t) for p, o, d, t in rows if (p, o) not in late}
-    assert sorted(((r[3], r[2]) for r in got), key=str) == sorted(want, key=str)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_distinct_driver_truck_streamed_takes_earliest_on_time_batch(spark, which, request):
+    tables = request.getfixturevalue(which)
+    got = [tuple(r) for r in replayed.distinct_driver_truck_streamed(spark, tables).collect()]
+    late = {(r["kafka_partition"], r["kafka_offset"]) for r in replayed.late_row_drop(spark, tables).collect()}
+    records = replayed.replayed_speed(spark, tables).select("batch_index", "kafka_partition", "kafka_offset",
+                                                            *SPEED_COLUMNS).collect()
+    earliest, rows_of = {}, {}
+    for r in records:
+        if (r["kafka_partition"], r["kafka_offset"]) in late:
+            continue
+        pair = (r["driverId"], r["truckId"])
+        b = r["batch_index"]
+        if pair not in earliest or b < earliest[pair]:
+            earliest[pair], rows_of[pair] = b, set()
+        if b == earliest[pair]:
+            rows_of[pair].add(tuple(r[c] for c in SPEED_COLUMNS))
+    assert sorted(((r[3], r[2]) for r in got), key=str) == sorted(earliest, key=str)
+    assert all(r in rows_of[(r[3], r[2])] for r in got)
 
 
 def _within_watermark_brute_force(spark, tables):
@@ -82,9 +94,11 @@ def _within_watermark_brute_force(spark, tables):
     return out
 
 
-def test_distinct_pairs_within_watermark_matches_brute_force(spark, small_dir):
-    got = [tuple(r) for r in jobs.distinct_pairs_within_watermark(spark, small_dir).collect()]
-    assert sorted(got, key=str) == sorted(_within_watermark_brute_force(spark, small_dir), key=str)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_distinct_pairs_within_watermark_matches_brute_force(spark, which, request):
+    tables = request.getfixturevalue(which)
+    got = [tuple(r) for r in jobs.distinct_pairs_within_watermark(spark, tables).collect()]
+    assert sorted(got, key=str) == sorted(_within_watermark_brute_force(spark, tables), key=str)
 
 
 def test_approx_distinct_trucks_within_tolerance(spark, small_dir):
