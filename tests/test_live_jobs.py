@@ -137,3 +137,35 @@ def test_quarantine_split_puts_every_record_in_one_table(spark, odd_dir):
     assert usable.count() + quarantined.count() == messages.count()
     assert usable_back.where("driverId IS NULL OR truckId IS NULL OR eventTimestamp IS NULL").count() == 0
     assert "value" in quarantined_back.columns
+
+
+def test_published_alerts_equal_the_topic_messages_across_a_restart(spark, small_dir):
+    from haulstream.streaming.runner import publish_json
+    work = tempfile.mkdtemp(prefix="publish-")
+    geo, speed = read_table(spark, small_dir, "geo_messages"), read_table(spark, small_dir, "speed_messages")
+    cut = F.col("ingest_time") < F.lit("2025-06-03 00:00:00").cast("timestamp")
+    for run, part in enumerate((cut, ~cut)):
+        geo.where(part).write.parquet(os.path.join(work, "geo", f"run{run}"))
+        speed.where(part).write.parquet(os.path.join(work, "speed", f"run{run}"))
+        streams = [spark.readStream.schema(geo.schema).option("recursiveFileLookup", "true")
+                   .parquet(os.path.join(work, t)) for t in ("geo", "speed")]
+        query = publish_json(jobs.alert_stream(*streams), os.path.join(work, "ckpt"), "parquet",
+                             os.path.join(work, "out"), trigger="availableNow")
+        run_bounded(query, 300)
+    published = sorted(r[0] for r in spark.read.parquet(os.path.join(work, "out")).collect())
+    # Expected: run 1 is batch 0; run 1 ends with a watermark-only batch, so run 2 is batch 2 and its rows are
+    # tested against the watermark left by run 1 (least of the abnormal-geo and speed maxima minus one hour).
+    from haulstream.functions.json_codec import encode_json
+    from haulstream.operators import joins, lateness
+    from haulstream.sources.topics import geo_events, speed_events
+    batch = F.when(cut, F.lit(0)).otherwise(F.lit(2)).cast("bigint")
+    keyed = F.col("driverId").isNotNull() & F.col("truckId").isNotNull()
+    g = joins.filter_abnormal(geo_events(geo.withColumn("batch_index", batch), keep=["batch_index"]).where(keyed))
+    s_ = speed_events(speed.withColumn("batch_index", batch), keep=["batch_index"]).where(keyed)
+    bounds = lateness.joint_bounds(spark, [lateness.batch_maxima(g, "eventTimestamp"),
+                                           lateness.batch_maxima(s_, "eventTimestamp")], jobs.DELAY)
+    on_time = ~lateness.is_late_row("eventTimestamp")
+    g = lateness.with_bound(g, bounds).where(on_time).drop("drop_bound", "batch_index")
+    s_ = lateness.with_bound(s_, bounds).where(on_time).drop("drop_bound", "batch_index")
+    expected = sorted(r[0] for r in encode_json(joins.project_alert(joins.interval_join(g, s_))).collect())
+    assert published == expected and len(published) > 0
