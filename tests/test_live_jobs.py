@@ -169,3 +169,16 @@ def test_published_alerts_equal_the_topic_messages_across_a_restart(spark, small
     s_ = lateness.with_bound(s_, bounds).where(on_time).drop("drop_bound", "batch_index")
     expected = sorted(r[0] for r in encode_json(joins.project_alert(joins.interval_join(g, s_))).collect())
     assert published == expected and len(published) > 0
+
+
+def test_failing_status_publisher_never_stops_the_query(spark, vocabulary):
+    from haulstream.sources.progress import ProgressTopicPublisher
+    work = tempfile.mkdtemp(prefix="publisher-")
+    ticks = rate_batches(spark, 20, start_ms=1_750_000_000_000)
+    query, _ = start_workload(spark, vocabulary, "normal", "update", 0, sink="noop", name="publisher_check",
+                              checkpoint=os.path.join(work, "ckpt"), trigger="availableNow", ticks=ticks)
+    # No broker listens here and no Kafka connector is installed: every publish fails and is only logged.
+    publisher = ProgressTopicPublisher(query, spark, "localhost:1", "status", poll_seconds=0.2).start()
+    run_bounded(query, 300)
+    publisher.stop()
+    assert query.exception() is None and len(query.recentProgress) > 0
