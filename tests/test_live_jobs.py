@@ -52,8 +52,54 @@ def test_complete_workload_equals_batch(spark, vocabulary):
     assert streamed_keys == {(r[0], r[1], r[2]) for r in batch.collect()}
 
 
+# Made-up readings of the lateness script: each batch is one ingest hour.
+LATENESS_SCRIPT = [[speed_event(1, "2025-06-02 10:00:00.000")],
+                   [speed_event(1, "2025-06-02 13:00:00.000"), speed_event(2, "2025-06-02 13:00:00.000")],
+                   [speed_event(3, "2025-06-02 10:30:00.000")],
+                   [speed_event(4, "2025-06-02 10:30:00.000"), speed_event(5, "2025-06-02 12:00:00.000"),
+                    speed_event(6, "2025-06-02 12:00:00.001")]]
+
+
+def test_replay_run_update_mode_matches_update_model(spark):
+    work = tempfile.mkdtemp(prefix="replay-update-")
+    tables = os.path.join(work, "tables")
+    os.makedirs(tables)
+    scripted.write_table(os.path.join(tables, "speed_messages.parquet"),
+                         [r for b in scripted.records("telemetry-speed", LATENESS_SCRIPT) for r in b])
+    batched = ingest_batches(read_table(spark, tables, "speed_messages"))
+    sink = os.path.join(work, "sink")
+    replay_run(batched, jobs.moving_speed_stream, os.path.join(work, "src"), sink, os.path.join(work, "ckpt"),
+               output_mode="update")
+    versions = spark.read.parquet(sink)
+    latest = versions.groupBy("window", "driverId").agg(
+        F.max_by(F.struct("max_speed", "min_speed", "avg_speed"), "micro_batch").alias("v")) \
+        .select(F.col("window.start"), F.col("window.end"), "driverId", "v.*")
+    assert sorted(map(tuple, latest.collect())) == \
+        sorted(map(tuple, replayed.moving_speed_stats_update(spark, tables).collect()))
+    # Every row except the late one (driver 4) reaches six windows; driver 1 has two rows.
+    assert sorted(r["driverId"] for r in latest.collect()) == sorted([1, 1, 2, 3, 5, 6] * 6)
+
+
+def test_replay_run_complete_mode_keeps_every_window(spark):
+    work = tempfile.mkdtemp(prefix="replay-complete-")
+    tables = os.path.join(work, "tables")
+    os.makedirs(tables)
+    scripted.write_table(os.path.join(tables, "speed_messages.parquet"),
+                         [r for b in scripted.records("telemetry-speed", LATENESS_SCRIPT) for r in b])
+    sink = os.path.join(work, "sink")
+    replay_run(ingest_batches(read_table(spark, tables, "speed_messages")), jobs.moving_speed_stream,
+               os.path.join(work, "src"), sink, os.path.join(work, "ckpt"), output_mode="complete")
+    versions = spark.read.parquet(sink)
+    last = versions.agg(F.max("micro_batch")).first()[0]
+    final = versions.where(F.col("micro_batch") == last).select(
+        F.col("window.start"), F.col("window.end"), "driverId", "max_speed", "min_speed", "avg_speed")
+    # Complete mode drops nothing as late: six windows for every one of the seven rows.
+    assert final.count() == 42
+    assert sorted(map(tuple, final.collect())) == \
+        sorted(map(tuple, telemetry.moving_speed_stats_complete(spark, tables).collect()))
+
+
 def test_replay_run_matches_append_model(spark):
-    # Made-up readings of the lateness script: each batch is one ingest hour.
     batches = [[speed_event(1, "2025-06-02 10:00:00.000")],
                [speed_event(1, "2025-06-02 13:00:00.000"), speed_event(2, "2025-06-02 13:00:00.000")],
                [speed_event(3, "2025-06-02 10:30:00.000")],
