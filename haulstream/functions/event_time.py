@@ -27,10 +27,21 @@ UNIT_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_00
 
 
 def utc_floor(ts: Column | str, unit: str = "hour") -> Column:
-    """Start of the UTC minute, hour or day holding ``ts``, whatever the session time zone."""
+    """Start of the epoch-aligned UTC period holding ``ts``, whatever the session time zone.
+
+    ``unit`` is 'minute', 'hour', 'day' or a duration such as '10 minutes'.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
     micros = F.unix_micros(col)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(UNIT_MICROS[unit])))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(period_micros(unit))))
+
+
+def period_micros(unit: str) -> int:
+    """Length of a named unit or of a duration text ('10 minutes') in microseconds."""
+    if unit in UNIT_MICROS:
+        return UNIT_MICROS[unit]
+    amount, name = unit.split()
+    return int(float(amount) * UNIT_MICROS[name.lower().rstrip("s")])
 
 
 def micros_lit(micros: int | None) -> Column:

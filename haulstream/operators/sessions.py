@@ -1,12 +1,13 @@
 """Gap-based sessions per key that stay parallel when one key holds most of the rows.
 
 A plain ``session_window`` group-by sends every row of a key to one task
-before merging. Here sessions are first built per key and clock chunk
+before merging. Here sessions are first built per key and time chunk
 (``session_window`` grouped by key and chunk, so a busy key is spread over
-its chunks), then the few partial sessions of each key are merged where
-the gap between them is shorter than the session gap. A key has at most
-one session per gap-length of time, so the second step is small. The
-result equals sessionizing each key's rows directly.
+its chunks), then the partial sessions of each key are merged where the
+gap between them is shorter than the session gap. With chunks as long as
+the gap, a chunk holds at most one gap-length of a key's rows and yields at
+most one partial session per key, so the second step has at most one row
+per key and chunk. The result equals sessionizing each key's rows directly.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from haulstream.functions.event_time import utc_floor
 
 
 def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Sequence[str] = (),
-                 chunk: str = "hour") -> DataFrame:
+                 chunk: str | None = None) -> DataFrame:
     """Sessions per ``key``: a new one starts where the gap to the previous row is ``gap`` or more.
 
     Output: key, ``session_start`` (first time), ``session_last`` (last time),
     ``rows``, and for each measure ``max_<m>``, ``sum_<m>``, ``n_<m>`` (non-null
     count) to finish averages. Rows without a time are ignored.
     """
-    timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", utc_floor(time_col, chunk))
+    timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", utc_floor(time_col, chunk or gap))
     parts = [F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows")]
     for m in measures:
         parts += [F.max(m).alias(f"_max_{m}"), F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]

@@ -194,8 +194,9 @@ def driver_truck_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def truck_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per truck, trips of readings separated by ten quiet minutes.
 
-    Sessions are built per truck and hour, then merged per truck, so a
-    truck with a large share of the readings is not sessionized in one task.
+    Sessions are built per truck and ten-minute chunk, then merged per
+    truck, so a truck with a large share of the readings is not
+    sessionized in one task.
     """
     speed = speed_table(spark, tables_dir).select("truckId", "speed", "eventTimestamp")
     trips = sessions.gap_sessions(speed, "truckId", "eventTimestamp", "10 minutes", ["speed"])

@@ -66,3 +66,36 @@ def test_first_per_key_is_idempotent_and_keeps_whole_rows(spark, rows):
     whole = F.col("o.driverId").eqNullSafe(F.col("d.driverId")) & F.col("o.truckId").eqNullSafe(F.col("d.truckId")) \
         & F.col("o.eventTimestamp").eqNullSafe(F.col("d.eventTimestamp"))
     assert same.count() == once.count() and same.where(~whole).count() == 0
+
+
+def _python_sessions(rows, gap):
+    out = {}
+    for key in {r[0] for r in rows}:
+        times = sorted(t for k, t in rows if k == key and t is not None)
+        sessions, start, last, n = [], None, None, 0
+        for t in times:
+            if last is not None and t - last >= gap:
+                sessions.append((key, start, last, n))
+                start, n = None, 0
+            start = t if start is None else start
+            last, n = t, n + 1
+        if start is not None:
+            sessions.append((key, start, last, n))
+        out[key] = sessions
+    return sorted(s for v in out.values() for s in v)
+
+
+minutes = st.integers(min_value=0, max_value=180).map(lambda m: BASE + dt.timedelta(minutes=m, seconds=m % 7))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(1, 2), st.one_of(st.none(), minutes)), max_size=30),
+       chunk=st.sampled_from(["1 minute", "10 minutes", "hour"]))
+def test_two_level_sessions_equal_plain_sessions(spark, rows, chunk):
+    from haulstream.operators.sessions import gap_sessions
+    df = spark.createDataFrame(rows, "k int, t timestamp")
+    got = gap_sessions(df, "k", "t", "10 minutes", chunk=chunk).select("k", "session_start", "session_last", "rows")
+    # The session runs in UTC, so collected times are naive UTC wall-clock values.
+    as_utc = [(k, t.replace(tzinfo=None) if t else None) for k, t in rows]
+    want = _python_sessions(as_utc, dt.timedelta(minutes=10))
+    assert sorted(map(tuple, got.collect())) == want
