@@ -51,13 +51,19 @@ def running_count(df: DataFrame, key_col: str = "value", idle_timeout: str | Non
                   evict: bool = False) -> DataFrame:
     """Stream of ``(key, count)``: per key, the running row count after each batch with rows.
 
-    Keys are exact strings (null is a key). With ``idle_timeout`` (for
-    example '1 second') a processing-time timer, reset by each arrival,
-    emits -1 when it fires. Output mode is append. Queries with a timeout
-    never finish under ``availableNow``; run them with a deadline and stop.
+    Keys are exact strings (null is a key). Without a timeout this is a
+    streaming ``count`` per key, to be run in **update** mode: it is
+    aggregated partially before the shuffle, so a key with a large share
+    of the rows reaches its state as one row per task. With
+    ``idle_timeout`` (for example '1 second') a processing-time timer,
+    reset by each arrival, emits -1 when it fires; that needs the per-key
+    state function and **append** mode, and such queries never finish
+    under ``availableNow``: run them with a deadline and stop.
     """
-    timeout_ms = _duration_ms(idle_timeout) if idle_timeout else None
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if timeout_ms else GroupStateTimeout.NoTimeout
     keyed = df.select(F.col(key_col).cast("string").alias("key"))
+    if not idle_timeout:
+        return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
+    timeout_ms = _duration_ms(idle_timeout)
+    timeout = GroupStateTimeout.ProcessingTimeTimeout
     return keyed.groupBy("key").applyInPandasWithState(
         count_state_function(timeout_ms, evict), COUNT_OUTPUT_SCHEMA, COUNT_STATE_SCHEMA, "append", timeout)

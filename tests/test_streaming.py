@@ -77,7 +77,7 @@ def test_running_count_stream_matches_batch_counts(spark):
     def tag(batch_df, batch_id):
         batch_df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
 
-    q = state.running_count(stream).writeStream.foreachBatch(tag) \
+    q = state.running_count(stream).writeStream.outputMode("update").foreachBatch(tag) \
         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
     run_bounded(q, 300)
     streamed = sorted(spark.read.parquet(out).select("key", "batch_id", "count").collect(), key=str)
