@@ -58,15 +58,27 @@ def moving_speed_stream(speed_messages: DataFrame) -> DataFrame:
     return stats
 
 
-def distinct_pair_stream(speed_messages: DataFrame, within_watermark: bool = False) -> DataFrame:
+DEDUP_SALTS = 16
+
+
+def distinct_pair_stream(speed_messages: DataFrame, within_watermark: bool = False,
+                         salts: int = DEDUP_SALTS) -> DataFrame:
     """Streaming driver/truck dedup; the event time stays selected so late rows are dropped.
 
-    The default keeps every pair for the life of the checkpoint; with
+    The default keeps every pair for the life of the checkpoint, in two
+    stages: first per pair and a salt taken from the record identity
+    (partition, offset), which spreads a busy pair's rows over ``salts``
+    tasks and lets at most one row per salt through, then per pair. Both
+    stages keep only keys in state and drop late rows against the same
+    watermark, so the result is that of one dedup on the pair. With
     ``within_watermark`` a pair is forgotten once the watermark passes its
     time plus the delay, so state stays bounded and the pair may reappear.
     """
-    events = speed_events(speed_messages).select(*SPEED_COLUMNS)
-    return events.dropDuplicatesWithinWatermark(PAIR) if within_watermark else events.dropDuplicates(PAIR)
+    events = speed_events(speed_messages, keep=["kafka_partition", "kafka_offset"])
+    if within_watermark:
+        return events.select(*SPEED_COLUMNS).dropDuplicatesWithinWatermark(PAIR)
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salts)))
+    return salted.dropDuplicates([*PAIR, "_salt"]).dropDuplicates(PAIR).select(*SPEED_COLUMNS)
 
 
 def start_alert_job(geo_messages: DataFrame, speed_messages: DataFrame, brokers: str, output_topic: str,
