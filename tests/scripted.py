@@ -53,3 +53,33 @@ def write_batch_files(folder: str, batches: list[list[dict]]) -> None:
         write_table(path, rows)
         stamp = 1_700_000_000 + k * 10
         os.utime(path, (stamp, stamp))
+
+
+def write_hourly_batch_files(table_path: str, folder: str, hours: list[int]) -> None:
+    """Split a stored topic table into one file per ingest hour (epoch-hour numbers in ``hours``, in order).
+
+    Hours without records get an empty file, so several topics staged on the same hours advance together
+    when each stream takes one file per trigger.
+    """
+    import pyarrow.compute as pc
+
+    table = pq.read_table(table_path)
+    hour_of = pc.divide(pc.cast(pc.cast(table["ingest_time"], pa.timestamp("us")), pa.int64()), 3_600_000_000)
+    os.makedirs(folder, exist_ok=True)
+    for k, hour in enumerate(hours):
+        part = table.filter(pc.equal(hour_of, hour))
+        path = os.path.join(folder, f"batch-{k:05d}.parquet")
+        pq.write_table(part, path)
+        stamp = 1_700_000_000 + k * 10
+        os.utime(path, (stamp, stamp))
+
+
+def ingest_hours(*table_paths: str) -> list[int]:
+    """Sorted epoch-hour numbers of ingest_time that hold records in any of the tables."""
+    import pyarrow.compute as pc
+
+    hours = set()
+    for path in table_paths:
+        col = pq.read_table(path, columns=["ingest_time"])["ingest_time"]
+        hours |= set(pc.divide(pc.cast(pc.cast(col, pa.timestamp("us")), pa.int64()), 3_600_000_000).to_pylist())
+    return sorted(hours)
