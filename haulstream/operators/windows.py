@@ -79,28 +79,18 @@ def seconds_of(text: str) -> float:
     return parse_duration(text).total_seconds()
 
 
-def pane_window_stats(df: DataFrame, time_col: str, size: str, slide: str, keys: Sequence[str],
-                      columns: Sequence[str], count_as: str | None = None, last_by: tuple[str, str, str] | None = None,
-                      pane_keys: Sequence[str] = ()) -> DataFrame:
-    """Sliding-window max/min/avg built from per-pane partial aggregates ("panes").
-
-    Each row is aggregated once into its tumbling pane of width ``slide``
-    (with partial aggregation before the shuffle); only the pane aggregates
-    are then expanded into the size/slide windows that contain the pane and
-    combined. The result equals aggregating every row into each of its
-    windows, at a fraction of the rows expanded and shuffled. ``count_as``
-    adds a row count; ``last_by=(value, order, name)`` adds the value of the
-    row greatest by ``order``; ``pane_keys`` are extra grouping columns kept
-    on the pane rows but not in the output (for per-batch rules).
-    Output: ``window_start``, ``window_end``, keys, ``max_c``, ``min_c``,
-    ``avg_c`` per column, then the extras.
+def pane_partials(df: DataFrame, time_col: str, slide: str, keys: Sequence[str], columns: Sequence[str],
+                  count_as: str | None = None, last_by: tuple[str, str, str] | None = None,
+                  pane_keys: Sequence[str] = ()) -> DataFrame:
+    """Per tumbling pane of width ``slide`` and keys: mergeable partial aggregates ("panes").
+
+    Each row is aggregated once (partially before the shuffle). Columns:
+    ``_pane`` (start), keys, ``pane_keys``, ``_tmax`` (greatest time in the
+    pane), and per column ``_max_c``, ``_min_c``, ``_sum_c``, ``_n_c``;
+    ``_rows`` with ``count_as``; ``_last`` with ``last_by``.
     """
-    size_s, slide_s = seconds_of(size), seconds_of(slide)
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    n = int(size_s // slide_s)
     timed = df.where(F.col(time_col).isNotNull())
-    parts = []
+    parts = [F.max(time_col).alias("_tmax")]
     for c in columns:
         parts += [F.max(c).alias(f"_max_{c}"), F.min(c).alias(f"_min_{c}"), F.sum(c).alias(f"_sum_{c}"),
                   F.count(c).alias(f"_n_{c}")]
@@ -109,11 +99,32 @@ def pane_window_stats(df: DataFrame, time_col: str, size: str, slide: str, keys:
     if last_by:
         value, order, _ = last_by
         parts.append(F.max_by(F.struct(F.col(order).alias("o"), F.col(value).alias("v")), F.col(order)).alias("_last"))
-    panes = timed.groupBy(F.window(time_col, slide).start.alias("_pane"), *keys, *pane_keys).agg(*parts)
+    return timed.groupBy(F.window(time_col, slide).start.alias("_pane"), *keys, *pane_keys).agg(*parts)
+
+
+def expand_panes(panes: DataFrame, size: str, slide: str) -> DataFrame:
+    """Each pane once per window that contains it, with ``window_start`` and ``window_end``."""
+    size_s, slide_s = seconds_of(size), seconds_of(slide)
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    n = int(size_s // slide_s)
     offset = F.make_dt_interval(secs=F.col("_k") * F.lit(slide_s))
-    expanded = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))) \
-        .withColumn("window_start", F.col("_pane") - offset)
-    return expanded
+    return panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))) \
+        .withColumn("window_start", F.col("_pane") - offset) \
+        .withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(size_s)))
+
+
+def pane_window_stats(df: DataFrame, time_col: str, size: str, slide: str, keys: Sequence[str],
+                      columns: Sequence[str], count_as: str | None = None, last_by: tuple[str, str, str] | None = None,
+                      pane_keys: Sequence[str] = ()) -> DataFrame:
+    """Pane partial aggregates expanded into the size/slide windows that contain each pane.
+
+    Aggregating every row into each of its windows gives the same result
+    as ``combine_panes`` over this, at a fraction of the rows expanded and
+    shuffled.
+    """
+    partial = pane_partials(df, time_col, slide, keys, columns, count_as, last_by, pane_keys)
+    return expand_panes(partial, size, slide)
 
 
 def combine_panes(expanded: DataFrame, size: str, keys: Sequence[str], columns: Sequence[str],
@@ -132,6 +143,11 @@ def combine_panes(expanded: DataFrame, size: str, keys: Sequence[str], columns:
     return out.select("window_start", window_end.alias("window_end"), *out.columns[1:])
 
 
+def pane_watermark(panes: DataFrame, delay: str) -> int | None:
+    """Watermark (epoch microseconds) after all rows: greatest pane time minus ``delay``."""
+    return watermark_after(panes, "_tmax", delay)
+
+
 def sliding_stats(df: DataFrame, time_col: str, size: str, slide: str, keys: Sequence[str], columns: Sequence[str],
                   count_as: str | None = None, last_by: tuple[str, str, str] | None = None) -> DataFrame:
     """Per sliding window and keys: max/min/avg of ``columns`` through panes (batch DataFrames)."""

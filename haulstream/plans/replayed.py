@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from haulstream.operators import dedup, lateness, windows
 from haulstream.plans.telemetry import EVENT_DELAY, MOVING_SIZE, MOVING_SLIDE, SPEED_STATS_COLUMNS
 from haulstream.sources.replay import BATCH_COL, ingest_batches
+from haulstream.session import shared_root
 from haulstream.sources.topics import SPEED_COLUMNS, speed_events
 from haulstream.tables import SPEED_TOPIC_TABLE, read_table
 
@@ -46,15 +47,21 @@ def late_row_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replayed_window_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lateness.DropBounds]:
-    """Window statistics over the rows each window accepted, built from panes per drop bound."""
-    events = replayed_speed(spark, tables_dir).select(BATCH_COL, "driverId", "speed", "eventTimestamp") \
-        .where(F.col("eventTimestamp").isNotNull())
-    bounds = lateness.drop_bounds(events, "eventTimestamp", DELAY)
-    expanded = windows.pane_window_stats(lateness.with_bound(events, bounds), "eventTimestamp", MOVING_SIZE,
-                                         MOVING_SLIDE, ["driverId"], ["speed"], pane_keys=[lateness.DROP_BOUND_COL])
-    window_end = F.col("window_start") + F.make_dt_interval(secs=F.lit(windows.seconds_of(MOVING_SIZE)))
-    accepted = expanded.withColumn("window_end", window_end).where(lateness.window_accepts("window_end"))
-    stats = windows.combine_panes(accepted.drop("window_end"), MOVING_SIZE, ["driverId"], ["speed"])
+    """Window statistics over the rows each window accepted, from one pass over the topic.
+
+    Pane aggregates per driver and replay batch are kept (small, lineage
+    cut); the per-batch maxima for the drop bounds come from them, and so
+    do the windows: a batch's pane adds to a window only while the window's
+    end is after that batch's bound.
+    """
+    events = replayed_speed(spark, tables_dir).select(BATCH_COL, "driverId", "speed", "eventTimestamp")
+    shared_root(spark)
+    panes = windows.pane_partials(events, "eventTimestamp", MOVING_SLIDE, ["driverId"], ["speed"],
+                                  pane_keys=[BATCH_COL]).checkpoint()
+    bounds = lateness.drop_bounds(panes, "_tmax", DELAY)
+    expanded = windows.expand_panes(lateness.with_bound(panes, bounds), MOVING_SIZE, MOVING_SLIDE)
+    accepted = expanded.where(lateness.window_accepts("window_end")).drop("window_end")
+    stats = windows.combine_panes(accepted, MOVING_SIZE, ["driverId"], ["speed"])
     return stats.select(*SPEED_STATS_COLUMNS), bounds
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haulstream.functions.json_codec import encode_json
 from haulstream.operators import dedup, joins, sessions, windows
+from haulstream.session import shared_root
 from haulstream.sources.topics import GEO_COLUMNS, SPEED_COLUMNS, geo_events, speed_events
 from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
 
@@ -95,8 +96,13 @@ def moving_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermark is the greatest event time minus one hour.
     """
     speed = speed_table(spark, tables_dir).select("driverId", "speed", "eventTimestamp")
-    watermark = windows.watermark_after(speed, "eventTimestamp", EVENT_DELAY)
-    return windows.closed_by(moving_speed_table(speed), watermark).select(*SPEED_STATS_COLUMNS)
+    # One pass over the topic: pane aggregates are kept (small, lineage cut) and give both the
+    # final watermark and the windows.
+    shared_root(spark)
+    panes = windows.pane_partials(speed, "eventTimestamp", MOVING_SLIDE, ["driverId"], ["speed"]).checkpoint()
+    stats = windows.combine_panes(windows.expand_panes(panes, MOVING_SIZE, MOVING_SLIDE).drop("window_end"),
+                                  MOVING_SIZE, ["driverId"], ["speed"])
+    return windows.closed_by(stats, windows.pane_watermark(panes, EVENT_DELAY)).select(*SPEED_STATS_COLUMNS)
 
 
 def moving_speed_stats_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
