@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from haulstream.functions.labels import (bucket_label, gaussian_bucket, offset_columns, stand_in_bucket,
                                          synthetic_keys)
 from haulstream.operators import windows
+from haulstream.session import shared_root
 from haulstream.tables import TICKS_TABLE, VOCABULARY_TABLE, read_table
 
 WINDOW_SIZE = "1 minute"
@@ -76,6 +77,18 @@ def _shape(name: str) -> tuple[list[str], list[str], tuple[str, str, str] | None
     return ["mod"], ["value"], ("word", "value", "word_last")
 
 
+def _keyed_for(ticks: DataFrame, vocabulary: DataFrame, pattern: str, random_bucket: bool,
+               watermark: str | None) -> tuple[DataFrame, list[str], list[str], tuple[str, str, str] | None]:
+    """Ticks with the pattern's keys and values, and the pattern's grouping shape."""
+    name = normalize_pattern(pattern)
+    width = 1000 if name in ("key_much_bigger", "value_much_bigger") else 10
+    src = ticks.withWatermark("timestamp", watermark) if watermark else ticks
+    keyed = keyed_ticks(src, vocabulary, width, random_bucket)
+    if name in ("many_keys", "many_values"):
+        keyed = offset_columns(keyed, "mod", EXTRA_KEYS)
+    return (keyed, *_shape(name))
+
+
 def workload(ticks: DataFrame, vocabulary: DataFrame, pattern: str, random_bucket: bool = False,
              watermark: str | None = TICK_DELAY, panes: bool = False) -> DataFrame:
     """The windowed aggregation of ``pattern``, with ``window_start``/``window_end`` in front.
@@ -84,13 +97,7 @@ def workload(ticks: DataFrame, vocabulary: DataFrame, pattern: str, random_bucke
     ``panes=True`` (stored ticks) aggregates each ten-second pane once and
     combines the six panes of a window, with the same result.
     """
-    name = normalize_pattern(pattern)
-    width = 1000 if name in ("key_much_bigger", "value_much_bigger") else 10
-    src = ticks.withWatermark("timestamp", watermark) if watermark else ticks
-    keyed = keyed_ticks(src, vocabulary, width, random_bucket)
-    if name in ("many_keys", "many_values"):
-        keyed = offset_columns(keyed, "mod", EXTRA_KEYS)
-    keys, columns, last = _shape(name)
+    keyed, keys, columns, last = _keyed_for(ticks, vocabulary, pattern, random_bucket, watermark)
     if panes:
         return windows.sliding_stats(keyed, "timestamp", WINDOW_SIZE, WINDOW_SLIDE, keys, columns, last_by=last)
     window = windows.window_col("timestamp", WINDOW_SIZE, WINDOW_SLIDE).alias("window")
@@ -103,10 +110,19 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def appended(spark: SparkSession, tables_dir: str, pattern: str) -> DataFrame:
-    """Append-mode result of one micro-batch: windows closed by the 10-second watermark."""
+    """Append-mode result of one micro-batch: windows closed by the 10-second watermark.
+
+    One pass over the ticks: the pane aggregates are kept (lineage cut into
+    the shared checkpoint folder) and give both the final watermark and
+    the windows.
+    """
     ticks, vocabulary = _tables(spark, tables_dir)
-    bound = windows.watermark_after(ticks, "timestamp", TICK_DELAY)
-    return windows.closed_by(workload(ticks, vocabulary, pattern, panes=True), bound)
+    keyed, keys, columns, last = _keyed_for(ticks, vocabulary, pattern, False, TICK_DELAY)
+    shared_root(spark)
+    panes = windows.pane_partials(keyed, "timestamp", WINDOW_SLIDE, keys, columns, last_by=last).checkpoint()
+    expanded = windows.expand_panes(panes, WINDOW_SIZE, WINDOW_SLIDE).drop("window_end")
+    stats = windows.combine_panes(expanded, WINDOW_SIZE, keys, columns, last_by=last)
+    return windows.closed_by(stats, windows.pane_watermark(panes, TICK_DELAY))
 
 
 def window_stats_normal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_window_workload_aggregates_panes_before_expanding(spark, small_dir):
+    # Append mode keeps the pane aggregates (checkpointed); the windows are built by expanding those.
     plan = _plan(workloads.window_stats_normal(spark, small_dir))
-    # Pane aggregation (partial and final), then the pane-to-window explode, then the window aggregation.
+    assert "Expand" not in plan and "Scan ExistingRDD" in plan and "_pane" in plan
+    assert plan.index("HashAggregate") < plan.index("Generate") < plan.index("Scan ExistingRDD")
+    # Without the append rule the panes are aggregated in the same plan: two aggregations around the explode.
+    plan = _plan(workloads.window_stats_normal_complete(spark, small_dir))
     assert "Expand" not in plan and "Generate" in plan and plan.count("HashAggregate") >= 4
     assert plan.index("Generate") < plan.rindex("HashAggregate")
