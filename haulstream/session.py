@@ -41,10 +41,11 @@ def build_session(app_name: str = "haulstream", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. On a local master with nothing
-    configured a fresh temporary folder is taken and recorded in the
-    session; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). On a local master with nothing configured a fresh temporary
+    folder is taken and given to the context; on a cluster the setting is
+    required, because a machine-local folder would not survive the loss of
+    an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     try:
@@ -54,12 +55,13 @@ def shared_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if root:
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(root)  # set in the session only: let checkpoint() use it too
         return root.rstrip("/")
     if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running streaming jobs")
     root = tempfile.mkdtemp(prefix="haulstream-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    context.setCheckpointDir(root)
+    context.setCheckpointDir(root)  # later calls find it through the context
     return root
 
 
