@@ -25,10 +25,10 @@ RECORD = ["kafka_partition", "kafka_offset"]
 DELAY = windows.parse_duration(EVENT_DELAY)
 
 
-def replayed_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded speed events with their replay batch and record identity."""
+def replayed_speed(spark: SparkSession, tables_dir: str, fields=None) -> DataFrame:
+    """Decoded speed events (all fields, or just ``fields``) with their replay batch and record identity."""
     batched = ingest_batches(read_table(spark, tables_dir, SPEED_TOPIC_TABLE))
-    return speed_events(batched, keep=[BATCH_COL, "ingest_time", *RECORD])
+    return speed_events(batched, keep=[BATCH_COL, "ingest_time", *RECORD], fields=fields)
 
 
 def ingest_order_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def ingest_order_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_row_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed events a one-hour watermark drops as late in the ingest-hour replay, with the bound."""
-    speed = replayed_speed(spark, tables_dir)
+    speed = replayed_speed(spark, tables_dir, fields=["driverId", "truckId", "eventTimestamp"])
     events = lateness.with_bound(speed, lateness.drop_bounds(speed, "eventTimestamp", DELAY))
     return events.where(lateness.is_late_row("eventTimestamp")).select(
         "kafka_partition", "kafka_offset", "ingest_time", "driverId", "truckId", "eventTimestamp",
@@ -54,7 +54,8 @@ def _replayed_window_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFr
     do the windows: a batch's pane adds to a window only while the window's
     end is after that batch's bound.
     """
-    events = replayed_speed(spark, tables_dir).select(BATCH_COL, "driverId", "speed", "eventTimestamp")
+    events = replayed_speed(spark, tables_dir, fields=["driverId", "speed", "eventTimestamp"]) \
+        .select(BATCH_COL, "driverId", "speed", "eventTimestamp")
     shared_root(spark)
     panes = windows.pane_partials(events, "eventTimestamp", MOVING_SLIDE, ["driverId"], ["speed"],
                                   pane_keys=[BATCH_COL]).checkpoint()

@@ -17,14 +17,24 @@ from haulstream.sources.topics import GEO_COLUMNS, SPEED_COLUMNS, geo_events, sp
 from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
 
 
-def speed_table(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    """Decoded speed events of the stored speed topic."""
-    return speed_events(read_table(spark, tables_dir, SPEED_TOPIC_TABLE), keep=keep)
+def speed_table(spark: SparkSession, tables_dir: str, keep=(), fields=None) -> DataFrame:
+    """Decoded speed events of the stored speed topic (all fields, or just ``fields``)."""
+    return speed_events(read_table(spark, tables_dir, SPEED_TOPIC_TABLE), keep=keep, fields=fields)
 
 
-def geo_table(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    """Decoded geo events of the stored geo topic."""
-    return geo_events(read_table(spark, tables_dir, GEO_TOPIC_TABLE), keep=keep)
+def geo_table(spark: SparkSession, tables_dir: str, keep=(), fields=None) -> DataFrame:
+    """Decoded geo events of the stored geo topic (all fields, or just ``fields``)."""
+    return geo_events(read_table(spark, tables_dir, GEO_TOPIC_TABLE), keep=keep, fields=fields)
+
+
+def _speed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Just ``columns`` of the decoded speed events; other fields are not converted."""
+    return speed_table(spark, tables_dir, fields=columns).select(*columns)
+
+
+def _geo(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Just ``columns`` of the decoded geo events; other fields are not converted."""
+    return geo_table(spark, tables_dir, fields=columns).select(*columns)
 
 
 def speed_event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,10 +54,9 @@ def abnormal_geo_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_speed_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every geo/speed pair of one driver and truck with the speed time 0-1 s before the geo time."""
-    geo = geo_table(spark, tables_dir).select(
-        "driverId", "truckId", "eventTimestamp", "eventType", "driverName", "latitude", "longitude",
-        "correlationId")
-    speed = speed_table(spark, tables_dir).select("driverId", "truckId", "eventTimestamp", "route", "speed")
+    geo = _geo(spark, tables_dir, "driverId", "truckId", "eventTimestamp", "eventType", "driverName", "latitude",
+               "longitude", "correlationId")
+    speed = _speed(spark, tables_dir, "driverId", "truckId", "eventTimestamp", "route", "speed")
     joined = joins.interval_join(geo, speed)
     return joined.select(
         F.col("geo.driverId").alias("driverId"), F.col("geo.truckId").alias("truckId"),
@@ -61,7 +70,9 @@ def geo_speed_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abnormal_driving_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: driver, route and speed for each abnormal geo event with a speed reading up to 1 s earlier."""
-    return joins.abnormal_alerts(geo_table(spark, tables_dir), speed_table(spark, tables_dir))
+    geo = geo_table(spark, tables_dir, fields=["driverId", "truckId", "driverName", "eventType", "eventTimestamp"])
+    speed = speed_table(spark, tables_dir, fields=["driverId", "truckId", "route", "speed", "eventTimestamp"])
+    return joins.abnormal_alerts(geo, speed)
 
 
 def alert_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +106,7 @@ def moving_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stored topic is one micro-batch, so nothing is late; the final
     watermark is the greatest event time minus one hour.
     """
-    speed = speed_table(spark, tables_dir).select("driverId", "speed", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "driverId", "speed", "eventTimestamp")
     # One pass over the topic: pane aggregates are kept (small, lineage cut) and give both the
     # final watermark and the windows.
     shared_root(spark)
@@ -107,7 +118,7 @@ def moving_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_speed_stats_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moving speed statistics in complete mode: every window, open ones included."""
-    speed = speed_table(spark, tables_dir).select("driverId", "speed", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "driverId", "speed", "eventTimestamp")
     return moving_speed_table(speed).select(*SPEED_STATS_COLUMNS)
 
 
@@ -121,7 +132,7 @@ def speed_stats_topic_messages(spark: SparkSession, tables_dir: str) -> DataFram
 
 def tumbling_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver and ten-minute tumbling window: readings, max, min and avg speed."""
-    speed = speed_table(spark, tables_dir).select("driverId", "speed", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "driverId", "speed", "eventTimestamp")
     out = windows.windowed_stats(speed, "eventTimestamp", "10 minutes", None, ["driverId"], ["speed"],
                                  extra=[F.count(F.lit(1)).alias("readings")])
     return out.select("window_start", "window_end", "driverId", "readings", "max_speed", "min_speed", "avg_speed")
@@ -129,13 +140,13 @@ def tumbling_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Max, min and avg speed per routeId (null a group), bad records included."""
-    speed = speed_table(spark, tables_dir).select("routeId", "speed")
+    speed = _speed(spark, tables_dir, "routeId", "speed")
     return windows.column_stats(speed, ["routeId"], ["speed"])
 
 
 def sliding_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed speed event once per one-hour window, sliding every ten minutes, that holds it."""
-    speed = speed_table(spark, tables_dir).select("driverId", "truckId", "speed", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "driverId", "truckId", "speed", "eventTimestamp")
     return windows.sliding_windows(speed, "eventTimestamp", MOVING_SIZE, MOVING_SLIDE)
 
 
@@ -146,7 +157,7 @@ def approx_distinct_trucks_per_window(spark: SparkSession, tables_dir: str) -> D
     window's estimate is the union of its six pane sketches, so no row is
     expanded into several windows and the state per window stays fixed.
     """
-    timed = speed_table(spark, tables_dir).select("truckId", "eventTimestamp") \
+    timed = _speed(spark, tables_dir, "truckId", "eventTimestamp") \
         .where(F.col("truckId").isNotNull() & F.col("eventTimestamp").isNotNull())
     panes = timed.groupBy(F.window("eventTimestamp", MOVING_SLIDE).start.alias("_pane")).agg(
         F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg("truckId", HLL_LG_K).alias("_sketch"))
@@ -162,7 +173,7 @@ def approx_distinct_trucks_per_window(spark: SparkSession, tables_dir: str) -> D
 
 def approx_speed_quantiles_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver: readings and approximate median and 95th percentile speed (mergeable sketches)."""
-    speed = speed_table(spark, tables_dir).select("driverId", "speed") \
+    speed = _speed(spark, tables_dir, "driverId", "speed") \
         .where(F.col("driverId").isNotNull() & F.col("speed").isNotNull())
     out = speed.groupBy("driverId").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -172,7 +183,7 @@ def approx_speed_quantiles_per_driver(spark: SparkSession, tables_dir: str) -> D
 
 def event_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo events per UTC hour and verbatim event type (null a type of its own)."""
-    geo = geo_table(spark, tables_dir).select("eventType", "eventTimestamp") \
+    geo = _geo(spark, tables_dir, "eventType", "eventTimestamp") \
         .where(F.col("eventTimestamp").isNotNull())
     out = geo.groupBy(windows.window_col("eventTimestamp", "1 hour").alias("window"), "eventType") \
         .agg(F.count(F.lit(1)).alias("events"))
@@ -190,7 +201,7 @@ def distinct_driver_truck(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_truck_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver and truck: first and last event time and number of readings."""
-    speed = speed_table(spark, tables_dir).select("driverId", "truckId", "eventTimestamp") \
+    speed = _speed(spark, tables_dir, "driverId", "truckId", "eventTimestamp") \
         .where(F.col("driverId").isNotNull() & F.col("truckId").isNotNull() & F.col("eventTimestamp").isNotNull())
     return speed.groupBy("driverId", "truckId").agg(
         F.min("eventTimestamp").alias("first_seen"), F.max("eventTimestamp").alias("last_seen"),
@@ -204,7 +215,7 @@ def truck_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     truck, so a truck with a large share of the readings is not
     sessionized in one task.
     """
-    speed = speed_table(spark, tables_dir).select("truckId", "speed", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "truckId", "speed", "eventTimestamp")
     trips = sessions.gap_sessions(speed, "truckId", "eventTimestamp", "10 minutes", ["speed"])
     return trips.select("truckId", "session_start",
                         (F.col("session_last") + F.expr("INTERVAL 10 MINUTES")).alias("session_end"),
@@ -214,7 +225,8 @@ def truck_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truck_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per truck, its latest geo event (ties to the highest partition and offset)."""
-    geo = geo_table(spark, tables_dir, keep=["kafka_partition", "kafka_offset"]) \
+    geo = geo_table(spark, tables_dir, keep=["kafka_partition", "kafka_offset"],
+                    fields=["truckId", "driverId", "eventTimestamp", "eventType", "latitude", "longitude"]) \
         .where(F.col("truckId").isNotNull() & F.col("eventTimestamp").isNotNull())
     return dedup.last_per_key(geo, ["truckId"], ["eventTimestamp", "kafka_partition", "kafka_offset"],
                               ["truckId", "driverId", "eventTimestamp", "eventType", "latitude", "longitude"])
@@ -224,9 +236,9 @@ def truck_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched abnormal geo/speed pairs with the geo time, the basis of the alert reports."""
-    geo = joins.filter_abnormal(geo_table(spark, tables_dir).select(
-        "driverId", "truckId", "driverName", "eventType", "eventTimestamp"))
-    speed = speed_table(spark, tables_dir).select("driverId", "truckId", "route", "speed", "eventTimestamp")
+    geo = joins.filter_abnormal(_geo(spark, tables_dir, "driverId", "truckId", "driverName", "eventType",
+                                     "eventTimestamp"))
+    speed = _speed(spark, tables_dir, "driverId", "truckId", "route", "speed", "eventTimestamp")
     return joins.interval_join(geo, speed).select(
         F.col("geo.driverId").alias("driverId"), F.col("geo.driverName").alias("driverName"),
         F.col("geo.eventTimestamp").alias("geo_eventTimestamp"),
@@ -256,7 +268,7 @@ def unmatched_abnormal_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     record = ["kafka_partition", "kafka_offset"]
     geo = joins.filter_abnormal(geo_table(spark, tables_dir, keep=record))
-    speed = speed_table(spark, tables_dir).select("driverId", "truckId", "eventTimestamp")
+    speed = _speed(spark, tables_dir, "driverId", "truckId", "eventTimestamp")
     probe = geo.select(*record, "driverId", "truckId", "eventTimestamp")
     matched = joins.interval_join(probe, speed, how="left_semi").select(*record)
     return geo.join(matched, record, "left_anti").select(*GEO_COLUMNS)

@@ -70,28 +70,41 @@ def topic_source(spark: SparkSession, brokers: str, topic: str, fail_on_data_los
         F.col("timestamp").alias("ingest_time"), "value")
 
 
+def narrowed(schema: StructType, fields: Sequence[str] | None) -> StructType:
+    """``schema`` restricted to ``fields`` (in schema order); ``eventTimestamp`` stands for ``eventTime``."""
+    if fields is None:
+        return schema
+    wanted = set(fields) | ({"eventTime"} if EVENT_TIME_COL in fields else set())
+    return StructType([f for f in schema.fields if f.name in wanted])
+
+
 def decode_events(messages: DataFrame, schema: StructType, keep: Sequence[str] = (),
-                  watermark: str | None = EVENT_WATERMARK) -> DataFrame:
+                  watermark: str | None = EVENT_WATERMARK, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode records against ``schema`` and append ``eventTimestamp``.
 
-    Every record gives one row, bad ones as nulls. With ``watermark`` set,
-    stateful operators downstream drop rows later than that delay; on a
-    batch DataFrame the watermark changes nothing.
+    Every record gives one row, bad ones as nulls. ``fields`` limits the
+    decoded fields to those a job uses (each field decodes the same on its
+    own), which spares converting long text nobody reads. With
+    ``watermark`` set, stateful operators downstream drop rows later than
+    that delay; on a batch DataFrame the watermark changes nothing.
     """
+    schema = narrowed(schema, fields)
     events = decode_json(messages, schema, keep=keep)
+    if "eventTime" not in schema.fieldNames():
+        return events
     events = events.withColumn(EVENT_TIME_COL, parse_event_time("eventTime"))
     if watermark:
         events = events.withWatermark(EVENT_TIME_COL, watermark)
     return events
 
 
-def speed_events(messages: DataFrame, keep: Sequence[str] = (),
-                 watermark: str | None = EVENT_WATERMARK) -> DataFrame:
-    """Typed nine-column speed events (eight fields and ``eventTimestamp``)."""
-    return decode_events(messages, SPEED_SCHEMA, keep, watermark)
+def speed_events(messages: DataFrame, keep: Sequence[str] = (), watermark: str | None = EVENT_WATERMARK,
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """Typed nine-column speed events (eight fields and ``eventTimestamp``), or just ``fields``."""
+    return decode_events(messages, SPEED_SCHEMA, keep, watermark, fields)
 
 
-def geo_events(messages: DataFrame, keep: Sequence[str] = (),
-               watermark: str | None = EVENT_WATERMARK) -> DataFrame:
-    """Typed twelve-column geo events (eleven fields and ``eventTimestamp``)."""
-    return decode_events(messages, GEO_SCHEMA, keep, watermark)
+def geo_events(messages: DataFrame, keep: Sequence[str] = (), watermark: str | None = EVENT_WATERMARK,
+               fields: Sequence[str] | None = None) -> DataFrame:
+    """Typed twelve-column geo events (eleven fields and ``eventTimestamp``), or just ``fields``."""
+    return decode_events(messages, GEO_SCHEMA, keep, watermark, fields)

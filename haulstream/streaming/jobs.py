@@ -108,8 +108,10 @@ def _replayed_topics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     geo_msgs = read_table(spark, tables_dir, GEO_TOPIC_TABLE)
     speed_msgs = read_table(spark, tables_dir, SPEED_TOPIC_TABLE)
     starts = batch_starts(geo_msgs.select("ingest_time").unionByName(speed_msgs.select("ingest_time")))
-    geo = geo_events(ingest_batches(geo_msgs, starts=starts), keep=[BATCH_COL])
-    speed = speed_events(ingest_batches(speed_msgs, starts=starts), keep=[BATCH_COL])
+    geo = geo_events(ingest_batches(geo_msgs, starts=starts), keep=[BATCH_COL],
+                     fields=["driverId", "truckId", "driverName", "eventType", EVENT_TIME_COL])
+    speed = speed_events(ingest_batches(speed_msgs, starts=starts), keep=[BATCH_COL],
+                         fields=["driverId", "truckId", "route", "speed", EVENT_TIME_COL])
     return geo, speed
 
 
