@@ -74,7 +74,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400, landma
     Rows with null text, language or doc_id teach nothing. Without rows the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null")
-    sample = labelled_sample(labelled, "lang", "doc_id", rows_per_language).select("text", "lang")
+    sample = labelled.join(labelled_sample(labelled, "lang", "doc_id", rows_per_language), ["doc_id", "lang"], "left_semi").select("text", "lang")
     sample = sample.mapInArrow(_packed_presence, "lang string, grams binary").toPandas().sort_values(["lang", "grams"])
     languages = sorted(set(sample["lang"]))
     if not languages:

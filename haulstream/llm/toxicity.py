@@ -1,6 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression on the words of a text.
 
-One weight per word serves every grade; grades differ only in their threshold. The expected severity
+Words count by whether a text has them at all, and so do their beginnings, which stand for inflected
+and compounded forms. One weight per word serves every grade; grades differ only in their threshold. The expected severity
 is the sum over grades of the chance of reaching them.
 """
 
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.llm.prints import text_blocks, word_prints
+from haulstream.llm.prints import BYTE_VALUES, LOWER, PUNCTUATION, Prints, text_blocks, word_bounds
 from haulstream.llm.sampling import labelled_sample
-from haulstream.llm.tables import read_corpus
+from haulstream.llm.tables import kept, read_corpus
+
+#: Lengths in bytes of the beginnings of words that are features beside whole words.
+BEGINNINGS = (6,)
 
 
 @dataclass(frozen=True)
@@ -33,65 +37,94 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _distinct_words(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted fingerprints of the different words of each text."""
+    """The sorted fingerprints of the different words, and beginnings of words, of each text."""
     for _, data, rows in text_blocks(column):
-        values, _, _, words = word_prints(data, rows)
+        starts, ends, words = word_bounds(data, rows, PUNCTUATION)
+        prints = Prints(BYTE_VALUES[LOWER[data]])
+        forms = [prints.of(starts, np.minimum(starts + length, ends)) for length in (*BEGINNINGS, 1 << 40)]
         for row in range(len(rows) - 1):
-            yield np.unique(values[words[row]: words[row + 1]])
+            yield np.unique(np.concatenate([form[words[row]: words[row + 1]] for form in forms]).view(np.int64))
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = pa.array([words.tobytes() for words in _distinct_words(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("grade"), packed], ["grade", "words"])
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            words = pa.array(list(_distinct_words(part.column("text"))), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("grade"), words], ["grade", "words"])
 
 
-def fit_severity_model(labelled: DataFrame, rows_per_grade: int = 4000, least_texts: int = 4, penalty: float = 1.0,
-                       steps: int = 150) -> SeverityModel:
-    """Fit on at most about ``rows_per_grade`` rows of each grade in ``labelled`` (doc_id, text, grade from 0).
+def fit_severity_model(docs: DataFrame, grades: DataFrame, rows_per_grade: int = 3000, least_evidence: float = 16.0,
+                       most_words: int = 1000, penalty: float = 0.3) -> SeverityModel:
+    """Fit on at most about ``rows_per_grade`` texts of each grade: ``docs`` (doc_id, text), ``grades`` (doc_id, grade from 0).
 
-    Words found in fewer than ``least_texts`` of them are not used. ``penalty`` pulls weights to 0.
+    Only words that tell toxic texts from others are used: those whose presence has a likelihood-ratio
+    statistic of ``least_evidence`` or more, ``most_words`` of them at most. ``penalty`` pulls weights to 0.
     Rows with a null text, grade or doc_id teach nothing; without two grades every severity is 0.
     """
-    labelled = labelled.select("doc_id", "text", F.col("grade").cast("int").alias("grade")).where("text is not null")
-    sample = labelled_sample(labelled, "grade", "doc_id", rows_per_grade).select("text", "grade").mapInArrow(
-        _word_rows, "grade int, words binary").toPandas().sort_values(["grade", "words"])
-    grades = sample["grade"].to_numpy(int)
-    if len(set(grades)) < 2:
-        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(max(1, grades.max(initial=1)), np.inf))
-    sizes = sample["words"].map(len).to_numpy() // 8
-    vocabulary, word, texts = np.unique(np.frombuffer(b"".join(sample["words"]), np.uint64), return_inverse=True, return_counts=True)
-    known = texts >= least_texts
-    text = np.repeat(np.arange(len(sizes)), sizes)[known[word]]
-    word = (np.cumsum(known) - 1)[word[known[word]]]
-    weights, thresholds = _fit(text, word, grades, int(known.sum()), penalty, steps)
-    used = np.abs(weights) > 1e-3
-    return SeverityModel(vocabulary[known][used], weights[used], thresholds)
-
-
-def _fit(text: np.ndarray, word: np.ndarray, grades: np.ndarray, words: int, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum posterior weights and thresholds, by accelerated gradient steps scaled to each word's frequency."""
+    grades = grades.select("doc_id", F.col("grade").cast("int").alias("grade")).where("doc_id is not null and grade is not null")
+    frequency = {row["grade"]: row["count"] for row in grades.groupBy("grade").count().collect()}
+    if len(frequency) < 2:
+        return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(max([1, *frequency]), np.inf))
+    drawn = labelled_sample(grades, "grade", "doc_id", rows_per_grade)
+    sample = kept(docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id").select("text", "grade").mapInArrow(
+        _word_rows, "grade int, words array<long>"))
+    vocabulary = _telling_words(sample, least_evidence, most_words)
+    rows = sample.select("grade", F.array_intersect("words", F.lit(vocabulary)).alias("words")).collect() if len(vocabulary) else []
+    rows.sort()
+    presence = np.zeros((len(rows), len(vocabulary)), np.float32)
+    for row, (_, words) in enumerate(rows):
+        presence[row, np.searchsorted(vocabulary, words)] = 1
+    sampled = np.array([row["grade"] for row in rows], int)
+    if len(set(sampled)) < 2:
+        return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(max([1, *frequency]), np.inf))
+    # rare grades are drawn more often than they occur
+    importance = np.array([frequency[g] / max(1, (sampled == g).sum()) for g in range(max(frequency) + 1) if g in frequency])
+    importance = importance[np.searchsorted(sorted(frequency), sampled)]
+    return SeverityModel(vocabulary, *_fit(presence, sampled, importance / importance.mean(), penalty))
+
+
+def _telling_words(sample: DataFrame, least_evidence: float, most_words: int) -> np.ndarray:
+    """The words whose presence depends most on toxicity, in order."""
+    everything, toxic = sample.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
+    counts = sample.select((F.col("grade") > 0).cast("int").alias("toxic"), F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).where("texts > 2")
+    evidence = F.lit(0.0)
+    for found, of in ((F.col("toxic"), toxic), (F.col("texts") - F.col("toxic"), everything - toxic)):
+        for part, expected in ((found, F.col("texts") * of / everything), (of - found, of - F.col("texts") * of / everything)):
+            evidence += F.when(part > 0, 2 * part * F.log(part / expected)).otherwise(0.0)
+    best = counts.withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), "word")
+    return np.sort(np.array([row["word"] for row in best.limit(most_words).select("word").collect()], np.int64))
+
+
+def _fit(presence: np.ndarray, grades: np.ndarray, importance: np.ndarray, penalty: float, steps: int = 25) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum posterior weights and thresholds by Fisher scoring."""
+    rows, words = presence.shape
     levels = np.arange(1, grades.max() + 1)
-    reached = grades[:, None] >= levels
-    share = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
+    share = np.clip(np.average(grades[:, None] >= levels, axis=0, weights=importance), 1e-3, 1 - 1e-3)
     thresholds, weights = np.log((1 - share) / share), np.zeros(words)
-    lower = np.concatenate(([0], levels)).astype(int)
-    rate = 1 / (penalty + 0.25 * np.bincount(word, minlength=words) * np.sqrt(np.bincount(text, minlength=len(grades)).mean()))
-    speed, drift = np.zeros(words), np.zeros(len(levels))
     for _ in range(steps):
-        ahead, bounds = weights + 0.9 * speed, thresholds + 0.9 * drift
         # the chance of each grade is the difference of two neighbouring curves
-        above = np.column_stack((np.ones(len(grades)), _sigmoid(np.bincount(text, ahead[word], len(grades))[:, None] - bounds), np.zeros(len(grades))))
+        above = np.column_stack((np.ones(rows), _sigmoid((presence @ weights)[:, None] - thresholds), np.zeros(rows)))
         slope = above * (1 - above)
-        row = np.arange(len(grades))
-        chance = np.maximum(above[row, lower[grades]] - above[row, lower[grades] + 1], 1e-9)
-        pull = (slope[row, grades] - slope[row, grades + 1]) / chance
-        steeper = np.zeros_like(bounds)
+        chance = np.maximum(above[:, :-1] - above[:, 1:], 1e-9)
+        by_weight = slope[:, :-1] - slope[:, 1:]
+        weighted = importance[:, None] / chance
+        known = importance / chance[np.arange(rows), grades]
+        by_threshold = np.zeros((rows, len(levels) + 1, len(levels)))
         for k in range(len(levels)):
-            steeper[k] = ((grades == k) * slope[:, k + 1] / chance - (grades == k + 1) * slope[:, k + 1] / chance).sum()
-        speed = 0.9 * speed + rate * (np.bincount(word, pull[text], words) - penalty * ahead)
-        drift = 0.9 * drift + steeper / len(grades)
-        weights, thresholds = weights + speed, np.maximum.accumulate(thresholds + drift)
+            by_threshold[:, k, k], by_threshold[:, k + 1, k] = slope[:, k + 1], -slope[:, k + 1]
+        own = np.arange(rows), grades
+        pull = np.concatenate((presence.T @ (by_weight[own] * known) - penalty * weights,
+                               (by_threshold[own] * known[:, None]).sum(axis=0)))
+        cross = presence.T @ np.einsum("ig,igk->ik", by_weight * weighted, by_threshold)
+        curve = np.block([[presence.T @ (presence * (by_weight**2 * weighted).sum(axis=1)[:, None]) + penalty * np.eye(words), cross],
+                          [cross.T, np.einsum("igk,igl->kl", by_threshold * weighted[:, :, None], by_threshold) + 1e-6 * np.eye(len(levels))]])
+        step = np.linalg.solve(curve, pull)
+        step *= min(1.0, 2 / max(1e-9, np.abs(step).max()))
+        weights, thresholds = weights + step[:words], np.maximum.accumulate(thresholds + step[words:])
+        if np.abs(step).max() < 1e-4:
+            break
     return weights, thresholds
 
 
@@ -124,4 +157,4 @@ def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir, "documents")
     labels = read_corpus(spark, tables_dir, "labels").select(
         "doc_id", F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0).alias("grade"))
-    return grade_severity(docs, fit_severity_model(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return grade_severity(docs, fit_severity_model(docs, labels))
