@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def _bytes(column: pa.Array) -> Iterator[tuple]:
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, of, prints = [], None, None
-        for digest, values, first, start, end, anchor, texts in candidate_runs(batch, _bytes, WINDOW, _GRAM):
+        for digest, values, first, start, end, anchor, _, texts in candidate_runs(batch, _bytes, WINDOW, _GRAM):
             if values is not of:
                 of, prints = values, Prints(values)
             places = np.arange(start, end)
@@ -101,7 +102,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels.add(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
         held.append(batch.select(["digest", "windows", "places"]))
     for batch in held:
-        sizes = pa.compute.binary_length(batch.column("places")).to_numpy() // 4
+        sizes = pc.binary_length(batch.column("places")).to_numpy() // 4
         found = levels.repeated(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
         places = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.int32)
         bounds = np.concatenate(([0], np.cumsum(sizes)))
@@ -136,4 +137,4 @@ def document_long_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once strings of 400 bytes found elsewhere are gone."""
     return remove_long_matches(read_corpus(spark, tables_dir, "documents")).select(
         "doc_id", F.col("size").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
-        F.coalesce("kept_sha256", "digest").alias("kept_sha256"))
+        "kept_sha256")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from haulstream.llm.tables import kept
 Items = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
 
 
-def anchored_runs(values: np.ndarray, rows: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first window, end, anchor) for each run of windows that share an anchor; places count from the first row."""
+def anchored_runs(values: np.ndarray, rows: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """(row, first window, end, anchor, its place) for each run of windows that share an anchor; places count from the first row."""
     whole = inside_rows(rows, window)
     if not whole.any():
         none = np.empty(0, np.int64)
-        return none, none, none, np.empty(0, np.uint64)
+        return none, none, none, np.empty(0, np.uint64), none
     grams = Prints(values).grams(gram)
     place_bits = np.uint64(max(1, int(len(grams)).bit_length()))
     # the leftmost of equals is smallest
@@ -43,15 +44,23 @@ def anchored_runs(values: np.ndarray, rows: np.ndarray, window: int, gram: int)
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(whole))
     starts, ends = starts[whole[starts]], ends[whole[starts]]
-    return np.searchsorted(rows, starts, "right") - 1, starts, ends, grams[places[starts]]
+    return np.searchsorted(rows, starts, "right") - 1, starts, ends, grams[places[starts]], places[starts]
 
 
-def _anchor_rows(items: Items, window: int, gram: int):
+def _cuts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joined_by: bytes) -> list[bytes]:
+    """The items of a text; all in one piece if nothing stands between them."""
+    text = data[starts[0]: ends[-1]].tobytes() if len(starts) else b""
+    return text.split() if joined_by else [text]
+
+
+def _anchor_rows(items: Items, window: int, gram: int, joined_by: bytes):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes = [], []
-            for _, values, rows, *_ in items(batch.column("text")):
-                row, _, _, anchor = anchored_runs(values, rows, window, gram)
+            found, sizes, plain = [], [], []
+            for _, values, rows, starts, ends, data in items(batch.column("text")):
+                plain += [hashlib.sha256(joined_by.join(_cuts(data, starts[a:b], ends[a:b], joined_by))).hexdigest()
+                          for a, b in zip(rows, rows[1:], strict=False)]
+                row, _, _, anchor, _ = anchored_runs(values, rows, window, gram)
                 bounds = np.searchsorted(row, np.arange(len(rows)))
                 for k in range(len(rows) - 1):
                     some, times = np.unique(anchor[bounds[k]: bounds[k + 1]].view(np.int64), return_counts=True)
@@ -59,8 +68,8 @@ def _anchor_rows(items: Items, window: int, gram: int):
                 sizes.append(np.diff(rows))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("digest"),
-                pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "size", "anchors"])
+                pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), pa.array(found, pa.list_(pa.int64())),
+                pa.array(plain, pa.string())], ["doc_id", "digest", "size", "anchors", "plain_sha256"])
 
     return anchors
 
@@ -72,12 +81,13 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
     ``docs`` has doc_id and text; windows are judged on the texts as given. ``pieces`` turns candidate
     texts into rows (shard, digest, ...) of ``piece_schema``; ``index`` gets all rows of its shards and
     returns (digest, runs), 32-bit pairs of first and end repeated window. Result, a row per row:
-    doc_id, digest (SHA-256), size, removed, spans, kept_sha256, and kept, the text left where some was
-    removed but not all (else null). Items that stay are joined by ``joined_by``.
+    doc_id, digest (of the text), size, removed, spans, kept_sha256 (of what stays) and kept, the text left where
+    some was removed but not all (else null). Items that stay are joined by ``joined_by``.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("digest", F.sha2("text", 256))
-    signed = kept(docs.mapInArrow(_anchor_rows(items, window, gram), "doc_id long, digest string, size long, anchors array<long>"))
+    signed = kept(docs.mapInArrow(_anchor_rows(items, window, gram, joined_by),
+                                   "doc_id long, digest string, size long, anchors array<long>, plain_sha256 string"))
     # equal texts are indexed once
     texts = signed.where(F.col("size") >= window).groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("anchors").alias("anchors"))
@@ -93,11 +103,11 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
         _cut(items, window, joined_by), "digest string, removed long, spans long, kept_sha256 string, kept string")
     copied = texts.where("copies > 1").select("digest", F.lit(True).alias("copied"))
     everything = F.col("copied").isNotNull()
-    return signed.select("doc_id", "digest", "size").join(copied, "digest", "left").join(cut, "digest", "left").select(
+    return signed.select("doc_id", "digest", "size", "plain_sha256").join(copied, "digest", "left").join(cut, "digest", "left").select(
         "doc_id", "digest", "size",
         F.when(everything, F.col("size")).otherwise(F.coalesce("removed", F.lit(0))).alias("removed"),
         F.when(everything, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("spans"),
-        F.when(everything, F.lit(hashlib.sha256().hexdigest())).otherwise(F.col("kept_sha256")).alias("kept_sha256"), "kept")
+        F.when(everything, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("kept_sha256", "plain_sha256")).alias("kept_sha256"), "kept")
 
 
 def _cut(items: Items, window: int, joined_by: bytes):
@@ -115,7 +125,8 @@ def _cut(items: Items, window: int, joined_by: bytes):
                     edges = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8)))
                     lo, hi = edges[::2] + bounds[row], edges[1::2] + bounds[row]  # stretches that stay
                     if joined_by:
-                        left = joined_by.join(data[starts[k]: ends[k]].tobytes() for a, b in zip(lo, hi, strict=True) for k in range(a, b))
+                        mine = slice(bounds[row], bounds[row + 1])
+                        left = joined_by.join(compress(_cuts(data, starts[mine], ends[mine], joined_by), ~gone))
                     else:
                         left = b"".join(data[starts[a]: ends[b - 1]].tobytes() for a, b in zip(lo, hi, strict=True))
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if size else 0
@@ -130,9 +141,9 @@ def _cut(items: Items, window: int, joined_by: bytes):
 
 
 def candidate_runs(batch: pa.RecordBatch, items: Items, window: int, gram: int) -> Iterator[tuple]:
-    """(digest, values, first place of the row, first window, end, anchor, texts with it) for runs with a shared anchor."""
+    """(digest, values, first place of the row, first window, end, anchor, its place, texts with it) for runs with a shared anchor."""
     for first, values, rows, *_ in items(batch.column("text")):
-        row, starts, ends, anchor = anchored_runs(values, rows, window, gram)
+        row, starts, ends, anchor, places = anchored_runs(values, rows, window, gram)
         bounds = np.searchsorted(row, np.arange(len(rows)))
         for k in range(len(rows) - 1):
             known = np.array(batch.column("anchors")[first + k].as_py(), np.int64).view(np.uint64)
@@ -144,7 +155,7 @@ def candidate_runs(batch: pa.RecordBatch, items: Items, window: int, gram: int)
             digest = batch.column("digest")[first + k].as_py()
             for j in np.flatnonzero(known[at] == anchor[mine]):
                 run = bounds[k] + j
-                yield digest, values, int(rows[k]), int(starts[run]), int(ends[run]), int(anchor[run]), int(texts[at[j]])
+                yield digest, values, int(rows[k]), int(starts[run]), int(ends[run]), int(anchor[run]), int(places[run]), int(texts[at[j]])
 
 
 def run_pairs(places: np.ndarray) -> bytes:
