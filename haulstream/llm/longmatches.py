@@ -15,15 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.llm.prints import BYTE_VALUES, Prints, mix, text_blocks
-from haulstream.llm.repeats import candidate_runs, remove_repeats, run_pairs
+from haulstream.llm.prints import BYTE_VALUES, Prints, text_blocks
+from haulstream.llm.repeats import asked_runs, found_batch, remove_repeats, stretches
 from haulstream.llm.tables import read_corpus
 
 WINDOW = 400
 _GRAM = 200
 #: Texts whose windows of one anchor share a shard; more are spread by the windows' own fingerprints.
 _TEXTS_TOGETHER = 500
-_PIECES = "shard long, digest string, windows binary, places binary"
+_PIECES = "shard long, id binary, settled boolean, start int, windows binary, places binary"
 
 
 class SuffixLevels:
@@ -69,20 +69,20 @@ def _bytes(column: pa.Array) -> Iterator[tuple]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fingerprints of each run's windows; ``places`` only where they don't follow each other from ``start``."""
     for batch in batches:
         rows, of, prints = [], None, None
-        for digest, values, first, start, end, anchor, _, texts in candidate_runs(batch, _bytes, WINDOW, _GRAM):
+        for text_id, values, first, run in asked_runs(batch, _bytes):
             if values is not of:
                 of, prints = values, Prints(values)
-            places = np.arange(start, end)
-            windows = prints.of(places, places + WINDOW)
-            places = (places - first).astype(np.int32)
-            shares = -(-texts // _TEXTS_TOGETHER)
+            places = np.arange(run["start"], run["end"])
+            windows = prints.of(places + first, places + first + WINDOW)
+            shares = -(-run["texts"] // _TEXTS_TOGETHER)
             share = windows % np.uint64(shares)
             for k in np.unique(share) if shares > 1 else (0,):
                 mine = share == k
-                shard = mix(np.array([anchor + int(k) & 0xFFFFFFFFFFFFFFFF], np.uint64)).view(np.int64)[0]
-                rows.append((shard, digest, windows[mine].tobytes(), places[mine].tobytes()))
+                rows.append((run["anchor"] ^ int(k), text_id, run["settled"], run["start"], windows[mine].tobytes(),
+                             places[mine].astype(np.int32).tobytes() if shares > 1 else None))
             if len(rows) >= 4096:
                 yield _piece_batch(rows)
                 rows = []
@@ -90,25 +90,26 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = pa.int64(), pa.string(), pa.binary(), pa.binary()
-    columns = zip(*rows, strict=True) if rows else [[]] * 4
+    kinds = pa.int64(), pa.binary(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                                      ["shard", "digest", "windows", "places"])
+                                      ["shard", "id", "settled", "start", "windows", "places"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     levels, held = SuffixLevels(), []
     for batch in batches:
         levels.add(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
-        held.append(batch.select(["digest", "windows", "places"]))
+        held.append(batch.filter(pc.invert(batch.column("settled"))).select(["id", "start", "windows", "places"]))
     for batch in held:
-        sizes = pc.binary_length(batch.column("places")).to_numpy() // 4
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("windows")).to_numpy() // 8)))
         found = levels.repeated(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
-        places = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.int32)
-        bounds = np.concatenate(([0], np.cumsum(sizes)))
-        runs = [run_pairs(places[a:b][found[a:b]]) for a, b in zip(bounds, bounds[1:], strict=False)]
-        result = pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(runs, pa.binary())], ["digest", "runs"])
-        yield result.filter(pa.array([bool(run) for run in runs], pa.bool_()))
+        rows = []
+        for row in np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(found)))[bounds])):
+            mine, places = np.flatnonzero(found[bounds[row]: bounds[row + 1]]), batch.column("places")[row].as_py()
+            places = mine + batch.column("start")[row].as_py() if places is None else np.frombuffer(places, np.int32)[mine]
+            rows.append((batch.column("id")[row].as_py(), *stretches(places)))
+        yield found_batch(rows)
 
 
 def remove_long_matches(docs: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.llm.fmindex import WordIndex, repeated_windows
-from haulstream.llm.prints import mix, text_blocks, word_prints
-from haulstream.llm.repeats import candidate_runs, remove_repeats, run_pairs
+from haulstream.llm.prints import text_blocks, word_prints
+from haulstream.llm.repeats import asked_runs, found_batch, remove_repeats, stretches
 from haulstream.llm.tables import read_corpus
 
 WINDOW = 35
@@ -23,7 +23,7 @@ _GRAM = 16
 #: Texts whose windows of one anchor share a shard; runs of more frequent anchors are cut finer.
 _TEXTS_TOGETHER = 500
 _FINEST = 4
-_PIECES = "shard long, digest string, start int, words binary"
+_PIECES = "shard long, id binary, settled boolean, start int, words binary"
 
 
 def _words(column: pa.Array) -> Iterator[tuple]:
@@ -35,21 +35,20 @@ def _words(column: pa.Array) -> Iterator[tuple]:
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for digest, values, first, start, end, anchor, place, texts in candidate_runs(batch, _words, WINDOW, _GRAM):
+        for text_id, values, first, run in asked_runs(batch, _words):
             # equal windows are equally far from their anchor, so a finer cut still brings them together
-            size = max(_FINEST, WINDOW) if texts <= _TEXTS_TOGETHER else _FINEST
-            at = start
-            while at < end:
-                share = (place - at) // size
-                upto = min(end, place - share * size + 1)
-                shard = mix(np.array([anchor + share & 0xFFFFFFFFFFFFFFFF], np.uint64)).view(np.int64)[0]
-                words = (values[at: upto - 1 + WINDOW] >> np.uint64(32)).astype(np.uint32)
-                rows.append((shard, digest, at - first, words.tobytes()))
+            size = WINDOW if run["texts"] <= _TEXTS_TOGETHER else _FINEST
+            at = run["start"]
+            while at < run["end"]:
+                share = (run["place"] - at) // size
+                upto = min(run["end"], run["place"] - share * size + 1)
+                words = (values[first + at: first + upto - 1 + WINDOW] >> np.uint64(32)).astype(np.uint32)
+                rows.append((run["anchor"] ^ share, text_id, run["settled"], at, words.tobytes()))
                 at = upto
-        kinds = pa.int64(), pa.string(), pa.int32(), pa.binary()
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        kinds = pa.int64(), pa.binary(), pa.bool_(), pa.int32(), pa.binary()
+        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                                         ["shard", "digest", "start", "words"])
+                                         ["shard", "id", "settled", "start", "words"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +69,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # no window holds a separator, and each is a word of its own
     text[starts + sizes - 1] = (1 << 32) + np.arange(len(pieces))
     found = repeated_windows(WordIndex(text), text, starts, starts + sizes - 1, WINDOW)
-    runs = [np.flatnonzero(np.ones(len(some), bool) if again else some) for some, again in zip(found, often, strict=True)]
-    digests, begins = table.column("digest"), table.column("start").to_numpy()
-    for at in range(0, len(of), 4096):
-        rows = [k for k in range(at, min(at + 4096, len(of))) if len(runs[of[k]])]
-        yield pa.RecordBatch.from_arrays([digests.take(pa.array(rows, pa.int64())).combine_chunks(), pa.array(
-            [run_pairs(runs[of[k]] + begins[k]) for k in rows], pa.binary())], ["digest", "runs"])
+    runs = [stretches(np.flatnonzero(np.ones(len(some), bool) if again else some)) for some, again in zip(found, often, strict=True)]
+    ids, begins = table.column("id"), table.column("start").to_numpy()
+    asked = [k for k in np.flatnonzero(~table.column("settled").to_numpy()) if len(runs[of[k]][0])]
+    for at in range(0, len(asked), 4096):
+        yield found_batch([(ids[int(k)].as_py(), runs[of[k]][0] + begins[k], runs[of[k]][1] + begins[k]) for k in asked[at: at + 4096]])
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:

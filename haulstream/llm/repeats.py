@@ -78,9 +78,10 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
                    joined_by: bytes) -> DataFrame:
     """Remove every item of a text that lies in a window of ``window`` items which also starts anywhere else.
 
-    ``docs`` has doc_id and text; windows are judged on the texts as given. ``pieces`` turns candidate
-    texts into rows (shard, digest, ...) of ``piece_schema``; ``index`` gets all rows of its shards and
-    returns (digest, runs), 32-bit pairs of first and end repeated window. Result, a row per row:
+    ``docs`` has doc_id and text; windows are judged on the texts as given. Runs of windows found whole in
+    several places are settled by their fingerprints and go to the index once. ``pieces`` turns texts and
+    their ``runs`` into rows (shard, id, settled, ...) of ``piece_schema``; ``index`` gets all rows of its
+    shards and returns (id, starts, ends) of the repeated windows of those not settled. Result, a row per row:
     doc_id, digest (of the text), size, removed, spans, kept_sha256 (of what stays) and kept, the text left where
     some was removed but not all (else null). Items that stay are joined by ``joined_by``.
     """
@@ -91,15 +92,30 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
     # equal texts are indexed once
     texts = signed.where(F.col("size") >= window).groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("anchors").alias("anchors"))
-    anchors = kept(texts.select("digest", "first_id", "copies", F.explode("anchors").alias("anchor")))
-    met = anchors.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
-    candidates = anchors.distinct().join(met, "anchor").groupBy("digest", "first_id", "copies").agg(
+    texts = kept(texts)
+    met = texts.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+    # a short key keeps the many anchor rows small; texts that share one only get each other's anchors to look for
+    key = F.xxhash64("digest").alias("key")
+    shared = texts.select(key, F.explode(F.array_distinct("anchors")).alias("anchor")).join(met, "anchor").groupBy("key").agg(
         F.collect_list("anchor").alias("anchors"), F.collect_list("texts").alias("texts"))  # as many as a text has
-    touched = docs.join(candidates, "digest").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    touched = kept(touched.select("digest", "text", "copies", "anchors", "texts"))
-    sharded = touched.select("digest", "text", "anchors", "texts").mapInArrow(pieces, piece_schema).repartition("shard")
-    runs = sharded.mapInArrow(index, "digest string, runs binary").groupBy("digest").agg(F.collect_list("runs").alias("runs"))
-    cut = touched.where("copies = 1").select("digest", "text").join(runs, "digest").mapInArrow(
+    shared = kept(texts.select(key, "digest", "first_id", "copies").join(shared, "key").drop("key"))
+    touched = _likely(docs, shared).join(shared, "digest").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    touched = kept(touched.select(F.unhex(F.substring("digest", 1, 32)).alias("id"), "digest", "text", "copies", "anchors", "texts"))
+
+    runs = kept(touched.select("id", "text", "anchors", "texts").mapInArrow(
+        _run_rows(items, window, gram), "id binary, start int, end int, place int, anchor long, texts long, print long"))
+    tally = runs.groupBy("anchor", "print").agg(
+        F.count("*").alias("times"), F.min(F.struct("id", "start", "end", "place", "texts")).alias("one"))
+    several = tally.where("times > 1").select("anchor", "print")
+    whole = runs.join(several, ["anchor", "print"]).select("id", F.array("start").alias("starts"), F.array("end").alias("ends"))
+    # if an anchor's runs are all alike, nothing is left to compare
+    unlike = tally.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    asked = tally.join(unlike, "anchor").select("one.*", "anchor", (F.col("times") > 1).alias("settled")).groupBy("id").agg(
+        F.collect_list(F.struct("start", "end", "place", "anchor", "texts", "settled")).alias("runs"))
+    sharded = touched.select("id", "text").join(asked, "id").mapInArrow(pieces, piece_schema).repartition("shard")
+    found = sharded.mapInArrow(index, "id binary, starts array<int>, ends array<int>").union(whole).groupBy("id").agg(
+        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    cut = touched.where("copies = 1").select("id", "digest", "text").join(found, "id").mapInArrow(
         _cut(items, window, joined_by), "digest string, removed long, spans long, kept_sha256 string, kept string")
     copied = texts.where("copies > 1").select("digest", F.lit(True).alias("copied"))
     everything = F.col("copied").isNotNull()
@@ -110,6 +126,19 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
         F.when(everything, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("kept_sha256", "plain_sha256")).alias("kept_sha256"), "kept")
 
 
+def _likely(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose digest isn't in ``some``, so that a join needn't shuffle their texts.
+
+    The digests mark bits of a map of 16 MB at most; the more there are, the fewer rows it rules out.
+    """
+    bit = F.pmod(F.xxhash64("digest"), F.lit(1 << 27))
+    marks = some.select((bit / 32_768).cast("int").alias("part"), (bit % 32_768).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("marks"))
+    place = docs.withColumns({"part": (bit / 32_768).cast("int"), "bit": (bit % 32_768).cast("int")})
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return place.join(F.broadcast(marks), "part").where(F.getbit(byte, F.col("bit") % 8) == 1).drop("part", "bit", "marks")
+
+
 def _cut(items: Items, window: int, joined_by: bytes):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +146,9 @@ def _cut(items: Items, window: int, joined_by: bytes):
             for first, values, bounds, starts, ends, data in items(batch.column("text")):
                 for row in range(len(bounds) - 1):
                     size = int(bounds[row + 1] - bounds[row])
-                    runs = np.frombuffer(b"".join(batch.column("runs")[first + row].as_py()), np.int32).reshape(-1, 2)
                     marks = np.zeros(size + 1, np.int64)
-                    np.add.at(marks, runs[:, 0], 1)
-                    np.add.at(marks, runs[:, 1] - 1 + window, -1)
+                    np.add.at(marks, batch.column("starts")[first + row].values.to_numpy(), 1)
+                    np.add.at(marks, batch.column("ends")[first + row].values.to_numpy() - 1 + window, -1)
                     gone = np.cumsum(marks[:-1]) > 0
                     edges = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8)))
                     lo, hi = edges[::2] + bounds[row], edges[1::2] + bounds[row]  # stretches that stay
@@ -140,27 +168,48 @@ def _cut(items: Items, window: int, joined_by: bytes):
     return cut
 
 
-def candidate_runs(batch: pa.RecordBatch, items: Items, window: int, gram: int) -> Iterator[tuple]:
-    """(digest, values, first place of the row, first window, end, anchor, its place, texts with it) for runs with a shared anchor."""
+def _run_rows(items: Items, window: int, gram: int):
+    """The runs of windows whose anchor other places have, too, each with a fingerprint of all its text."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, values, rows, *_ in items(batch.column("text")):
+                row, starts, ends, anchor, places = anchored_runs(values, rows, window, gram)
+                texts = np.zeros(len(row), np.int64)
+                bounds = np.searchsorted(row, np.arange(len(rows)))
+                for k in range(len(rows) - 1):
+                    known = batch.column("anchors")[first + k].values.to_numpy().view(np.uint64)
+                    order, mine = np.argsort(known), slice(bounds[k], bounds[k + 1])
+                    at = order[np.minimum(np.searchsorted(known[order], anchor[mine]), len(known) - 1)]
+                    texts[mine] = np.where(known[at] == anchor[mine], batch.column("texts")[first + k].values.to_numpy()[at], 0)
+                row, starts, ends, anchor, places, texts = (x[texts > 0] for x in (row, starts, ends, anchor, places, texts))
+                prints = Prints(values).of(starts, ends - 1 + window)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row + first)), *(pa.array((x - rows[row]).astype(np.int32)) for x in (starts, ends, places)),
+                     pa.array(anchor.view(np.int64)), pa.array(texts), pa.array(prints.view(np.int64))],
+                    ["id", "start", "end", "place", "anchor", "texts", "print"])
+
+    return runs
+
+
+def asked_runs(batch: pa.RecordBatch, items: Items) -> Iterator[tuple]:
+    """(id, values of its block, first of them in its text, run) for every run asked for."""
     for first, values, rows, *_ in items(batch.column("text")):
-        row, starts, ends, anchor, places = anchored_runs(values, rows, window, gram)
-        bounds = np.searchsorted(row, np.arange(len(rows)))
         for k in range(len(rows) - 1):
-            known = np.array(batch.column("anchors")[first + k].as_py(), np.int64).view(np.uint64)
-            texts = np.array(batch.column("texts")[first + k].as_py(), np.int64)
-            order = np.argsort(known)
-            known, texts = known[order], texts[order]
-            mine = slice(bounds[k], bounds[k + 1])
-            at = np.minimum(np.searchsorted(known, anchor[mine]), len(known) - 1)
-            digest = batch.column("digest")[first + k].as_py()
-            for j in np.flatnonzero(known[at] == anchor[mine]):
-                run = bounds[k] + j
-                yield digest, values, int(rows[k]), int(starts[run]), int(ends[run]), int(anchor[run]), int(places[run]), int(texts[at[j]])
-
-
-def run_pairs(places: np.ndarray) -> bytes:
-    """Rising places as 32-bit pairs of first and end."""
+            text_id = batch.column("id")[first + k].as_py()
+            for run in batch.column("runs")[first + k].as_py():
+                yield text_id, values, int(rows[k]), run
+
+
+def stretches(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs in rising places."""
     if not len(places):
-        return b""
+        return places, places
     breaks = np.flatnonzero(np.diff(places) != 1)
-    return np.column_stack((places[np.append(0, breaks + 1)], places[np.append(breaks, len(places) - 1)] + 1)).astype(np.int32).tobytes()
+    return places[np.append(0, breaks + 1)], places[np.append(breaks, len(places) - 1)] + 1
+
+
+def found_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """(id, starts, ends) rows as an index returns them."""
+    kinds = pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())
+    columns = zip(*rows, strict=True) if rows else [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["id", "starts", "ends"])
