@@ -33,7 +33,7 @@ class SeverityModel:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
+    return np.where(x == -np.inf, 0.0, 1 / (1 + np.exp(-np.clip(x, -35, 35))))
 
 
 def _distinct_words(column: pa.Array) -> Iterator[np.ndarray]:
