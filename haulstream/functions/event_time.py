@@ -14,12 +14,13 @@ def parse_event_time(text: Column | str, pattern: str = EVENT_TIME_PATTERN) -> C
 
     The fraction accepts one to three digits; no fraction, six digits, a
     'T' separator, other field orders, padding and impossible dates give
-    null. A 'Z' is appended and parsed as the offset, so the result does
+    null, and so does a year of more than four digits. A 'Z' is appended and parsed as the offset, so the result does
     not depend on the session time zone, and ``try_to_timestamp`` keeps a
     bad value from failing the query under ANSI mode.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(pattern + "X"))
+    parsed = F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(pattern + "X"))
+    return F.when(col.rlike(r"^\d{4}\D"), parsed) if pattern.startswith("yyyy") else parsed
 
 
 # Length of the calendar units used for batches and chunks, in microseconds.

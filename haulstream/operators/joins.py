@@ -47,7 +47,7 @@ def interval_join(geo: DataFrame, speed: DataFrame, keys: Sequence[str] = JOIN_K
     The result keeps both inputs under the aliases ``geo`` and ``speed``
     (select with ``F.col("geo.x")``). Nulls in keys or times never match.
     ``bucket_seconds=None`` gives the plain condition required on streams;
-    ``how`` may be ``inner`` or ``left_semi``.
+    ``how`` may be ``inner``, ``left_semi`` or ``left_anti``.
     """
     g = geo.alias("geo")
     s = speed.alias("speed")
@@ -65,9 +65,15 @@ def interval_join(geo: DataFrame, speed: DataFrame, keys: Sequence[str] = JOIN_K
     lo_us = int(lower_seconds * 1_000_000)
     hi_us = int(upper_seconds * 1_000_000)
     g_us = _micros(F.col(f"geo.{EVENT_TIME_COL}"))
-    g_buckets = F.array_distinct(F.array(F.floor((g_us - hi_us) / width), F.floor((g_us - lo_us) / width)))
-    g = g.withColumn("_bucket", F.explode(g_buckets)).alias("geo")
-    s = s.withColumn("_bucket", F.floor(_micros(F.col(f"speed.{EVENT_TIME_COL}")) / width)).alias("speed")
+    s_us = _micros(F.col(f"speed.{EVENT_TIME_COL}"))
+    if how == "inner":
+        g_buckets = F.array_distinct(F.array(F.floor((g_us - hi_us) / width), F.floor((g_us - lo_us) / width)))
+        g = g.withColumn("_bucket", F.explode(g_buckets)).alias("geo")
+        s = s.withColumn("_bucket", F.floor(s_us / width)).alias("speed")
+    else:  # each geo event must stay one row
+        s_buckets = F.array_distinct(F.array(F.floor((s_us + lo_us) / width), F.floor((s_us + hi_us) / width)))
+        g = g.withColumn("_bucket", F.floor(g_us / width)).alias("geo")
+        s = s.withColumn("_bucket", F.explode(s_buckets)).alias("speed")
     cond = F.col("geo._bucket") == F.col("speed._bucket")
     for c in equal:
         cond = cond & c

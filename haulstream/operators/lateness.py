@@ -8,7 +8,7 @@ joins the row's own time.
 
 The per-batch maxima are one row per batch (the span of the replay, not
 its volume); they are gathered once, the bounds are derived from them on
-the driver, and the small bound table is broadcast back to the rows.
+the driver, and the bound table is joined back to the rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.sources.replay import BATCH_COL, MAX_BROADCAST_BATCHES
+from haulstream.sources.replay import BATCH_COL, local_table
 
 DROP_BOUND_COL = "drop_bound"
 
@@ -35,14 +35,12 @@ class DropBounds:
 def batch_maxima(events: DataFrame, time_col: str, batch_col: str = BATCH_COL) -> dict[int, int | None]:
     """Greatest time per batch in epoch microseconds (None without a timed row); one row per batch."""
     rows = events.groupBy(batch_col).agg(F.unix_micros(F.max(time_col)).alias("m")).collect()
-    if len(rows) > MAX_BROADCAST_BATCHES:
-        raise ValueError(f"replay has {len(rows)} batches; at most {MAX_BROADCAST_BATCHES} are supported")
     return {r[batch_col]: r["m"] for r in rows}
 
 
 def _bounds_table(spark: SparkSession, bounds: dict[int, int | None], batch_col: str) -> DataFrame:
-    table = spark.createDataFrame(sorted(bounds.items()), f"{batch_col} bigint, _bound_us bigint")
-    return F.broadcast(table.select(batch_col, F.timestamp_micros("_bound_us").alias(DROP_BOUND_COL)))
+    table = local_table(spark, {batch_col: list(bounds), "_bound_us": list(bounds.values())})
+    return table.select(batch_col, F.timestamp_micros("_bound_us").alias(DROP_BOUND_COL))
 
 
 def joint_bounds(spark: SparkSession, maxima: list[dict[int, int | None]], delay: dt.timedelta,
@@ -70,9 +68,12 @@ def joint_bounds(spark: SparkSession, maxima: list[dict[int, int | None]], delay
             watermark = candidate if watermark is None or candidate > watermark else watermark
         after[b] = watermark
     bounds = {}
+    at, bound = 0, None
     for b in batches:
-        earlier = [after[x] for x in batches if x <= b - 2 and after[x] is not None]
-        bounds[b] = max(earlier) if earlier else None
+        while batches[at] <= b - 2:  # the watermark never goes back, so the last one counts
+            bound = after[batches[at]]
+            at += 1
+        bounds[b] = bound
     return DropBounds(_bounds_table(spark, bounds, batch_col), watermark)
 
 
@@ -82,7 +83,7 @@ def drop_bounds(events: DataFrame, time_col: str, delay: dt.timedelta, batch_col
 
 
 def with_bound(events: DataFrame, bounds: DropBounds, batch_col: str = BATCH_COL) -> DataFrame:
-    """Attach each row's batch drop bound (broadcast join on the batch)."""
+    """Attach each row's batch drop bound (a join on the batch)."""
     return events.join(bounds.table, batch_col, "left")
 
 

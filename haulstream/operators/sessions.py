@@ -1,9 +1,9 @@
 """Gap-based sessions per key that stay parallel when one key holds most of the rows.
 
 A plain ``session_window`` group-by sends every row of a key to one task
-before merging. Here sessions are first built per key and time chunk
-(``session_window`` grouped by key and chunk, so a busy key is spread over
-its chunks), then the partial sessions of each key are merged where the
+before merging. Here rows are first aggregated per key and time chunk, so a
+busy key is spread over its chunks (chunks longer than the gap also use
+``session_window``), then the partial sessions of each key are merged where the
 gap between them is shorter than the session gap. With chunks as long as
 the gap, a chunk holds at most one gap-length of a key's rows and yields at
 most one partial session per key, so the second step has at most one row
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstream.functions.event_time import utc_floor
+from haulstream.functions.event_time import period_micros, utc_floor
 
 
 def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Sequence[str] = (),
@@ -32,7 +32,9 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Seq
     parts = [F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows")]
     for m in measures:
         parts += [F.max(m).alias(f"_max_{m}"), F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]
-    partial = timed.groupBy(key, "_chunk", F.session_window(time_col, gap)).agg(*parts)
+    # rows of a chunk no longer than the gap always belong together
+    within = [F.session_window(time_col, gap)] if chunk and period_micros(chunk) > period_micros(gap) else []
+    partial = timed.groupBy(key, "_chunk", *within).agg(*parts)
     ordered = Window.partitionBy(key).orderBy("_first", "_last")
     gap_interval = F.expr(f"INTERVAL {gap}")
     starts = F.when(F.lag("_last").over(ordered).isNull()

@@ -263,12 +263,8 @@ def alerts_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_abnormal_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abnormal geo events with no speed reading of the same driver and truck 0-1 s earlier.
 
-    A semi join finds the geo records that matched; an anti join on the
-    record identity keeps the rest, so null ids and times stay in.
+    One anti join: events with null ids or times match nothing and stay in.
     """
-    record = ["kafka_partition", "kafka_offset"]
-    geo = joins.filter_abnormal(geo_table(spark, tables_dir, keep=record))
+    geo = joins.filter_abnormal(geo_table(spark, tables_dir))
     speed = _speed(spark, tables_dir, "driverId", "truckId", "eventTimestamp")
-    probe = geo.select(*record, "driverId", "truckId", "eventTimestamp")
-    matched = joins.interval_join(probe, speed, how="left_semi").select(*record)
-    return geo.join(matched, record, "left_anti").select(*GEO_COLUMNS)
+    return joins.interval_join(geo, speed, how="left_anti").select(*GEO_COLUMNS)

@@ -106,7 +106,7 @@ def workload(ticks: DataFrame, vocabulary: DataFrame, pattern: str, random_bucke
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, TICKS_TABLE), read_table(spark, tables_dir, VOCABULARY_TABLE, spread=False)
+    return read_table(spark, tables_dir, TICKS_TABLE), read_table(spark, tables_dir, VOCABULARY_TABLE)
 
 
 def appended(spark: SparkSession, tables_dir: str, pattern: str) -> DataFrame:

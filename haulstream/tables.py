@@ -14,27 +14,6 @@ KEY_ARRIVALS_TABLE = "key_arrivals"
 PROGRESS_LINES_TABLE = "progress_lines"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan.
-
-    With ``spread``, a table stored in fewer splits than the cluster has
-    task slots (one large row group, say) is redistributed round-robin so
-    that decoding runs in parallel. Large tables split into more partitions
-    than that and are left as read.
-    """
-    df = spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
-    return spread_partitions(df) if spread else df
-
-
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the input has fewer partitions.
-
-    Sessions without direct access to the cluster context (Spark Connect)
-    read the table as stored.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(slots) if splits < slots else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` as stored; column pruning and filters reach the scan."""
+    return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))

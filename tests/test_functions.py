@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from haulstream.functions import (bucket_label, clean_name, decode_json, encode_json, is_json_object, offset_columns,
                                   parse_event_time, validate_label_params)
+from haulstream.operators.lateness import joint_bounds
 from haulstream.sources.topics import speed_events
 
 ABC = StructType([StructField("a", IntegerType()), StructField("b", StringType()), StructField("c", DoubleType())])
@@ -79,3 +80,26 @@ def test_clean_name_normalizes_and_trims(spark):
     df = spark.createDataFrame([("Zoë",), ("  Zoë ",), ("zoë",), (None,)], "n string")
     got = [r[0] for r in df.select(clean_name("n")).collect()]
     assert got == ["Zo\u00eb", "Zo\u00eb", "zo\u00eb", None]
+
+
+def test_only_whole_json_objects_decode(spark):
+    good = '{"a":1,"b":"x"}'
+    bad = [good + " junk", good + good, good + "}", "{'a':1}", '{"a":1,"b":"tab\there"}', "[1]", "null", "", None, good[:-1]]
+    df = spark.createDataFrame([(text,) for text in [good, "{}", '{"a":NaN}', *bad]], "value string")
+    schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
+    got = [tuple(row) for row in decode_json(df, schema, valid_col="valid").select("a", "b", "valid").collect()]
+    assert got[:2] == [(1, "x", True), (None, None, True)]
+    assert got[2][0] is None
+    assert got[3:] == [(None, None, False)] * len(bad)
+
+
+def test_years_have_four_digits(spark):
+    df = spark.createDataFrame([("+12025-06-02 10:00:00.000",), ("2025-06-02 10:00:00.000",)], "t string")
+    assert [row[0] for row in df.select(parse_event_time("t").isNull()).collect()] == [True, False]
+
+
+def test_bounds_of_many_batches(spark):
+    maxima = {k: k * 1_000_000 for k in range(100_000)}
+    bounds = joint_bounds(spark, [maxima], dt.timedelta(0))
+    assert bounds.table.count() == 100_000
+    assert bounds.final_watermark == 99_999_000_000

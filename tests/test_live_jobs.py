@@ -24,7 +24,7 @@ from tests.scripted import speed_event
 
 @pytest.fixture(scope="module")
 def vocabulary(spark, small_dir):
-    return read_table(spark, small_dir, "vocabulary", spread=False)
+    return read_table(spark, small_dir, "vocabulary")
 
 
 @pytest.mark.parametrize("pattern", ["Normal", "KEY_MUCH_BIGGER", "many_keys", "Many_Values", "value_much_bigger"])
