@@ -201,6 +201,58 @@ MOVING_SPEED_STATS_UPDATE = _with(_ACCEPTED + "\nSELECT * FROM stats", speed=Tru
 MOVING_SPEED_STATS_STREAMED = _with(_ACCEPTED + """
 SELECT * FROM stats WHERE window_end <= (SELECT max(eventTimestamp) FROM speed) - INTERVAL 1 HOUR""", speed=True)
 
+TUMBLING_SPEED_STATS_STREAMED = _with(REPLAY_CTES + """
+SELECT * FROM (SELECT time_bucket(INTERVAL 10 MINUTE, eventTimestamp) AS window_start,
+  time_bucket(INTERVAL 10 MINUTE, eventTimestamp) + INTERVAL 10 MINUTE AS window_end, driverId,
+  count(*) AS readings, max(speed) AS max_speed, min(speed) AS min_speed, avg(speed) AS avg_speed
+FROM bounded WHERE eventTimestamp IS NOT NULL
+  AND (drop_bound IS NULL OR time_bucket(INTERVAL 10 MINUTE, eventTimestamp) + INTERVAL 10 MINUTE > drop_bound)
+GROUP BY ALL) t
+WHERE window_end <= (SELECT max(eventTimestamp) FROM speed) - INTERVAL 1 HOUR""", speed=True)
+SPEED_STATS_LATE_CORRECTIONS = _with(REPLAY_CTES + """,
+judged AS (SELECT *, drop_bound IS NULL OR window_start + INTERVAL 1 HOUR > drop_bound AS taken
+           FROM """ + SLIDING_HOUR.format(src="bounded") + """ w)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, driverId, count(*) AS readings,
+  count(*) FILTER (WHERE NOT taken) AS dropped, max(speed) AS max_speed, min(speed) AS min_speed, avg(speed) AS avg_speed,
+  max(speed) FILTER (WHERE taken) AS published_max_speed, min(speed) FILTER (WHERE taken) AS published_min_speed,
+  avg(speed) FILTER (WHERE taken) AS published_avg_speed
+FROM judged GROUP BY ALL
+HAVING dropped > 0 AND window_end <= (SELECT max(eventTimestamp) FROM speed) - INTERVAL 1 HOUR""", speed=True)
+
+# Driver and truck histories.
+DRIVER_DAY_SAFETY = _with("""
+, s1 AS (SELECT * FROM speed WHERE driverId IS NOT NULL AND eventTimestamp IS NOT NULL),
+g1 AS (SELECT *, eventType IS NOT NULL AND eventType <> 'Normal' AS abnormal FROM geo
+       WHERE driverId IS NOT NULL AND eventTimestamp IS NOT NULL),
+g2 AS (SELECT *, abnormal AND EXISTS (SELECT 1 FROM s1 s WHERE s.driverId = g1.driverId AND s.truckId = g1.truckId
+         AND g1.eventTimestamp BETWEEN s.eventTimestamp AND s.eventTimestamp + INTERVAL 1 SECOND) AS alerted FROM g1),
+s3 AS (SELECT CAST(eventTimestamp AS DATE) AS day, driverId, count(*) AS readings, max(speed) AS max_speed,
+         avg(speed) AS avg_speed FROM s1 GROUP BY ALL),
+g3 AS (SELECT CAST(eventTimestamp AS DATE) AS day, driverId, count(*) AS geo_events,
+         count(*) FILTER (WHERE abnormal) AS abnormal_events, count(*) FILTER (WHERE alerted) AS alerts FROM g2 GROUP BY ALL)
+SELECT day, driverId, coalesce(readings, 0) AS readings, max_speed, avg_speed, coalesce(geo_events, 0) AS geo_events,
+  coalesce(abnormal_events, 0) AS abnormal_events, coalesce(alerts, 0) AS alerts
+FROM s3 FULL JOIN g3 USING (day, driverId)""", speed=True, geo=True) \
+    .replace("FROM speed_messages)", "FROM (SELECT DISTINCT ON (value) * FROM speed_messages))") \
+    .replace("FROM geo_messages)", "FROM (SELECT DISTINCT ON (value) * FROM geo_messages))")
+TRUCK_ASSIGNMENT_HISTORY = _with("""
+, marked AS (SELECT truckId, driverId, eventTimestamp AS t,
+    CASE WHEN lag(driverId) OVER w = driverId THEN 0 ELSE 1 END AS starts
+  FROM speed WHERE truckId IS NOT NULL AND driverId IS NOT NULL AND eventTimestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY truckId ORDER BY eventTimestamp, driverId)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY truckId ORDER BY t, driverId ROWS UNBOUNDED PRECEDING) AS run
+             FROM marked),
+runs AS (SELECT truckId, driverId, run, min(t) AS assigned_from, max(t) AS last_seen FROM numbered GROUP BY ALL)
+SELECT truckId, driverId, assigned_from, last_seen,
+  lead(assigned_from) OVER (PARTITION BY truckId ORDER BY run) AS assigned_until FROM runs""", speed=True)
+ABNORMAL_EVENT_SPEED_CONTEXT = _with("""
+SELECT g.kafka_partition, g.kafka_offset, g.driverId, g.truckId, g.eventTimestamp, g.eventType,
+  count(s.speed) AS readings, max(s.speed) AS max_speed, avg(s.speed) AS avg_speed,
+  arg_max(s.speed, (epoch_us(s.eventTimestamp), s.speed)) AS last_speed
+FROM geo g LEFT JOIN speed s ON s.speed IS NOT NULL AND s.driverId = g.driverId AND s.truckId = g.truckId
+  AND s.eventTimestamp BETWEEN g.eventTimestamp - INTERVAL 5 MINUTE AND g.eventTimestamp
+WHERE g.eventType IS NOT NULL AND g.eventType <> 'Normal' GROUP BY ALL""", speed=True, geo=True)
+
 # Tick workloads: stand-in bucket, labels from the vocabulary, one-minute windows every ten seconds.
 def _ticks_keyed(width: int) -> str:
     return f"""
@@ -358,6 +410,11 @@ def reference_queries() -> dict[str, str]:
         "late_row_drop": LATE_ROW_DROP,
         "moving_speed_stats_update": MOVING_SPEED_STATS_UPDATE,
         "moving_speed_stats_streamed": MOVING_SPEED_STATS_STREAMED,
+        "tumbling_speed_stats_streamed": TUMBLING_SPEED_STATS_STREAMED,
+        "speed_stats_late_corrections": SPEED_STATS_LATE_CORRECTIONS,
+        "driver_day_safety": DRIVER_DAY_SAFETY,
+        "truck_assignment_history": TRUCK_ASSIGNMENT_HISTORY,
+        "abnormal_event_speed_context": ABNORMAL_EVENT_SPEED_CONTEXT,
         "window_stats_normal": WINDOW_STATS_NORMAL,
         "window_stats_wide_key": WINDOW_STATS_WIDE_KEY,
         "window_stats_many_keys": WINDOW_STATS_MANY_KEYS,

@@ -46,8 +46,8 @@ def late_row_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
         lateness.DROP_BOUND_COL)
 
 
-def _replayed_window_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lateness.DropBounds]:
-    """Window statistics over the rows each window accepted, from one pass over the topic.
+def _replayed_panes(spark: SparkSession, tables_dir: str, size: str, slide: str) -> tuple[DataFrame, lateness.DropBounds]:
+    """Pane aggregates expanded into windows, with ``accepted``, from one pass over the topic.
 
     Pane aggregates per driver and replay batch are kept (small, lineage
     cut); the per-batch maxima for the drop bounds come from them, and so
@@ -57,24 +57,55 @@ def _replayed_window_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFr
     events = replayed_speed(spark, tables_dir, fields=["driverId", "speed", "eventTimestamp"]) \
         .select(BATCH_COL, "driverId", "speed", "eventTimestamp")
     shared_root(spark)
-    panes = windows.pane_partials(events, "eventTimestamp", MOVING_SLIDE, ["driverId"], ["speed"],
+    panes = windows.pane_partials(events, "eventTimestamp", slide, ["driverId"], ["speed"], count_as="readings",
                                   pane_keys=[BATCH_COL]).checkpoint()
     bounds = lateness.drop_bounds(panes, "_tmax", DELAY)
-    expanded = windows.expand_panes(lateness.with_bound(panes, bounds), MOVING_SIZE, MOVING_SLIDE)
-    accepted = expanded.where(lateness.window_accepts("window_end")).drop("window_end")
-    stats = windows.combine_panes(accepted, MOVING_SIZE, ["driverId"], ["speed"])
-    return stats.select(*SPEED_STATS_COLUMNS), bounds
+    expanded = windows.expand_panes(lateness.with_bound(panes, bounds), size, slide)
+    return expanded.withColumn("accepted", lateness.window_accepts("window_end")).drop("window_end"), bounds
+
+
+def _replayed_window_stats(spark: SparkSession, tables_dir: str, size: str = MOVING_SIZE,
+                           slide: str = MOVING_SLIDE) -> tuple[DataFrame, lateness.DropBounds]:
+    """Window statistics over the rows each window accepted."""
+    panes, bounds = _replayed_panes(spark, tables_dir, size, slide)
+    return windows.combine_panes(panes.where("accepted"), size, ["driverId"], ["speed"], count_as="readings"), bounds
 
 
 def moving_speed_stats_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last emitted version of each window and driver in update mode, open windows included."""
-    return _replayed_window_stats(spark, tables_dir)[0]
+    return _replayed_window_stats(spark, tables_dir)[0].select(*SPEED_STATS_COLUMNS)
 
 
 def moving_speed_stats_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append-mode output of the replay: late rows dropped per window, only closed windows."""
     stats, bounds = _replayed_window_stats(spark, tables_dir)
-    return windows.closed_by(stats, bounds.final_watermark)
+    return windows.closed_by(stats, bounds.final_watermark).select(*SPEED_STATS_COLUMNS)
+
+
+def tumbling_speed_stats_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute tumbling statistics in append mode on the replay, to compare pane sizes."""
+    stats, bounds = _replayed_window_stats(spark, tables_dir, MOVING_SLIDE, MOVING_SLIDE)
+    return windows.closed_by(stats, bounds.final_watermark).select(
+        "window_start", "window_end", "driverId", "readings", "max_speed", "min_speed", "avg_speed")
+
+
+def speed_stats_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published moving statistics that lack late readings, with the published and the correct values."""
+    panes, bounds = _replayed_panes(spark, tables_dir, MOVING_SIZE, MOVING_SLIDE)
+
+    def published(column: str):
+        return F.when(F.col("accepted"), F.col(column))
+
+    stats = panes.groupBy("window_start", "driverId").agg(
+        F.sum("_rows").alias("readings"), F.sum(F.when(F.col("accepted"), 0).otherwise(F.col("_rows"))).alias("dropped"),
+        F.max("_max_speed").alias("max_speed"), F.min("_min_speed").alias("min_speed"),
+        (F.sum("_sum_speed") / F.sum("_n_speed")).alias("avg_speed"),
+        F.max(published("_max_speed")).alias("published_max_speed"),
+        F.min(published("_min_speed")).alias("published_min_speed"),
+        F.try_divide(F.sum(published("_sum_speed")), F.sum(published("_n_speed"))).alias("published_avg_speed"))
+    window_end = F.col("window_start") + F.make_dt_interval(secs=F.lit(windows.seconds_of(MOVING_SIZE)))
+    stats = stats.select("window_start", window_end.alias("window_end"), *stats.columns[1:])
+    return windows.closed_by(stats.where("dropped > 0"), bounds.final_watermark)
 
 
 def distinct_driver_truck_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.operators import dedup, joins, lateness, windows
 from haulstream.session import join_path, new_work_dir
+from haulstream.sources.progress import ProgressTopicPublisher
 from haulstream.sources.replay import BATCH_COL, batch_starts, ingest_batches
 from haulstream.sources.topics import EVENT_TIME_COL, EVENT_WATERMARK, SPEED_COLUMNS, geo_events, speed_events
 from haulstream.streaming.runner import checkpointed_run, json_topic_sink, run_bounded
@@ -30,6 +30,7 @@ from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
 DELAY = windows.parse_duration(EVENT_WATERMARK)
 PAIR = ["driverId", "truckId"]
 RECORD = ["ingest_time", "kafka_partition", "kafka_offset"]
+STATUS_TOPIC = "telemetry-status"
 # Run 1 of the restart experiment reads the records ingested before this instant.
 RESTART_CUT = dt.datetime(2025, 6, 3, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -81,25 +82,35 @@ def distinct_pair_stream(speed_messages: DataFrame, within_watermark: bool = Fal
     return salted.dropDuplicates([*PAIR, "_salt"]).dropDuplicates(PAIR).select(*SPEED_COLUMNS)
 
 
-def start_alert_job(geo_messages: DataFrame, speed_messages: DataFrame, brokers: str, output_topic: str,
-                    checkpoint: str) -> StreamingQuery:
-    """Publish alerts as JSON to a topic, append mode, every 10 seconds, with a checkpoint."""
-    return json_topic_sink(alert_stream(geo_messages, speed_messages), brokers, output_topic, checkpoint,
-                           trigger="10 seconds")
+def _start_job(name: str, result: DataFrame, brokers: str | None, output_topic: str, checkpoint: str,
+               status_topic: str | None, trigger: str) -> StreamingQuery:
+    """Publish ``result`` as JSON in append mode and the query's progress to ``status_topic``, keyed by run id."""
+    query = json_topic_sink(result, brokers, output_topic, checkpoint, trigger=trigger, query_name=name)
+    if status_topic:
+        ProgressTopicPublisher(query, result.sparkSession, brokers, status_topic).start()
+    return query
 
 
-def start_moving_speed_job(speed_messages: DataFrame, brokers: str, output_topic: str,
-                           checkpoint: str) -> StreamingQuery:
-    """Publish closed moving-statistics windows as JSON, append mode, every 10 seconds."""
-    return json_topic_sink(moving_speed_stream(speed_messages), brokers, output_topic, checkpoint,
-                           trigger="10 seconds")
+def start_alert_job(geo_messages: DataFrame, speed_messages: DataFrame, brokers: str | None, output_topic: str,
+                    checkpoint: str, status_topic: str | None = STATUS_TOPIC,
+                    trigger: str = "10 seconds") -> StreamingQuery:
+    """Publish alerts, and each batch's progress to the status topic (None: nowhere)."""
+    return _start_job("abnormal_driving_alerts", alert_stream(geo_messages, speed_messages), brokers, output_topic,
+                      checkpoint, status_topic, trigger)
 
 
-def start_distinct_pair_job(speed_messages: DataFrame, brokers: str, output_topic: str,
-                            checkpoint: str) -> StreamingQuery:
-    """Publish the first event of each driver/truck pair as JSON, append mode, every 10 seconds."""
-    return json_topic_sink(distinct_pair_stream(speed_messages), brokers, output_topic, checkpoint,
-                           trigger="10 seconds")
+def start_moving_speed_job(speed_messages: DataFrame, brokers: str | None, output_topic: str, checkpoint: str,
+                           status_topic: str | None = STATUS_TOPIC, trigger: str = "10 seconds") -> StreamingQuery:
+    """Publish closed moving-statistics windows, and each batch's progress to the status topic (None: nowhere)."""
+    return _start_job("moving_speed_stats", moving_speed_stream(speed_messages), brokers, output_topic, checkpoint,
+                      status_topic, trigger)
+
+
+def start_distinct_pair_job(speed_messages: DataFrame, brokers: str | None, output_topic: str, checkpoint: str,
+                            status_topic: str | None = STATUS_TOPIC, trigger: str = "10 seconds") -> StreamingQuery:
+    """Publish the first event of each driver/truck pair, and each batch's progress to the status topic (None: nowhere)."""
+    return _start_job("distinct_driver_truck", distinct_pair_stream(speed_messages), brokers, output_topic, checkpoint,
+                      status_topic, trigger)
 
 
 # --- results on the ingest-hour replay --------------------------------------------------
@@ -138,31 +149,33 @@ def abnormal_alerts_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.project_alert(joins.interval_join(geo_kept, speed_kept))
 
 
-def _within_watermark_chain(delay_us: int):
-    """Per pair, walk its per-batch candidates in order and keep those that find no live state entry."""
+def _first_while_remembered(candidates: Column) -> Column:
+    """The events of one pair, in batch order, that come when no earlier emitted one is remembered.
+
+    An emitted event is remembered until the bound of a batch reaches its
+    time plus the delay; one without a time counts as of the epoch.
+    """
+    event = F.col("events")[0]["event"]
+    nothing = F.struct(F.lit(None).cast("timestamp").alias("until"), F.array(event).alias("emitted"))
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BATCH_COL, kind="stable")
-        keep = []
-        expiry = None  # microseconds; float('inf') for a row without time, which never expires
-        for bound, t in zip(pdf["_bound_us"], pdf["_t_us"]):
-            alive = expiry is not None and (pd.isna(bound) or expiry > bound)
-            keep.append(not alive)
-            if not alive:
-                expiry = float("inf") if pd.isna(t) else t + delay_us
-        return pdf[keep]
+    def step(state: Column, row: Column) -> Column:
+        remembered = state["until"].isNotNull() & (row["bound"].isNull() | (state["until"] > row["bound"]))
+        time = F.coalesce(row["event"][EVENT_TIME_COL], F.timestamp_micros(F.lit(0)))
+        emitted = F.struct((time + F.lit(DELAY)).alias("until"), F.concat(state["emitted"], F.array(row["event"])).alias("emitted"))
+        return F.when(remembered, state).otherwise(emitted)
 
-    return walk
+    # the list starts with an event only to have its type
+    return F.aggregate(candidates, nothing, step, lambda state: F.slice(state["emitted"], 2, F.size(candidates)))
 
 
 def distinct_pairs_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver/truck dedup that forgets a pair once the watermark passes its time plus one hour.
 
     On the ingest-hour replay a pair's first on-time event is emitted and
-    stored until the watermark passes its time plus the delay; a later
-    event of the pair is emitted again once that entry has expired. Rows
-    are reduced to one candidate per pair and batch before the per-pair
-    walk, so the walk sees at most one row per batch however hot a pair is.
+    remembered until the watermark passes its time plus the delay; a later
+    event of the pair is emitted again after that. Rows are reduced to one
+    candidate per pair and batch first, so a pair brings at most one row
+    per batch however hot it is.
     """
     speed_msgs = read_table(spark, tables_dir, SPEED_TOPIC_TABLE)
     events = speed_events(ingest_batches(speed_msgs), keep=[BATCH_COL, *RECORD])
@@ -170,12 +183,9 @@ def distinct_pairs_within_watermark(spark: SparkSession, tables_dir: str) -> Dat
     on_time = bounded.where(~lateness.is_late_row(EVENT_TIME_COL))
     candidates = dedup.first_per_key(on_time, [*PAIR, BATCH_COL], [*RECORD],
                                      [*SPEED_COLUMNS, BATCH_COL, lateness.DROP_BOUND_COL])
-    prepared = candidates.withColumn("_t_us", F.unix_micros(EVENT_TIME_COL)) \
-        .withColumn("_bound_us", F.unix_micros(lateness.DROP_BOUND_COL)).drop(lateness.DROP_BOUND_COL)
-    schema = prepared.schema
-    walked = prepared.groupBy(*PAIR).applyInPandas(_within_watermark_chain(int(DELAY.total_seconds() * 1e6)),
-                                                   schema)
-    return walked.select(*SPEED_COLUMNS)
+    row = F.struct(BATCH_COL, F.col(lateness.DROP_BOUND_COL).alias("bound"), F.struct(*SPEED_COLUMNS).alias("event"))
+    pairs = candidates.groupBy(*PAIR).agg(F.sort_array(F.collect_list(row)).alias("events"))
+    return pairs.select(F.inline(_first_while_remembered(F.col("events"))))
 
 
 def dedup_restart_resume(spark: SparkSession, tables_dir: str, cut: dt.datetime = RESTART_CUT,

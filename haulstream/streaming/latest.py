@@ -41,8 +41,10 @@ class LatestTable:
         """The newest logged version, or None before the first batch."""
         try:
             log = self.spark.read.parquet(self._log())
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise  # an existing table that can't be read must stop the batch, not be replaced by it
         latest = log.orderBy(F.col("batch_id").desc(), F.col("written_at").desc()).first()
         return self.spark.read.parquet(join_path(self.root, latest["folder"]))
 

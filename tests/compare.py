@@ -35,7 +35,7 @@ def _norm(value):
         return ts.value // 1000
     if hasattr(value, "item") and not isinstance(value, str):
         return _norm(value.item())
-    if hasattr(value, "isoformat") and hasattr(value, "tzinfo"):
+    if hasattr(value, "isoformat"):
         return _norm(pd.Timestamp(value))
     return value
 

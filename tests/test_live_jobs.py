@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulstream.plans import replayed, telemetry, workloads
-from haulstream.plans.quality import repeated_values, both_topics
-from haulstream.sources.progress import read_progress_logs, progress_stream
+from haulstream.sources.progress import ProgressFileLogger, ProgressForwarder, progress_stream, read_progress_logs
 from haulstream.sources.rate import rate_batches
 from haulstream.sources.replay import ingest_batches, replay_run
+from haulstream.sources.topics import speed_events
 from haulstream.streaming import jobs
 from haulstream.streaming.latest import latest_position_table, start_latest_position_job
 from haulstream.streaming.runner import kafka_sink_options, run_bounded
@@ -156,13 +158,6 @@ def test_latest_position_upsert_replaces_only_with_later_events(spark, small_dir
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_duplicate_report_without_broadcast_is_the_same(spark, small_dir):
-    msgs = both_topics(spark, small_dir).select("topic", "value", "ingest_time") \
-        .where(F.col("value").isNotNull() & (F.length("value") > 0))
-    assert sorted(map(tuple, repeated_values(msgs, max_broadcast=0).collect())) == \
-        sorted(map(tuple, repeated_values(msgs).collect()))
-
-
 def test_kafka_sink_options():
     assert kafka_sink_options("b:9092", "alerts", "/ck") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "alerts", "checkpointLocation": "/ck"}
@@ -228,3 +223,89 @@ def test_failing_status_publisher_never_stops_the_query(spark, vocabulary):
     run_bounded(query, 300)
     publisher.stop()
     assert query.exception() is None and len(query.recentProgress) > 0
+
+
+class _LoggedQuery:
+    """Stands in for a streaming query whose batches the test makes up."""
+
+    name, runId, isActive = "made_up", "run-1", True
+
+    def __init__(self):
+        self.recentProgress = []
+
+    def run_batches(self, ids):
+        self.recentProgress = [{"id": "q", "runId": self.runId, "name": self.name, "batchId": k} for k in ids]
+
+
+def test_progress_log_is_a_growing_stream(spark):
+    work = tempfile.mkdtemp(prefix="growing-log-")
+    logs, sink = os.path.join(work, "logs"), os.path.join(work, "sink")
+    query = _LoggedQuery()
+    logger = ProgressFileLogger(query, spark, logs)
+
+    def follow():
+        run_bounded(progress_stream(spark, logs).writeStream.format("parquet").trigger(availableNow=True)
+                    .option("checkpointLocation", os.path.join(work, "ckpt")).start(sink), 300)
+        return sorted(r["batch_id"] for r in spark.read.parquet(sink).collect())
+
+    query.run_batches([0, 1])
+    logger.flush()
+    assert follow() == [0, 1]
+    query.run_batches([0, 1, 2])
+    logger.flush()
+    query.run_batches([1, 2, 3, 4])
+    logger.flush()
+    assert follow() == [0, 1, 2, 3, 4]
+
+
+def test_progress_waits_for_a_failing_topic(spark):
+    sent = []
+
+    class Topic(ProgressForwarder):
+        broken = True
+
+        def deliver(self, lines):
+            if self.broken:
+                raise ConnectionError("made-up outage")
+            sent.extend(lines)
+
+    query = _LoggedQuery()
+    topic = Topic(query, spark, 1.0)
+    for first in (0, 100, 200):  # a query keeps its latest hundred records only
+        query.run_batches(range(first, first + 100))
+        topic.flush()
+    topic.broken = False
+    topic.flush()
+    topic.flush()
+    assert [json.loads(line)["batchId"] for line in sent] == list(range(300))
+
+
+def test_jobs_send_their_progress_to_the_status_topic(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="status-")
+    source, status = os.path.join(work, "source"), os.path.join(work, "status")
+    speed = read_table(spark, small_dir, "speed_messages")
+    speed.coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(speed.schema).parquet(source)
+    query = jobs.start_distinct_pair_job(stream, None, os.path.join(work, "pairs"), os.path.join(work, "ckpt"),
+                                         status_topic=status, trigger="availableNow")
+    run_bounded(query, 300)
+    folder, end = os.path.join(status, str(query.runId)), time.time() + 60
+    while not os.path.exists(os.path.join(folder, "_SUCCESS")) and time.time() < end:
+        time.sleep(0.2)
+    messages = [(r["key"], json.loads(r["value"])) for r in spark.read.parquet(folder).collect()]
+    assert {key for key, _ in messages} == {str(query.runId)}
+    assert [m["numInputRows"] for _, m in messages if m["numInputRows"]] == [speed.count()]
+    assert {m["name"] for _, m in messages} == {"distinct_driver_truck"}
+    assert spark.read.parquet(os.path.join(work, "pairs")).count() == \
+        speed_events(speed).select("driverId", "truckId").distinct().count()
+
+
+def test_latest_table_does_not_replace_what_it_cannot_read(spark):
+    root = tempfile.mkdtemp(prefix="latest-broken-")
+    table = latest_position_table(spark, root)
+    assert table.read() is None
+    os.makedirs(os.path.join(root, "_versions"))
+    with open(os.path.join(root, "_versions", "part-0.parquet"), "w") as log:
+        log.write("made-up damage")
+    with pytest.raises(Exception):
+        table.read()

@@ -86,10 +86,10 @@ def _within_watermark_brute_force(spark, tables):
         if bound is not None and t is not None and t <= bound:
             continue
         key = (r["driverId"], r["truckId"])
-        expiry = state.get(key)
-        if expiry is not None and (bound is None or expiry == "never" or expiry > bound):
-            continue
-        state[key] = "never" if t is None else t + dt.timedelta(hours=1)
+        expiry, batch = state.get(key, (None, None))
+        if expiry is not None and (bound is None or expiry > bound or batch == r["batch_index"]):
+            continue  # what a batch stores lasts until its end at least
+        state[key] = (dt.datetime(1970, 1, 1) if t is None else t) + dt.timedelta(hours=1), r["batch_index"]
         out.append(tuple(r[c] for c in SPEED_COLUMNS))
     return out
 
