@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from haulstream.llm.tables import kept, read_corpus
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 16, 4
+#: Texts of one group that a task compares with as many others at once.
+BLOCK_TEXTS = 500
 
 
 def shingles(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,14 +103,68 @@ def _verified(least: float):
     return verify
 
 
+def _links_between_classes(least: float):
+    def compare(rows: pa.Table) -> pa.Table:
+        """(a, b) classes linked by a text that ``leads`` and any other of the block; links implied by others are left out."""
+        sizes = pc.binary_length(rows["shingles"]).to_numpy() // 4
+        order = np.argsort(sizes, kind="stable")
+        rows, sizes = rows.take(order), sizes[order]
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        _, items = np.unique(np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint32), return_inverse=True)
+        names, classes = np.unique(rows["root"].to_numpy(), return_inverse=True)
+        merged, mine, links = classes.copy(), np.zeros(items.max() + 1, bool), []
+        for i in np.flatnonzero(rows["leads"].to_numpy()):
+            first, last = np.searchsorted(sizes, (least * sizes[i] - 1e-6, sizes[i] / least + 1e-6))
+            if (merged[first:last] == merged[i]).all():
+                continue
+            own = items[starts[i]: starts[i + 1]]
+            mine[own] = True
+            common = np.add.reduceat(mine[items[starts[first]: starts[last]]], starts[first:last] - starts[first], dtype=np.int64)
+            mine[own] = False
+            for j in first + np.flatnonzero(common >= least * (sizes[i] + sizes[first:last] - common)):
+                if merged[j] != merged[i]:
+                    links.append((names[classes[i]], names[classes[j]]))
+                    merged[merged == merged[j]] = merged[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.string()), "b": pa.array([b for _, b in links], pa.string())})
+
+    return compare
+
+
+def _missed_links(shared: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between classes that have texts in a common group of ``shared`` (digest, band).
+
+    Texts outside a group's largest class meet all texts of the group, in blocks of bounded size spread
+    over the tasks; only links leave a block. Groups of a single class, the usual case, cost nothing.
+    """
+    placed = shared.select("digest", "band").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("texts"))
+    groups = sizes.groupBy("band").agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "root")).alias("largest")).where(
+        F.col("texts") > F.col("largest.texts"))
+    outside = F.col("texts") - F.col("largest.texts")
+    mixed = placed.join(groups, "band").select(
+        "band", "digest", "root", (F.col("root") != F.col("largest.root")).alias("leads"),
+        F.ceil(outside / BLOCK_TEXTS).alias("leading"), F.ceil(F.col("texts") / BLOCK_TEXTS).alias("all"))
+
+    def drawn(blocks: str):
+        return F.pmod(F.xxhash64("digest"), F.col(blocks))
+
+    def every(blocks: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    blocks = mixed.where("leads").select("band", "digest", "root", "leads", drawn("leading").alias("one"), every("all").alias("other")).union(
+        mixed.select("band", "digest", "root", F.lit(False), every("leading"), drawn("all")))
+    return blocks.join(sets, "digest").groupBy("band", "one", "other").applyInArrow(_links_between_classes(least), "a string, b string")
+
+
 def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, digest, class_id, class_rows) for every row of ``docs`` (doc_id, text).
 
     Documents linked by a shingle similarity of ``least`` or more, directly or through others, share a
     class, named after its smallest doc_id. Equal texts always do. Case and punctuation don't count.
     Candidates are texts with an equal band of signature registers. In each such group all are compared
-    with up to three leaders, the first being the text that meets the most others, so groups of any size
-    cost a few comparisons for each member.
+    with up to three leaders, the first being the text that meets the most others, which settles most
+    groups at a few comparisons for each member. Where a group still spans several classes, texts of
+    different classes are compared with each other, too, so no link between candidates is lost.
 
     Null text has a null digest and is a class of its own. Repeated rows get a row each.
     """
@@ -133,9 +190,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     compared = pairs.join(sets, "digest").join(sets.select(
         F.col("digest").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
     links = compared.select("digest", "leader", "shingles", "leader_shingles").mapInArrow(_verified(least), "a string, b string")
-    roots = connected(links)
-    grouped = texts.drop("bands").join(roots.select(F.col("node").alias("digest"), "root"), "digest", "left").withColumn(
-        "root", F.coalesce("root", "digest"))
+    roots = connected(links).withColumnRenamed("node", "digest")
+    joined = connected(_missed_links(shared, roots, sets, least)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    grouped = texts.drop("bands").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    grouped = grouped.join(joined, "root", "left").withColumn("root", F.coalesce("joined", "root"))
     classes = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("rows").alias("class_rows"))
     named = grouped.select("digest", "root").join(classes, "root").drop("root")
     return signed.select("doc_id", "digest").join(named, "digest", "left").select(

@@ -135,3 +135,26 @@ def test_licences_are_told_apart(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = licences.find_licences(docs, licences.fit_licence_model(docs)).where("confirmed").collect()
     assert {(row.doc_id, row.paragraph, row.family) for row in found} == {(k, 1, family) for k, (family, _) in notices.items()}
+
+
+def test_texts_of_one_template_keep_every_link(spark):
+    """Made-up texts that share most words: many are near the threshold, and few are near any one text."""
+    rng = random.Random(5)
+    base = [f"word{k}" for k in range(200)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for at in rng.sample(range(200), rng.choice((2, 4, 6, 8))):
+            words[at] = f"own{k}x{at}"
+        texts.append(" ".join(words))
+    shingles = [{tuple(w[i: i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and classes[a] != classes[b]:
+                old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
+                classes = [new if c == old else c for c in classes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in nearcopies.near_copy_classes(docs).collect()}
+    assert len(set(classes)) > 10
+    assert [got[k] for k in range(len(texts))] == classes
