@@ -132,6 +132,43 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
+#: Binary digits of a text's length: 1 for one character, 11 for 1,024 to 2,047.
+_DIGITS = "length(bin(length(text)))"
+
+
+def least_known_scores(held_out: DataFrame, model: LanguageModel, rows_per_language: int = 2000) -> list[float]:
+    """The score that texts in a language of ``model`` reach, measured on texts (doc_id, text, lang) it has not learned from.
+
+    One score for each number of binary digits of a text's length, from 1 to 32, since the shorter a text is, the less
+    it tells. Of the texts of such a length or longer, one in a thousand scores less, but no more than one in twenty of any
+    language. All are 0 if there are no texts.
+    """
+    held_out = held_out.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages))
+    sample = held_out.join(labelled_sample(held_out, "lang", "doc_id", rows_per_language), ["doc_id", "lang"], "left_semi")
+    scores = predict_language(sample, model).select("lang", "score", F.expr(_DIGITS).alias("digits")).toPandas()
+    least = [0.0]
+    for digits in range(1, 33):
+        longer = scores[scores["digits"] >= digits]
+        each = longer.groupby("lang")["score"].quantile(0.05, interpolation="lower")
+        least.append(least[-1] if longer.empty else float(min(longer["score"].quantile(0.001, interpolation="lower"), each.min())))
+    return least[1:]
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, lang and others) without texts in none of the languages that ``lang`` names.
+
+    A fifth of the documents, by doc_id, is held out from learning and tells how well a text must score.
+    Null texts and those without a letter go, too. If no language can be learned, only they do.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_language_model(docs.where(~held_out))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = F.array(*map(F.lit, least_known_scores(docs.where(held_out), model)))
+    known = predict_language(docs, model)
+    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.element_at(least, F.expr(_DIGITS)))).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents, by doc_id, is held out from learning."""
     docs = read_corpus(spark, tables_dir, "documents").select(

@@ -115,6 +115,18 @@ def test_languages_of_held_out_texts(spark):
     assert {row.lang_pred for row in language.predict_language(docs, untaught).collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    letters = {"aa": "abcde", "bb": "defgh"}
+    rows = [(k, words(k, 30, letters[lang]), lang, None, None) for k in range(200) for lang in [list(letters)[k % 2]]]
+    # made-up junk: letters that no language of the corpus has, and no letters at all
+    junk = [(900 + k, words(k, 30, "qvwxyz"), None, None, None) for k in range(10)] + [(950, "12 !?", None, None, None), (951, None, None, None, None)]
+    docs = spark.createDataFrame(rows + junk, DOCS)
+    stay = {row.doc_id for row in language.keep_known_languages(docs).collect()}
+    assert not stay & {k for k, *_ in junk} and len(stay) >= 195
+    unlabelled = language.keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert unlabelled.columns == docs.columns and unlabelled.count() == 210
+
+
 def test_severity_of_held_out_texts(spark):
     insults = ["scoundrel", "blockhead"]  # stand-ins for abusive words
     rows = [(k, words(k, 30) + (" " + insults[k % 2] if k % 4 == 0 else "") + (" " + insults[1] if k % 8 == 0 else ""), None, None, None) for k in range(400)]
