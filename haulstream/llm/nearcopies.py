@@ -3,7 +3,8 @@
 A document is its five-word shingles, each weighing more the more often it occurs. Every shingle sends
 arrivals of a Poisson process with its weight as rate to random registers; a register keeps the earliest
 shingle. Two documents agree in a register with their probability Jaccard similarity. A shingle stops as
-soon as its next arrival is later than what every register holds.
+soon as its next arrival is later than what every register holds. Documents that repeat shingles have a
+second signature in which all weigh the same, so that repeats in one copy hide no pair of similar sets.
 """
 
 from __future__ import annotations
@@ -64,17 +65,29 @@ def signatures(texts: int, text: np.ndarray, grams: np.ndarray, counts: np.ndarr
     return (held & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(texts, registers)
 
 
+def _band_keys(texts: int, text: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of band keys per text."""
+    signs = signatures(texts, text, grams, counts, BANDS * BAND_ROWS).astype(np.uint64)
+    keys = np.zeros((texts, BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        keys = mix(keys + signs[:, k::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return keys.view(np.int64)
+
+
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bands = []
         for _, data, rows in text_blocks(batch.column("text")):
             text, grams, counts = shingles(data, rows)
-            signs = signatures(len(rows) - 1, text, grams, counts, BANDS * BAND_ROWS).astype(np.uint64)
-            keys = np.zeros((len(signs), BANDS), np.uint64)
-            for k in range(BAND_ROWS):
-                keys = mix(keys + signs[:, k::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-            found = np.bincount(text, minlength=len(signs)) > 0
-            bands += [key if some else None for key, some in zip(keys.view(np.int64), found, strict=True)]
+            found = np.bincount(text, minlength=len(rows) - 1) > 0
+            keys = [key if some else None for key, some in zip(_band_keys(len(found), text, grams, np.ones_like(counts)), found, strict=True)]
+            # without repeats both signatures are the same
+            repeating, place = np.unique(text[counts > 1]), np.zeros(len(found), np.int64)
+            place[repeating] = np.arange(len(repeating))
+            own = np.isin(text, repeating)
+            for row, weighted in zip(repeating, _band_keys(len(repeating), place[text[own]], grams[own], counts[own]), strict=True):
+                keys[row] = np.union1d(keys[row], weighted)
+            bands += keys
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(bands, pa.list_(pa.int64()))],
                                          ["doc_id", "digest", "bands"])
 

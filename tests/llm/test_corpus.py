@@ -32,6 +32,17 @@ def test_near_copies_share_a_class(spark):
     assert nearcopies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_repeats_in_one_copy_hide_no_near_copy(spark):
+    texts = []
+    for k in range(150):
+        base = words(1000 + k, 200).split()
+        changed = [word if at not in (50, 100, 150) else "changed" for at, word in enumerate(base)]
+        texts += [" ".join(base), " ".join(changed[:40] * 20 + changed[40:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {row.doc_id: row.class_id for row in nearcopies.near_copy_classes(docs).collect()}
+    assert [k for k in range(0, 300, 2) if classes[k + 1] != k] == []
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(f"{k:03d}", f"{k + 1:03d}") for k in range(40)] + [("x", "y"), ("y", "x"), ("z", "z")], "a string, b string")
     roots = {row.node: row.root for row in connected(links).collect()}
