@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from haulstream.llm.prints import mix, text_blocks, word_prints
 from haulstream.llm.tables import kept, read_corpus
 
-#: 1 marks a compared word. Any one substitution in eleven words leaves a seed of some mask intact.
-MASKS = ("11101100101", "10110111001", "11010011011")
-_SPAN = len(MASKS[0])
+#: 1 marks a compared word. However the substitutions lie, a stretch that ``_best_stretch`` returns with ten
+#: equal words or more has a place where all compared words of some mask are equal.
+MASKS = ("11101101", "1111000101", "1110101001", "1111101", "1110111")
 _FILTER_BITS = 22
 
 
@@ -36,19 +36,19 @@ class BenchmarkSeeds:
     listed: np.ndarray
 
 
-def _seeds(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the seed at every place."""
-    count = max(0, len(words) - _SPAN + 1)
+def _seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each mask, the words it spans and the seed at every place."""
     for number, mask in enumerate(MASKS):
+        count = max(0, len(words) - len(mask) + 1)
         total = np.full(count, np.uint64(number + 1))
         for at, compared in enumerate(mask):
             if compared == "1":
                 total += words[at: at + count] * np.uint64(2 * pow(0x9E3779B97F4A7C15, at + 1, 2**62) + 1)
-        yield mix(total)
+        yield len(mask), mix(total)
 
 
 def seed_benchmark(items: list[tuple]) -> BenchmarkSeeds:
-    """Index (item_id, text) pairs; items of fewer words than a mask spans are too short to prove a leak."""
+    """Index (item_id, text) pairs; items of fewer than ten words are too short to prove a leak."""
     texts = pa.array([text for _, text in items], pa.string())
     words, bounds = [np.empty(0, np.uint64)], [0]
     for _, data, rows in text_blocks(texts):
@@ -57,9 +57,9 @@ def seed_benchmark(items: list[tuple]) -> BenchmarkSeeds:
         bounds += list(first[1:] + bounds[-1])
     words, bounds = np.concatenate(words), np.array(bounds)
     item = np.repeat(np.arange(len(items)), np.diff(bounds))
-    whole = item[: max(0, len(words) - _SPAN + 1)] == item[_SPAN - 1:]
-    seeds = np.concatenate([found[whole] for found in _seeds(words)])
-    places = np.tile(np.flatnonzero(whole), len(MASKS))
+    found = [(seeds, np.flatnonzero(item[: len(seeds)] == item[span - 1:])) for span, seeds in _seeds(words)]
+    seeds = np.concatenate([seeds[whole] for seeds, whole in found])
+    places = np.concatenate([whole for _, whole in found])
     order = np.argsort(seeds, kind="stable")
     listed = np.zeros(1 << _FILTER_BITS, bool)
     listed[(seeds >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
@@ -72,9 +72,9 @@ def _overlaps(column: pa.Array, bench: BenchmarkSeeds, least_words: int) -> Iter
         words, _, _, bounds = word_prints(data, rows)
         row = np.repeat(np.arange(len(rows) - 1), np.diff(bounds))
         lines = []
-        for seeds in _seeds(words):
+        for span, seeds in _seeds(words):
             at = np.flatnonzero(bench.listed[(seeds >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
-            at = at[row[at] == row[at + _SPAN - 1]]
+            at = at[row[at] == row[at + span - 1]]
             low, high = (np.searchsorted(bench.seeds, seeds[at], side) for side in ("left", "right"))
             at, low, hits = at[high > low], low[high > low], (high - low)[high > low]
             places = bench.places[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
@@ -116,6 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 10, ite
 
     One row per document and item: doc_id, item_id, first_word (from 0), words and equal_words of the
     longest overlap. Up to a third of its words may be substituted. Case and punctuation don't count.
+    With ``least_words`` below ten, some of the overlaps of fewer than ten equal words are not found.
     Null and empty texts have no overlaps; repeated rows are reported repeatedly; an empty table on
     either side gives an empty result.
     """

@@ -62,6 +62,18 @@ def test_leaks_survive_substitutions(spark):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == 6
 
 
+def test_no_pattern_of_substitutions_hides_a_leak(spark):
+    item, draw = words(11, 20).split(), random.Random(3)
+    equal = [[k < 10 for k in range(20)], *([draw.random() > 0.25 for _ in item] for _ in range(600))]
+    texts = [" ".join(word if same else "other" for word, same in zip(item, row, strict=True)) for row in equal]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    sizes = [decontamination._best_stretch(np.array(row))[2] for row in equal]
+    found = {row.doc_id for row in decontamination.find_leaks(docs, benchmark).collect()}
+    expected = {k for k, size in enumerate(sizes) if size >= 10}
+    assert (len(expected - found), len(found - expected), 0 in found) == (0, 0, True), len(expected)
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(300, 10)).round(2)
