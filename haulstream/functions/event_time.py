@@ -37,6 +37,12 @@ def utc_floor(ts: Column | str, unit: str = "hour") -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(period_micros(unit))))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(UNIT_MICROS["day"])).cast("int"))
+
+
 def period_micros(unit: str) -> int:
     """Length of a named unit or of a duration text ('10 minutes') in microseconds."""
     if unit in UNIT_MICROS:

@@ -33,9 +33,14 @@ def is_json_object(text: Column) -> Column:
 
 
 def _parse(text: Column, schema: StructType) -> Column:
-    """Parse as the first of two members, ``v``; ``end`` is null if anything but one whole JSON value stands there."""
+    """Parse as the first of two members, ``v``; ``end`` is null if anything but one whole JSON value stands there.
+
+    Text after the value could pass for more members (``{...},"x":1``), so text with a comma after a closing
+    brace must also be the only element when read as an array.
+    """
     whole = StructType([StructField("v", schema), StructField("end", IntegerType())])
-    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), whole, STRICT_JSON)
+    alone = ~text.rlike(r"\}\s*,") | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.from_json(F.when(alone, F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))), whole, STRICT_JSON)
 
 
 def decode_json(df: DataFrame, schema: StructType, value_col: str = "value",

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulstream.functions.event_time import utc_date
 from haulstream.operators import joins
 from haulstream.session import new_work_dir
 from haulstream.sources.topics import geo_events, speed_events
@@ -34,7 +35,7 @@ def driver_days(speed_messages: DataFrame, geo_messages: DataFrame) -> DataFrame
     none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
     def counted(rows: DataFrame, speed=F.lit(None).cast("int"), readings=none, geo=none, abnormal=none, alerts=none):
-        return rows.select(F.to_date("eventTimestamp").alias("day"), "driverId", speed.alias("speed"),
+        return rows.select(utc_date("eventTimestamp").alias("day"), "driverId", speed.alias("speed"),
                            readings.alias("readings"), geo.alias("geo_events"), abnormal.alias("abnormal_events"),
                            alerts.alias("alerts"))
 

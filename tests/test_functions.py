@@ -12,7 +12,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from haulstream.functions import (bucket_label, clean_name, decode_json, encode_json, is_json_object, offset_columns,
                                   parse_event_time, validate_label_params)
 from haulstream.operators.lateness import joint_bounds
-from haulstream.sources.topics import speed_events
+from haulstream.plans.quality import split_quarantine
+from haulstream.sources.progress import progress_records
+from haulstream.sources.topics import SPEED_SCHEMA, speed_events
 
 ABC = StructType([StructField("a", IntegerType()), StructField("b", StringType()), StructField("c", DoubleType())])
 
@@ -84,7 +86,8 @@ def test_clean_name_normalizes_and_trims(spark):
 
 def test_only_whole_json_objects_decode(spark):
     good = '{"a":1,"b":"x"}'
-    bad = [good + " junk", good + good, good + "}", "{'a':1}", '{"a":1,"b":"tab\there"}', "[1]", "null", "", None, good[:-1]]
+    bad = [good + ',"x":1', good + ' , "x":{"y":2}', good + ',"end":7', good + ',"v":{"a":9}', good + '],"x":[1',
+           good + " junk", good + good, good + "}", "{'a':1}", '{"a":1,"b":"tab\there"}', "[1]", "null", "", None, good[:-1]]
     df = spark.createDataFrame([(text,) for text in [good, "{}", '{"a":NaN}', *bad]], "value string")
     schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
     got = [tuple(row) for row in decode_json(df, schema, valid_col="valid").select("a", "b", "valid").collect()]
@@ -93,6 +96,26 @@ def test_only_whole_json_objects_decode(spark):
     assert got[3:] == [(None, None, False)] * len(bad)
 
 
+def test_objects_with_members_after_nested_ones_decode(spark):
+    df = spark.createDataFrame([('{"n":{"x":1},"a":1,"l":[{"y":2},{"y":3}],"b":"}, {"}',), ('{"b":"},","a":2}',)], "value string")
+    schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
+    got = [tuple(row) for row in decode_json(df, schema, valid_col="valid").select("a", "b", "valid").collect()]
+    assert got == [(1, "}, {", True), (2, "},", True)]
+
+
+def test_trailing_members_are_quarantined_and_not_logged(spark):
+    good = '{"eventTime":"2025-06-02 10:00:00.000","truckId":1,"driverId":2}'
+    messages = spark.createDataFrame([("t", 0, k, good + tail) for k, tail in enumerate(["", ',"x":1', ',"v":{"driverId":9}'])],
+                                     "topic string, kafka_partition int, kafka_offset long, value string") \
+        .withColumn("ingest_time", F.timestamp_micros(F.lit(0)))
+    usable, quarantined = split_quarantine(messages, SPEED_SCHEMA)
+    assert [row["kafka_offset"] for row in usable.collect()] == [0]
+    assert {row["reason"] for row in quarantined.collect()} == {"undecodable"}
+    record = '{"runId":"r","batchId":1,"eventTime":{},"numInputRows":5}'
+    lines = spark.createDataFrame([(1, record), (2, record + ',"runId":"s"')], "line_id long, value string")
+    assert [row["run_id"] for row in progress_records(lines).collect()] == ["r"]
+
+
 def test_years_have_four_digits(spark):
     df = spark.createDataFrame([("+12025-06-02 10:00:00.000",), ("2025-06-02 10:00:00.000",)], "t string")
     assert [row[0] for row in df.select(parse_event_time("t").isNull()).collect()] == [True, False]
