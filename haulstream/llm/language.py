@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from haulstream.llm.prints import LOWER, text_blocks
 from haulstream.llm.sampling import labelled_sample
@@ -114,7 +115,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text are ``und`` with score 0. Equal scores go to the first language in code-point order.
     """
     docs = docs.drop("lang_pred", "score")
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string", "score double"])
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,37 +137,47 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 _DIGITS = "length(bin(length(text)))"
 
 
+#: Prose in no language: each letter stands for another, so words are as long and repeat as often as before.
+_CIPHER = "abcdefghijklmnopqrstuvwxyz", "qzxjkvwfbpghymcudlnrtsoeai"
+
+
 def least_known_scores(held_out: DataFrame, model: LanguageModel, rows_per_language: int = 2000) -> list[float]:
-    """The score that texts in a language of ``model`` reach, measured on texts (doc_id, text, lang) it has not learned from.
+    """The score below which a text is in no language of ``model``, from texts (doc_id, text, lang) it has not learned from.
 
     One score for each number of binary digits of a text's length, from 1 to 32, since the shorter a text is, the less
-    it tells. Of the texts of such a length or longer, one in a thousand scores less, but no more than one in twenty of any
-    language. All are 0 if there are no texts.
+    it tells. Below it are at most one in a thousand of the texts of about that length, and only where the same texts
+    with their letters exchanged score, too. All are 0 if there are no texts.
     """
     held_out = held_out.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages))
     sample = held_out.join(labelled_sample(held_out, "lang", "doc_id", rows_per_language), ["doc_id", "lang"], "left_semi")
-    scores = predict_language(sample, model).select("lang", "score", F.expr(_DIGITS).alias("digits")).toPandas()
-    least = [0.0]
+    junk = sample.withColumn("text", F.translate(F.lower("text"), *_CIPHER))
+    both = sample.withColumn("known", F.lit(True)).union(junk.withColumn("known", F.lit(False)))
+    scores = predict_language(both, model).select("known", "score", F.expr(_DIGITS).alias("digits")).toPandas()
+    least = []
     for digits in range(1, 33):
-        longer = scores[scores["digits"] >= digits]
-        each = longer.groupby("lang")["score"].quantile(0.05, interpolation="lower")
-        least.append(least[-1] if longer.empty else float(min(longer["score"].quantile(0.001, interpolation="lower"), each.min())))
-    return least[1:]
+        alike = scores[scores["digits"] == digits]
+        known, junk = alike.loc[alike["known"], "score"], alike.loc[~alike["known"], "score"]
+        if known.empty:
+            least.append(0.0 if not least else least[-1])
+        else:
+            least.append(float(min(known.quantile(0.001, interpolation="lower"), junk.max())))
+    return least
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, lang and others) without texts in none of the languages that ``lang`` names.
 
     A fifth of the documents, by doc_id, is held out from learning and tells how well a text must score.
-    Null texts and those without a letter go, too. If no language can be learned, only they do.
+    Null texts and those without a letter go, too. If no language can be learned, only they do. Columns stay as
+    they are, whatever they are called; repeated rows are judged alike; no documents give no rows.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_language_model(docs.where(~held_out))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     least = F.array(*map(F.lit, least_known_scores(docs.where(held_out), model)))
-    known = predict_language(docs, model)
-    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.element_at(least, F.expr(_DIGITS)))).select(*docs.columns)
+    known = predict_language(docs.select("text", F.struct(*docs.columns).alias("row")), model)
+    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.element_at(least, F.expr(_DIGITS)))).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.llm.prints import BYTE_VALUES, Prints, text_blocks
-from haulstream.llm.repeats import asked_runs, found_batch, remove_repeats, stretches
+from haulstream.llm.repeats import Items, asked_runs, found_batch, remove_repeats, stretches, whole_shards, word_items
 from haulstream.llm.tables import read_corpus
 
-WINDOW = 400
-_GRAM = 200
+#: A long match, in bytes, and a passage, in words, with the size of their anchors.
+WINDOW, _GRAM = 400, 200
+PASSAGE, _PASSAGE_GRAM = 35, 16
 #: Texts whose windows of one anchor share a shard; more are spread by the windows' own fingerprints.
 _TEXTS_TOGETHER = 500
 _PIECES = "shard long, id binary, settled boolean, start int, windows binary, places binary"
@@ -68,25 +69,28 @@ def _bytes(column: pa.Array) -> Iterator[tuple]:
         yield first, BYTE_VALUES[data], rows, places[:-1], places[1:], data
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(items: Items, window: int):
     """The fingerprints of each run's windows; ``places`` only where they don't follow each other from ``start``."""
-    for batch in batches:
-        rows, of, prints = [], None, None
-        for text_id, values, first, run in asked_runs(batch, _bytes):
-            if values is not of:
-                of, prints = values, Prints(values)
-            places = np.arange(run["start"], run["end"])
-            windows = prints.of(places + first, places + first + WINDOW)
-            shares = -(-run["texts"] // _TEXTS_TOGETHER)
-            share = windows % np.uint64(shares)
-            for k in np.unique(share) if shares > 1 else (0,):
-                mine = share == k
-                rows.append((run["anchor"] ^ int(k), text_id, run["settled"], run["start"], windows[mine].tobytes(),
-                             places[mine].astype(np.int32).tobytes() if shares > 1 else None))
-            if len(rows) >= 4096:
-                yield _piece_batch(rows)
-                rows = []
-        yield _piece_batch(rows)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, of, prints = [], None, None
+            for text_id, values, first, run in asked_runs(batch, items):
+                if values is not of:
+                    of, prints = values, Prints(values)
+                places = np.arange(run["start"], run["end"])
+                windows = prints.of(places + first, places + first + window)
+                shares = -(-run["texts"] // _TEXTS_TOGETHER)
+                share = windows % np.uint64(shares)
+                for k in np.unique(share) if shares > 1 else (0,):
+                    mine = share == k
+                    rows.append((run["anchor"] ^ int(k), text_id, run["settled"], run["start"], windows[mine].tobytes(),
+                                 places[mine].astype(np.int32).tobytes() if shares > 1 else None))
+                if len(rows) >= 4096:
+                    yield _piece_batch(rows)
+                    rows = []
+            yield _piece_batch(rows)
+
+    return pieces
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -97,19 +101,23 @@ def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    levels, held = SuffixLevels(), []
-    for batch in batches:
-        levels.add(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
-        held.append(batch.filter(pc.invert(batch.column("settled"))).select(["id", "start", "windows", "places"]))
-    for batch in held:
-        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("windows")).to_numpy() // 8)))
-        found = levels.repeated(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
-        rows = []
-        for row in np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(found)))[bounds])):
-            mine, places = np.flatnonzero(found[bounds[row]: bounds[row + 1]]), batch.column("places")[row].as_py()
-            places = mine + batch.column("start")[row].as_py() if places is None else np.frombuffer(places, np.int32)[mine]
-            rows.append((batch.column("id")[row].as_py(), *stretches(places)))
-        yield found_batch(rows)
+    for some in whole_shards(batches):
+        levels = SuffixLevels()
+        for batch in some:
+            levels.add(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
+        for batch in some:
+            yield _matches(levels, batch.filter(pc.invert(batch.column("settled"))))
+
+
+def _matches(levels: SuffixLevels, batch: pa.RecordBatch) -> pa.RecordBatch:
+    bounds = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("windows")).to_numpy() // 8)))
+    found = levels.repeated(np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint64))
+    rows = []
+    for row in np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(found)))[bounds])):
+        mine, places = np.flatnonzero(found[bounds[row]: bounds[row + 1]]), batch.column("places")[row].as_py()
+        places = mine + batch.column("start")[row].as_py() if places is None else np.frombuffer(places, np.int32)[mine]
+        rows.append((batch.column("id")[row].as_py(), *stretches(places)))
+    return found_batch(rows)
 
 
 def remove_long_matches(docs: DataFrame) -> DataFrame:
@@ -119,19 +127,32 @@ def remove_long_matches(docs: DataFrame) -> DataFrame:
     strings are judged on the texts as given. Repeated rows are copies of each other, so 400 bytes or
     more of them go. Shorter texts stay as they are. See ``remove_repeats`` for the columns.
     """
-    return remove_repeats(docs, _bytes, WINDOW, _GRAM, _pieces, _PIECES, _index, b"")
+    return remove_repeats(docs, _bytes, WINDOW, _GRAM, _pieces(_bytes, WINDOW), _PIECES, _index, b"")
 
 
 def without_long_matches(docs: DataFrame) -> DataFrame:
     """``docs`` with long matches cut from ``text`` and ``n_chars`` to match; characters cut in two go whole."""
-    cut = remove_long_matches(docs).where("removed > 0").groupBy("digest").agg(
-        F.first("kept", ignorenulls=True).alias("kept_"))
-    keyed = docs.withColumn("digest", F.sha2("text", 256)).join(cut.withColumn("cut_", F.lit(True)), "digest", "left")
-    text = F.when(F.col("cut_"), F.coalesce("kept_", F.lit(""))).otherwise(F.col("text"))
-    result = keyed.withColumn("text", text)
+    return _with_cut_texts(docs, remove_long_matches(docs))
+
+
+def without_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` without passages of 35 words or more that also start anywhere else, and ``n_chars`` to match.
+
+    Words stand between white space and count as written, and passages are judged on the texts as given. What
+    stands between the words that stay, line breaks too, is kept. See ``remove_long_matches`` for odd rows.
+    """
+    return _with_cut_texts(docs, remove_repeats(
+        docs, word_items, PASSAGE, _PASSAGE_GRAM, _pieces(word_items, PASSAGE), _PIECES, _index, None))
+
+
+def _with_cut_texts(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs``, whatever its columns are called, with what ``remove_repeats`` left of each text."""
+    cut = removed.where("removed > 0").groupBy("digest").agg(F.coalesce(F.first("kept", ignorenulls=True), F.lit("")).alias("left"))
+    row = F.col("row").withField("text", F.col("left"))
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.when(F.col("cut_"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+        row = row.withField("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.sha2("text", 256).alias("digest")).join(cut, "digest", "left")
+    return keyed.select(F.when(F.col("left").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
 def document_long_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.llm.fmindex import WordIndex, repeated_windows
-from haulstream.llm.prints import text_blocks, word_prints
-from haulstream.llm.repeats import asked_runs, found_batch, remove_repeats, stretches
+from haulstream.llm.repeats import asked_runs, found_batch, remove_repeats, stretches, whole_shards, word_items
 from haulstream.llm.tables import read_corpus
 
 WINDOW = 35
@@ -26,16 +25,10 @@ _FINEST = 4
 _PIECES = "shard long, id binary, settled boolean, start int, words binary"
 
 
-def _words(column: pa.Array) -> Iterator[tuple]:
-    for first, data, rows in text_blocks(column):
-        prints, starts, ends, words = word_prints(data, rows, folded=False)
-        yield first, prints, words, starts, ends, data
-
-
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text_id, values, first, run in asked_runs(batch, _words):
+        for text_id, values, first, run in asked_runs(batch, word_items):
             # equal windows are equally far from their anchor, so a finer cut still brings them together
             size = WINDOW if run["texts"] <= _TEXTS_TOGETHER else _FINEST
             at = run["start"]
@@ -52,10 +45,12 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in whole_shards(batches):
+        yield from _search_shards(some)
+
+
+def _search_shards(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal pieces are indexed once: that they are several settles all their windows."""
-    batches = list(batches)
-    if not sum(batch.num_rows for batch in batches):
-        return
     table = pa.Table.from_batches(batches)
     coded = table.column("words").combine_chunks().dictionary_encode()
     of = coded.indices.to_numpy()
@@ -83,7 +78,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     within one text too, and windows are judged on the texts as given. Repeated rows are copies of each
     other, so 35 words or more of them go. Shorter texts stay. See ``remove_repeats`` for the columns.
     """
-    return remove_repeats(docs, _words, WINDOW, _GRAM, _pieces, _PIECES, _index, b" ")
+    return remove_repeats(docs, word_items, WINDOW, _GRAM, _pieces, _PIECES, _index, b" ")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

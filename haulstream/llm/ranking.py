@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulstream.llm.prints import text_blocks, word_prints
-from haulstream.llm.tables import read_corpus
+from haulstream.llm.tables import read_corpus, text_parts
 
 #: Documents in one tree, and in a subtree that is scored without another look at bounds.
 _TREE, _LEAF = 8192, 64
@@ -209,15 +209,6 @@ def _search(queries: Queries, corpus: Corpus, most: int):
     return search
 
 
-def _query_parts(queries: DataFrame, most_bytes: int) -> Iterator[list[tuple]]:
-    """Distinct (item_id, text) of ``queries``, about ``most_bytes`` of text at a time."""
-    asked = queries.select("item_id", "text").where("text is not null").distinct()
-    parts = -(-(asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // most_bytes)
-    for part in range(parts):
-        chosen = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield sorted((tuple(row) for row in chosen.collect()), key=repr)
-
-
 def ranked_documents(docs: DataFrame, queries: DataFrame, most: int = 10, bytes_at_once: int = 1 << 20) -> DataFrame:
     """The ``most`` highest-scoring documents of ``docs`` (doc_id, text) for each of ``queries`` (item_id, text).
 
@@ -229,7 +220,7 @@ def ranked_documents(docs: DataFrame, queries: DataFrame, most: int = 10, bytes_
     ignored. Queries are sent to the documents ``bytes_at_once`` at a time, each time reading all documents.
     """
     result = docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
-    for items in _query_parts(queries, bytes_at_once):
+    for items in text_parts(queries.select("item_id", "text").distinct(), bytes_at_once):
         prints, bounds = _query_terms(items)
         if not len(prints):
             continue

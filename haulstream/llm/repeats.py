@@ -13,16 +13,30 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulstream.llm.prints import Prints, inside_rows
+from haulstream.llm.prints import Prints, inside_rows, text_blocks, word_prints
 from haulstream.llm.tables import kept
 
 #: (first row, values, bounds of the rows within them, start and end byte of each value, bytes) of runs of rows.
 Items = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
 
 
+#: Pieces indexed together, in bytes; a larger shard is an index of its own.
+_INDEX_BYTES = 8 << 20
+#: Runs found most often, which are joined without a shuffle. No other run has more than a thousandth of the rows.
+_FREQUENT = 1000
+
+
+def word_items(column: pa.Array) -> Iterator[tuple]:
+    """Items that stand between white space and count as written."""
+    for first, data, rows in text_blocks(column):
+        prints, starts, ends, words = word_prints(data, rows, folded=False)
+        yield first, prints, words, starts, ends, data
+
+
 def anchored_runs(values: np.ndarray, rows: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """(row, first window, end, anchor, its place) for each run of windows that share an anchor; places count from the first row."""
     whole = inside_rows(rows, window)
@@ -53,12 +67,12 @@ def _cuts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joined_by: byt
     return text.split() if joined_by else [text]
 
 
-def _anchor_rows(items: Items, window: int, gram: int, joined_by: bytes):
+def _anchor_rows(items: Items, window: int, gram: int, joined_by: bytes | None):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, sizes, plain = [], [], []
             for _, values, rows, starts, ends, data in items(batch.column("text")):
-                plain += [hashlib.sha256(joined_by.join(_cuts(data, starts[a:b], ends[a:b], joined_by))).hexdigest()
+                plain += [None if joined_by is None else hashlib.sha256(joined_by.join(_cuts(data, starts[a:b], ends[a:b], joined_by))).hexdigest()
                           for a, b in zip(rows, rows[1:], strict=False)]
                 row, _, _, anchor, _ = anchored_runs(values, rows, window, gram)
                 bounds = np.searchsorted(row, np.arange(len(rows)))
@@ -75,15 +89,17 @@ def _anchor_rows(items: Items, window: int, gram: int, joined_by: bytes):
 
 
 def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces: Callable, piece_schema: str, index: Callable,
-                   joined_by: bytes) -> DataFrame:
+                   joined_by: bytes | None) -> DataFrame:
     """Remove every item of a text that lies in a window of ``window`` items which also starts anywhere else.
 
     ``docs`` has doc_id and text; windows are judged on the texts as given. Runs of windows found whole in
     several places are settled by their fingerprints and go to the index once. ``pieces`` turns texts and
     their ``runs`` into rows (shard, id, settled, ...) of ``piece_schema``; ``index`` gets all rows of its
-    shards and returns (id, starts, ends) of the repeated windows of those not settled. Result, a row per row:
-    doc_id, digest (of the text), size, removed, spans, kept_sha256 (of what stays) and kept, the text left where
-    some was removed but not all (else null). Items that stay are joined by ``joined_by``.
+    shards, in order of the shards, and returns (id, starts, ends) of the repeated windows of those not settled.
+    Result, a row per row: doc_id, digest (of the text), size, removed, spans, kept_sha256 (of what stays, joined
+    by ``joined_by``; null if that is None) and kept, the text left where some was removed but not all (else null).
+    What stands between items that stay is kept as it was. No documents give no rows, other columns are ignored,
+    and the memory for a text grows in proportion to its length.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("digest", F.sha2("text", 256))
@@ -106,13 +122,13 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
         _run_rows(items, window, gram), "id binary, start int, end int, place int, anchor long, texts long, print long"))
     tally = runs.groupBy("anchor", "print").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "start", "end", "place", "texts")).alias("one"))
-    several = tally.where("times > 1").select("anchor", "print")
-    whole = runs.join(several, ["anchor", "print"]).select("id", F.array("start").alias("starts"), F.array("end").alias("ends"))
+    whole = _found_in(runs, tally.where("times > 1")).select("id", F.array("start").alias("starts"), F.array("end").alias("ends"))
     # if an anchor's runs are all alike, nothing is left to compare
     unlike = tally.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     asked = tally.join(unlike, "anchor").select("one.*", "anchor", (F.col("times") > 1).alias("settled")).groupBy("id").agg(
         F.collect_list(F.struct("start", "end", "place", "anchor", "texts", "settled")).alias("runs"))
-    sharded = touched.select("id", "text").join(asked, "id").mapInArrow(pieces, piece_schema).repartition("shard")
+    sharded = touched.select("id", "text").join(asked, "id").mapInArrow(pieces, piece_schema)
+    sharded = sharded.repartition("shard").sortWithinPartitions("shard")
     found = sharded.mapInArrow(index, "id binary, starts array<int>, ends array<int>").union(whole).groupBy("id").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
     cut = touched.where("copies = 1").select("id", "digest", "text").join(found, "id").mapInArrow(
@@ -126,6 +142,32 @@ def remove_repeats(docs: DataFrame, items: Items, window: int, gram: int, pieces
         F.when(everything, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("kept_sha256", "plain_sha256")).alias("kept_sha256"), "kept")
 
 
+def _found_in(runs: DataFrame, several: DataFrame) -> DataFrame:
+    """``runs`` that ``several`` (anchor, print, times) lists, however large a share of them is the same."""
+    run = ["anchor", "print"]
+    frequent = F.broadcast(kept(several.orderBy(F.desc("times"), *run).limit(_FREQUENT).select(*run)))
+    others = runs.join(frequent, run, "left_anti").join(several.select(*run), run)
+    return runs.join(frequent, run).unionByName(others)
+
+
+def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Neighbouring shards to index together; ``batches`` are in order of the shards, and none is divided."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= _INDEX_BYTES:
+            same = int(np.searchsorted(batch.column("shard").to_numpy(), held[-1].column("shard")[-1].as_py(), "right"))
+            held.append(batch.slice(0, same))
+            batch = batch.slice(same)
+            if batch.num_rows:
+                yield held
+                held, size = [], 0
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield held
+
+
 def _likely(docs: DataFrame, some: DataFrame) -> DataFrame:
     """``docs`` without most rows whose digest isn't in ``some``, so that a join needn't shuffle their texts.
 
@@ -139,27 +181,22 @@ def _likely(docs: DataFrame, some: DataFrame) -> DataFrame:
     return place.join(F.broadcast(marks), "part").where(F.getbit(byte, F.col("bit") % 8) == 1).drop("part", "bit", "marks")
 
 
-def _cut(items: Items, window: int, joined_by: bytes):
+def _cut(items: Items, window: int, joined_by: bytes | None):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for first, values, bounds, starts, ends, data in items(batch.column("text")):
+            rows, sizes = [], np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("text")).to_numpy())))
+            for first, _, bounds, starts, ends, data in items(batch.column("text")):
                 for row in range(len(bounds) - 1):
-                    size = int(bounds[row + 1] - bounds[row])
-                    marks = np.zeros(size + 1, np.int64)
-                    np.add.at(marks, batch.column("starts")[first + row].values.to_numpy(), 1)
-                    np.add.at(marks, batch.column("ends")[first + row].values.to_numpy() - 1 + window, -1)
-                    gone = np.cumsum(marks[:-1]) > 0
-                    edges = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8)))
-                    lo, hi = edges[::2] + bounds[row], edges[1::2] + bounds[row]  # stretches that stay
-                    if joined_by:
-                        mine = slice(bounds[row], bounds[row + 1])
-                        left = joined_by.join(compress(_cuts(data, starts[mine], ends[mine], joined_by), ~gone))
-                    else:
-                        left = b"".join(data[starts[a]: ends[b - 1]].tobytes() for a, b in zip(lo, hi, strict=True))
-                    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if size else 0
-                    rows.append((batch.column("digest")[first + row].as_py(), int(gone.sum()), spans, hashlib.sha256(left).hexdigest(),
-                                 left.decode("utf-8", "ignore")))
+                    mine = slice(bounds[row], bounds[row + 1])
+                    gone = _covered(batch, first + row, int(bounds[row + 1] - bounds[row]), window)
+                    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
+                    begin, end = sizes[first + row: first + row + 2] - sizes[first]
+                    after = np.append(starts[mine], ends[mine][-1:])  # an item goes with what parts it from the next
+                    cuts = np.concatenate(([begin], after[edges], [end]))
+                    left = b"".join(data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+                    joined = joined_by.join(compress(_cuts(data, starts[mine], ends[mine], joined_by), ~gone)) if joined_by else left
+                    rows.append((batch.column("digest")[first + row].as_py(), int(gone.sum()), len(edges) // 2,
+                                 None if joined_by is None else hashlib.sha256(joined).hexdigest(), left.decode("utf-8", "ignore")))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
                 columns, (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)],
@@ -168,6 +205,14 @@ def _cut(items: Items, window: int, joined_by: bytes):
     return cut
 
 
+def _covered(batch: pa.RecordBatch, row: int, size: int, window: int) -> np.ndarray:
+    """Which of a text's ``size`` items lie in a window that goes."""
+    marks = np.zeros(size + 1, np.int64)
+    np.add.at(marks, batch.column("starts")[row].values.to_numpy(), 1)
+    np.add.at(marks, batch.column("ends")[row].values.to_numpy() - 1 + window, -1)
+    return np.cumsum(marks[:-1]) > 0
+
+
 def _run_rows(items: Items, window: int, gram: int):
     """The runs of windows whose anchor other places have, too, each with a fingerprint of all its text."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

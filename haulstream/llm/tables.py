@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulstream.session import join_path, shared_root
 
@@ -20,3 +23,12 @@ def kept(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def text_parts(items: DataFrame, most_bytes: int) -> Iterator[list[tuple]]:
+    """All (item_id, text) of ``items`` with a text, about ``most_bytes`` of them at a time, in a fixed order."""
+    items = items.select("item_id", "text").where("text is not null")
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // most_bytes)
+    for part in range(parts):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        yield sorted((tuple(row) for row in chosen.collect()), key=repr)

@@ -57,18 +57,34 @@ def test_leaks_survive_substitutions(spark):
     benchmark = spark.createDataFrame([(9, " ".join(item)), (8, "too short"), (7, None), (6, "")], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.equal_words for row in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(0, 9): 40, (1, 9): 36}
-    assert found == {(row.doc_id, row.item_id): row.equal_words for row in decontamination.find_leaks(docs, benchmark, items_at_once=1).collect()}
+    assert found == {(row.doc_id, row.item_id): row.equal_words for row in decontamination.find_leaks(docs, benchmark, bytes_at_once=100).collect()}
     assert sorted(row.doc_id for row in decontamination.drop_leaks(docs, benchmark).collect()) == [2, 3, 4, 5]
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == 6
 
 
+def equal_words_in_best_stretch(equal: list) -> int:
+    """By trying every stretch: +1 for an equal word, -2 for another; of equal gains the first to end, then the shortest."""
+    gain = lambda start, end: sum(1 if same else -2 for same in equal[start:end])
+    start, end = max(((a, b) for b in range(len(equal) + 1) for a in range(b + 1)), key=lambda s: (gain(*s), -s[1], s[0]))
+    return sum(equal[start:end])
+
+
+def test_repetitive_texts_take_bounded_work(spark):
+    item = "again " * 1000
+    texts = ["again " * 100_000, "again and " * 5000, "again " * 9 + words(1, 50), words(2, 40) + " again" * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "again and " * 20)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): (row.words, row.equal_words) for row in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): (1000, 1000), (1, 2): (40, 40), (3, 1): (30, 30)}
+
+
 def test_no_pattern_of_substitutions_hides_a_leak(spark):
     item, draw = words(11, 20).split(), random.Random(3)
     equal = [[k < 10 for k in range(20)], *([draw.random() > 0.25 for _ in item] for _ in range(600))]
     texts = [" ".join(word if same else "other" for word, same in zip(item, row, strict=True)) for row in equal]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
-    sizes = [decontamination._best_stretch(np.array(row))[2] for row in equal]
+    sizes = [equal_words_in_best_stretch(row) for row in equal]
     found = {row.doc_id for row in decontamination.find_leaks(docs, benchmark).collect()}
     expected = {k for k, size in enumerate(sizes) if size >= 10}
     assert (len(expected - found), len(found - expected), 0 in found) == (0, 0, True), len(expected)
@@ -146,6 +162,9 @@ def test_only_texts_in_known_languages_stay(spark):
     docs = spark.createDataFrame(rows + junk, DOCS)
     stay = {row.doc_id for row in language.keep_known_languages(docs).collect()}
     assert not stay & {k for k, *_ in junk} and len(stay) >= 195
+    clashing = docs.withColumns({"score": F.lit("mine"), "lang_pred": F.lit(1), "a b": F.col("doc_id")})
+    kept = language.keep_known_languages(clashing)
+    assert kept.columns == clashing.columns and kept.where("score = 'mine' and lang_pred = 1").count() == len(stay)
     unlabelled = language.keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert unlabelled.columns == docs.columns and unlabelled.count() == 210
 

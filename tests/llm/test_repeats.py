@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from haulstream.llm import repeats
 from haulstream.llm.fmindex import WordIndex, repeated_windows
-from haulstream.llm.longmatches import SuffixLevels, remove_long_matches, without_long_matches
+from haulstream.llm.longmatches import SuffixLevels, remove_long_matches, without_long_matches, without_passages
 from haulstream.llm.passages import remove_passages
 
 
@@ -52,8 +54,33 @@ def test_removal_of_nothing(spark):
 
 def test_cut_texts_keep_their_columns(spark):
     shared = "".join(random.Random(1).choices("abcdefgh ", k=500))
-    docs = spark.createDataFrame([(1, "é" + shared + "!", 502), (2, shared, 500), (3, None, None)], "doc_id long, text string, n_chars int")
-    assert sorted(map(tuple, without_long_matches(docs).collect())) == [(1, "é!", 2), (2, "", 0), (3, None, None)]
+    docs = spark.createDataFrame([(1, "é" + shared + "!", 502, "mine", 7), (2, shared, 500, None, None), (3, None, None, "x", 8)],
+                                 "doc_id long, text string, n_chars int, digest string, row int")
+    assert sorted(map(tuple, without_long_matches(docs).collect())) == [(1, "é!", 2, "mine", 7), (2, "", 0, None, None), (3, None, None, "x", 8)]
+
+
+def test_short_words_make_a_passage_too(spark):
+    words = [f"w{k}" for k in range(52)]  # 52 words in under 200 bytes
+    passage = " ".join(words[:20]) + "\n" + "  ".join(words[20:])
+    texts = [f"One\n\ntwo  {passage} three\nfour ", passage, f" {' '.join(words)}", " ".join(words[:34]), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row.text for row in without_passages(docs).orderBy("doc_id").collect()] == [
+        "One\n\ntwo  three\nfour ", "", " ", texts[3], "", None]
+
+
+def test_one_passage_in_most_documents(spark):
+    common = " ".join(f"common{k}" for k in range(60))
+    docs = spark.createDataFrame([(k, f"{k} {common} {k} ends") for k in range(3000)], "doc_id long, text string")
+    assert without_passages(docs).where("text = concat(doc_id, ' ', doc_id, ' ends')").count() == 3000
+
+
+def test_shards_stay_whole(monkeypatch):
+    monkeypatch.setattr(repeats, "_INDEX_BYTES", 100)
+    shards = np.sort(np.random.default_rng(1).integers(0, 40, 500))
+    batches = [pa.RecordBatch.from_arrays([pa.array(shards[k: k + 30])], ["shard"]) for k in range(0, 500, 30)]
+    groups = [np.concatenate([batch.column("shard").to_numpy() for batch in some]) for some in repeats.whole_shards(iter(batches))]
+    assert np.concatenate(groups).tolist() == shards.tolist() and len(groups) > 5
+    assert sum(len(set(group.tolist())) for group in groups) == len(set(shards.tolist()))
 
 
 def test_levels_find_what_batches_share():
