@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from haulstream.plans import replayed, telemetry, workloads
 from haulstream.sources.progress import ProgressFileLogger, ProgressForwarder, progress_stream, read_progress_logs
 from haulstream.sources.rate import rate_batches
-from haulstream.sources.replay import ingest_batches, replay_run
+from haulstream.sources.replay import ingest_batches, replay_run, replay_source, store_batches
 from haulstream.sources.topics import speed_events
 from haulstream.streaming import jobs
 from haulstream.streaming.latest import latest_position_table, start_latest_position_job
-from haulstream.streaming.runner import kafka_sink_options, run_bounded
+from haulstream.streaming.runner import (kafka_sink_options, read_versions, run_all_available, run_bounded, versioned_sink,
+                                         write_version)
 from haulstream.streaming.workloads import start_workload
 from haulstream.tables import read_table
 from tests import scripted
@@ -68,11 +69,10 @@ def test_replay_run_update_mode_matches_update_model(spark):
     os.makedirs(tables)
     scripted.write_table(os.path.join(tables, "speed_messages.parquet"),
                          [r for b in scripted.records("telemetry-speed", LATENESS_SCRIPT) for r in b])
-    batched = ingest_batches(read_table(spark, tables, "speed_messages"))
     sink = os.path.join(work, "sink")
-    replay_run(batched, jobs.moving_speed_stream, os.path.join(work, "src"), sink, os.path.join(work, "ckpt"),
+    replay_run([read_table(spark, tables, "speed_messages")], jobs.moving_speed_stream, os.path.join(work, "src"), sink, os.path.join(work, "ckpt"),
                output_mode="update")
-    versions = spark.read.parquet(sink)
+    versions = read_versions(spark, sink)
     latest = versions.groupBy("window", "driverId").agg(
         F.max_by(F.struct("max_speed", "min_speed", "avg_speed"), "micro_batch").alias("v")) \
         .select(F.col("window.start"), F.col("window.end"), "driverId", "v.*")
@@ -89,9 +89,9 @@ def test_replay_run_complete_mode_keeps_every_window(spark):
     scripted.write_table(os.path.join(tables, "speed_messages.parquet"),
                          [r for b in scripted.records("telemetry-speed", LATENESS_SCRIPT) for r in b])
     sink = os.path.join(work, "sink")
-    replay_run(ingest_batches(read_table(spark, tables, "speed_messages")), jobs.moving_speed_stream,
+    replay_run([read_table(spark, tables, "speed_messages")], jobs.moving_speed_stream,
                os.path.join(work, "src"), sink, os.path.join(work, "ckpt"), output_mode="complete")
-    versions = spark.read.parquet(sink)
+    versions = read_versions(spark, sink)
     last = versions.agg(F.max("micro_batch")).first()[0]
     final = versions.where(F.col("micro_batch") == last).select(
         F.col("window.start"), F.col("window.end"), "driverId", "max_speed", "min_speed", "avg_speed")
@@ -112,17 +112,42 @@ def test_replay_run_matches_append_model(spark):
     os.makedirs(tables)
     scripted.write_table(os.path.join(tables, "speed_messages.parquet"),
                          [r for b in scripted.records("telemetry-speed", batches) for r in b])
-    batched = ingest_batches(read_table(spark, tables, "speed_messages"))
     sink = os.path.join(work, "sink")
-    delivered = replay_run(batched, lambda s: jobs.moving_speed_stream(s), os.path.join(work, "src"), sink,
-                           os.path.join(work, "ckpt"))
-    assert delivered == 4
+    replay_run([read_table(spark, tables, "speed_messages")], jobs.moving_speed_stream, os.path.join(work, "src"), sink,
+               os.path.join(work, "ckpt"))
     streamed = spark.read.parquet(sink).select("window.start", "driverId", "max_speed")
     want = replayed.moving_speed_stats_streamed(spark, tables).select("window_start", "driverId", "max_speed")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, want.collect()))
     assert sorted({r[1] for r in want.collect()}) == [1, 3]
 
 
+def test_replay_goes_on_after_a_restart(spark):
+    """One query gets one stored hour per micro-batch; a second one continues where the first was stopped."""
+    work = tempfile.mkdtemp(prefix="replay-restart-")
+    path = os.path.join(work, "speed.parquet")
+    hours = scripted.records("telemetry-speed", [[speed_event(k, "2025-06-02 10:00:00.000")] * (k + 1) for k in range(5)])
+    scripted.write_table(path, [row for k in (4, 0, 3, 1, 2) for row in hours[k]])
+    records = spark.read.parquet(path)
+    stored, sink = os.path.join(work, "stored"), os.path.join(work, "sink")
+    store_batches(ingest_batches(records), stored)
+    for upto in (2, 5):
+        stream = replay_source(spark, stored, records.schema, upto)
+        query = versioned_sink(stream, sink, os.path.join(work, "ckpt"), "append", trigger="0 seconds")
+        run_all_available(query)
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == {2: [1, 2], 5: [3, 4, 5]}[upto]
+    got = read_versions(spark, sink).select("micro_batch", *records.columns)
+    assert sorted(map(tuple, got.drop("micro_batch").collect())) == sorted(map(tuple, records.collect()))
+    assert {(r[0], r[1]) for r in got.groupBy("micro_batch").count().collect()} == {(k, k + 1) for k in range(5)}
+
+
+def test_a_repeated_batch_is_stored_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "table")
+    for number, rows in ((0, 3), (1, 5), (1, 4)):
+        write_version(spark.range(rows), number, path)
+    assert sorted((r["micro_batch"], r["id"]) for r in read_versions(spark, path).collect()) == \
+        [(0, k) for k in range(3)] + [(1, k) for k in range(4)]
+
+
 def test_progress_logger_round_trip(spark, vocabulary):
     work = tempfile.mkdtemp(prefix="progress-")
     logs = os.path.join(work, "logs")
