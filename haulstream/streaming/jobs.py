@@ -15,16 +15,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulstream.functions.json_codec import decode_json
 from haulstream.operators import dedup, joins, lateness, windows
 from haulstream.session import join_path, new_work_dir
-from haulstream.sources.progress import ProgressTopicPublisher
-from haulstream.sources.replay import BATCH_COL, batch_starts, ingest_batches
+from haulstream.sources.progress import PROGRESS_SCHEMA, ProgressTopicPublisher, wait_for_progress
+from haulstream.sources.replay import BATCH_COL, batch_starts, ingest_batches, stored_replay
 from haulstream.sources.topics import EVENT_TIME_COL, EVENT_WATERMARK, SPEED_COLUMNS, geo_events, speed_events
-from haulstream.streaming.runner import checkpointed_run, json_topic_sink, run_bounded
+from haulstream.streaming.runner import checkpointed_run, json_topic_sink, run_all_available, run_bounded
 from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
 
 DELAY = windows.parse_duration(EVENT_WATERMARK)
@@ -113,6 +114,31 @@ def start_distinct_pair_job(speed_messages: DataFrame, brokers: str | None, outp
                       status_topic, trigger)
 
 
+def telemetry_job_status_topic(spark: SparkSession, tables_dir: str, deadline_seconds: float = 3600.0) -> DataFrame:
+    """What the three jobs send to the status topic when the stored topics are replayed day by day: a row per batch with input.
+
+    The jobs run side by side, each publishing its own result, too.
+    """
+    work = new_work_dir(spark, "job-status")
+    geo, speed = (read_table(spark, tables_dir, name) for name in (GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE))
+    status = join_path(work, STATUS_TOPIC)
+    spark.createDataFrame([], "key string, value string").write.parquet(join_path(status, "created"))  # a topic exists before its messages
+    both = stored_replay([geo, speed], join_path(work, "both"), unit="day")
+    alone = stored_replay([speed], join_path(work, "speed"), unit="day")
+    places = {name: [join_path(work, part, name) for part in ("results", "checkpoints")] for name in ("alerts", "speeds", "pairs")}
+    queries = [start_alert_job(*both, None, *places["alerts"], status_topic=status, trigger="0 seconds"),
+               start_moving_speed_job(*alone, None, *places["speeds"], status_topic=status, trigger="0 seconds"),
+               start_distinct_pair_job(*alone, None, *places["pairs"], status_topic=status, trigger="0 seconds")]
+    for query in queries:
+        run_all_available(query, deadline_seconds)
+        wait_for_progress(query)
+    messages = spark.read.schema("key string, value string").option("recursiveFileLookup", "true").parquet(status)
+    sent = decode_json(messages, PROGRESS_SCHEMA, keep=["key", "value"]).where("numInputRows > 0")
+    batches = F.row_number().over(Window.partitionBy("name", "key").orderBy("batchId"))
+    return sent.select(F.col("name").alias("query_name"), (batches - 1).cast("long").alias("data_batch"),
+                       F.col("numInputRows").alias("input_rows"), F.col("key").alias("run_id"), F.col("value").alias("message"))
+
+
 # --- results on the ingest-hour replay --------------------------------------------------
 
 def _replayed_topics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,9 @@
 """A table of the latest row per key, updated in place by a stream.
 
-Without a transactional table format the table is kept as versions: each
-micro-batch writes the merged table to a new folder, then appends the
-folder's name to a small version log; readers take the newest logged
-version. A batch that fails before logging leaves an unreferenced folder,
-and a retried batch writes a fresh one, so nothing is overwritten or
-removed; old versions are history that an operator may clean up.
+Rows lie in buckets by key. A micro-batch writes new files for the buckets it touches and leaves the others
+alone; a small log says, once all files are there, which folder holds the newest version of a bucket. So a
+batch that fails changes nothing, a repeated one gives the same rows, and nothing is overwritten or removed:
+older versions are history that an operator may clean up.
 """
 
 from __future__ import annotations
@@ -19,48 +17,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.operators.dedup import last_per_key
-from haulstream.session import join_path
+from haulstream.session import join_path, new_work_dir
+from haulstream.sources.replay import stored_replay
 from haulstream.sources.topics import geo_events
+from haulstream.streaming.runner import run_all_available
+from haulstream.tables import GEO_TOPIC_TABLE, read_table
 
 POSITION_COLUMNS = ["truckId", "driverId", "eventTimestamp", "eventType", "latitude", "longitude"]
 POSITION_ORDER = ["eventTimestamp", "kafka_partition", "kafka_offset"]
+_COMMIT = "version bigint, batch_id bigint, folder string, buckets array<int>"
 
 
 class LatestTable:
-    """Versioned folder of a keyed table where a key's row is replaced only by a later one."""
+    """A keyed table in ``buckets`` where a key's row is replaced only by a later one. One stream writes it."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
-                 columns: Sequence[str]):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.keys, self.order, self.columns = list(keys), list(order), list(columns)
-
-    def _log(self) -> str:
-        return join_path(self.root, "_versions")
-
-    def read(self) -> DataFrame | None:
-        """The newest logged version, or None before the first batch."""
+                 columns: Sequence[str], buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self.keys, self.order = list(keys), list(order)
+        self.columns = [*columns, *(c for c in order if c not in columns)]
+        self._versions = 0
+        self._folders: dict[int, str] = {}
+
+    def newest(self) -> dict[int, str]:
+        """The folder with the newest version of each bucket that has rows."""
+        if not self._folders:
+            for commit in self._log():
+                self._versions = commit["version"] + 1
+                self._folders |= dict.fromkeys(commit["buckets"], commit["folder"])
+        return self._folders
+
+    def _log(self) -> list:
         try:
-            log = self.spark.read.parquet(self._log())
+            return self.spark.read.schema(_COMMIT).parquet(join_path(self.root, "_commits")).orderBy("version").collect()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return []
             raise  # an existing table that can't be read must stop the batch, not be replaced by it
-        latest = log.orderBy(F.col("batch_id").desc(), F.col("written_at").desc()).first()
-        return self.spark.read.parquet(join_path(self.root, latest["folder"]))
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The rows, or those of some buckets; None if there are none yet."""
+        newest = self.newest()
+        paths = [join_path(self.root, newest[b], f"bucket={b}") for b in (newest if buckets is None else buckets) if b in newest]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge ``updates`` (with the order columns) into the table as version ``batch_id``."""
-        candidates = updates.select(*self.columns, *[c for c in self.order if c not in self.columns])
-        current = self.read()
-        if current is not None:
-            candidates = candidates.unionByName(current, allowMissingColumns=False)
-        merged = last_per_key(candidates, self.keys, self.order, self.columns + [c for c in self.order
-                                                                                 if c not in self.columns])
-        folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(join_path(self.root, folder))
-        entry = self.spark.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string") \
-            .withColumn("written_at", F.current_timestamp())
-        entry.write.mode("append").parquet(self._log())
+        """Merge ``updates`` (with the order columns) into the buckets of their keys."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
+        updates = last_per_key(updates, self.keys, self.order, self.columns).persist()
+        try:
+            touched = sorted(row[0] for row in updates.select(bucket).distinct().collect())
+            if not touched:
+                return
+            current = self.read(touched)
+            merged = updates if current is None else last_per_key(updates.unionByName(current), self.keys, self.order, self.columns)
+            folder = f"v{self._versions:012d}-{uuid.uuid4().hex[:8]}"
+            merged.select("*", bucket).write.partitionBy("bucket").parquet(join_path(self.root, folder))
+        finally:
+            updates.unpersist()
+        self.spark.createDataFrame([(self._versions, batch_id, folder, touched)], _COMMIT).coalesce(1) \
+            .write.mode("append").parquet(join_path(self.root, "_commits"))
+        self._versions += 1
+        self._folders |= dict.fromkeys(touched, folder)
 
 
 def latest_position_table(spark: SparkSession, root: str) -> LatestTable:
@@ -69,16 +87,36 @@ def latest_position_table(spark: SparkSession, root: str) -> LatestTable:
 
 
 def start_latest_position_job(geo_messages: DataFrame, root: str, checkpoint: str,
-                              trigger: str | None = "10 seconds") -> StreamingQuery:
-    """Keep each truck's latest position from a geo topic stream in the versioned table at ``root``."""
+                              trigger: str | None = "10 seconds", drop_late: bool = False) -> StreamingQuery:
+    """Keep each truck's latest position from a geo topic stream in the table at ``root``.
+
+    ``drop_late`` leaves out events more than an hour behind the latest seen, so a wrong clock can't bring back an
+    old position; it keeps an hour of record ids as state, since Spark drops late rows only where it keeps state.
+    """
     table = latest_position_table(geo_messages.sparkSession, root)
-    events = geo_events(geo_messages, keep=["kafka_partition", "kafka_offset"]) \
-        .where("truckId IS NOT NULL AND eventTimestamp IS NOT NULL")
+    record = ["kafka_partition", "kafka_offset"]
+    events = geo_events(geo_messages, keep=record, fields=POSITION_COLUMNS).where("eventTimestamp IS NOT NULL")
+    if drop_late:
+        events = events.dropDuplicates([*record, "eventTimestamp"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(last_per_key(batch, ["truckId"], POSITION_ORDER, POSITION_COLUMNS + POSITION_ORDER[1:]),
-                     batch_id)
+        # trucks are told apart here, not in the stream: events without one move the watermark, too
+        table.upsert(batch.where("truckId IS NOT NULL"), batch_id)
 
     writer = events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def truck_latest_position_streamed(spark: SparkSession, tables_dir: str, deadline_seconds: float = 3600.0) -> DataFrame:
+    """Each truck's latest position as the job keeps it when the geo topic is replayed hour by hour, without late events."""
+    work = new_work_dir(spark, "latest-position")
+    messages = read_table(spark, tables_dir, GEO_TOPIC_TABLE)
+    root = join_path(work, "table")
+    query = start_latest_position_job(*stored_replay([messages], join_path(work, "topics")), root, join_path(work, "checkpoint"),
+                                      trigger="0 seconds", drop_late=True)
+    run_all_available(query, deadline_seconds)
+    rows = latest_position_table(spark, root).read()
+    if rows is None:
+        rows = geo_events(messages, fields=POSITION_COLUMNS).limit(0)
+    return rows.select(*POSITION_COLUMNS)

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from haulstream.sources.rate import rate_batches
 from haulstream.sources.replay import ingest_batches, replay_run, replay_source, store_batches
 from haulstream.sources.topics import speed_events
 from haulstream.streaming import jobs
-from haulstream.streaming.latest import latest_position_table, start_latest_position_job
+from haulstream.streaming.latest import (LatestTable, latest_position_table, start_latest_position_job,
+                                         truck_latest_position_streamed)
 from haulstream.streaming.runner import (kafka_sink_options, read_versions, run_all_available, run_bounded, versioned_sink,
                                          write_version)
 from haulstream.streaming.workloads import start_workload
@@ -183,6 +185,44 @@ def test_latest_position_upsert_replaces_only_with_later_events(spark, small_dir
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_upsert_leaves_other_buckets_alone(spark):
+    root = tempfile.mkdtemp(prefix="latest-buckets-")
+    table = LatestTable(spark, root, ["k"], ["at"], ["k", "v"], buckets=8)
+    rows = lambda pairs, at: spark.createDataFrame([(k, v, at) for k, v in pairs], "k int, v string, at int")
+    table.upsert(rows([(k, "old") for k in range(50)], 5), 0)
+    before = dict(table.newest())
+    for at in (9, 9, 1):  # the second time repeats the batch, the third brings an older row
+        table.upsert(rows([(7, f"at {at}")], at), 1)
+    again = LatestTable(spark, root, ["k"], ["at"], ["k", "v"], buckets=8)
+    assert len(before) == 8 and sum(before[b] != again.newest()[b] for b in before) == 1
+    assert {r["k"]: r["v"] for r in again.read().collect()} == {k: "at 9" if k == 7 else "old" for k in range(50)}
+
+
+def test_replayed_positions_leave_out_late_events(spark):
+    """The last batches come after one truck's clock ran a day ahead: they are late, but for those in its own and the next batch."""
+    event = lambda truck, hour, kind: {**scripted.geo_event(truck, f"2025-06-02 {hour:02d}:00:00.000", kind), "truckId": truck}
+    batches = [[event(1, 8, "a"), event(2, 8, "a")], [event(1, 9, "b"), event(None, 23, "no truck")], [event(1, 10, "c")],
+               [event(1, 11, "late"), event(2, 22, "late to the minute"), event(3, 12, "late")], [event(2, 23, "d")]]
+    tables = tempfile.mkdtemp(prefix="positions-")
+    scripted.write_table(os.path.join(tables, "geo_messages.parquet"), [r for b in scripted.records("telemetry-geo", batches) for r in b])
+    got = truck_latest_position_streamed(spark, tables)
+    assert {r["truckId"]: r["eventType"] for r in got.collect()} == {1: "c", 2: "d"}
+    scripted.write_table(os.path.join(tables, "geo_messages.parquet"), [])
+    assert truck_latest_position_streamed(spark, tables).collect() == []
+
+
+def test_all_jobs_report_every_day_to_the_status_topic(spark, small_dir):
+    rows = jobs.telemetry_job_status_topic(spark, small_dir).collect()
+    days = lambda *names: [n for _, n in sorted(Counter(
+        r["d"] for name in names for r in read_table(spark, small_dir, name).select(F.to_date("ingest_time").alias("d")).collect()).items())]
+    speed, both = days("speed_messages"), days("speed_messages", "geo_messages")
+    got = {name: [r["input_rows"] for r in sorted((r for r in rows if r["query_name"] == name), key=lambda r: r["data_batch"])]
+           for name in {r["query_name"] for r in rows}}
+    assert got == {"abnormal_driving_alerts": both, "moving_speed_stats": speed, "distinct_driver_truck": speed}
+    assert len({r["run_id"] for r in rows}) == 3
+    assert all(json.loads(r["message"])["runId"] == r["run_id"] for r in rows)
+
+
 def test_kafka_sink_options():
     assert kafka_sink_options("b:9092", "alerts", "/ck") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "alerts", "checkpointLocation": "/ck"}
@@ -329,8 +369,8 @@ def test_latest_table_does_not_replace_what_it_cannot_read(spark):
     root = tempfile.mkdtemp(prefix="latest-broken-")
     table = latest_position_table(spark, root)
     assert table.read() is None
-    os.makedirs(os.path.join(root, "_versions"))
-    with open(os.path.join(root, "_versions", "part-0.parquet"), "w") as log:
+    os.makedirs(os.path.join(root, "_commits"))
+    with open(os.path.join(root, "_commits", "part-0.parquet"), "w") as log:
         log.write("made-up damage")
     with pytest.raises(Exception):
         table.read()
