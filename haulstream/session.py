@@ -38,6 +38,16 @@ def build_session(app_name: str = "haulstream", master: str | None = None,
     return builder.getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the session's streams started from now on keep their state in RocksDB, so that it may outgrow memory.
+
+    Each micro-batch saves its changes alone. A stream that is restarted keeps the store it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

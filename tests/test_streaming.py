@@ -9,13 +9,15 @@ import time
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from haulstream.plans import keyed
 from haulstream.plans.reference_sql import RECORD_KEEP, decoded
+from haulstream.sources.replay import replay_source, store_batches
 from haulstream.sources.topics import SPEED_COLUMNS, SPEED_SCHEMA
 from haulstream.streaming import jobs, state
-from haulstream.streaming.runner import checkpointed_run, run_bounded
+from haulstream.streaming.runner import checkpointed_run, run_all_available, run_bounded
 from tests import scripted
 from tests.scripted import geo_event, speed_event
 
@@ -87,7 +89,28 @@ def test_running_count_stream_matches_batch_counts(spark):
     assert [tuple(r) for r in streamed] == [tuple(r) for r in batch]
 
 
-def test_idle_timeout_stream_emits_minus_one_and_keeps_it(spark):
+def test_appended_counts_go_on_after_a_restart(spark):
+    """A hot key among others; the second run adds to the counts of the first."""
+    work = tempfile.mkdtemp(prefix="appended-")
+    batches = [["hot"] * 5000 + ["a", None], ["hot", "b"], ["hot"] * 300 + [None, "a", ""], ["b"]]
+    arrivals = spark.createDataFrame([(k, key) for k, keys in enumerate(batches) for key in keys], "batch_index int, value string")
+    store_batches(arrivals.withColumn("batch_start", F.lit(0)), os.path.join(work, "stored"))
+    for upto in (2, 4):
+        stream = replay_source(spark, os.path.join(work, "stored"), arrivals.select("value").schema, upto)
+        run_all_available(checkpointed_run(state.running_count(stream, append=True), os.path.join(work, "ckpt"), "parquet",
+                                           os.path.join(work, "out"), trigger="0 seconds"))
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(work, "out")).collect()), key=str)
+    want = keyed.running_counts(keyed.per_batch_counts(arrivals.withColumnRenamed("batch_index", "batch_id"))).select("key", "count")
+    assert got == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_a_hot_key_is_one_row_per_task(spark):
+    keys = spark.range(40_000, numPartitions=4).selectExpr("if(id % 10 = 0, null, 'hot') AS key")
+    assert sorted(map(tuple, state.partial_counts(keys).collect()), key=str) == [("hot", 9000)] * 4 + [(None, 1000)] * 4
+
+
+@pytest.mark.parametrize("evict", [False, True])
+def test_idle_timeout_stream_emits_minus_one(spark, evict):
     work = tempfile.mkdtemp(prefix="timeout-")
     src = os.path.join(work, "src")
     os.makedirs(src)
@@ -97,7 +120,7 @@ def test_idle_timeout_stream_emits_minus_one_and_keeps_it(spark):
 
     add("b0.parquet", ["a", "a"])
     stream = spark.readStream.schema("value string").parquet(src)
-    q = state.running_count(stream, idle_timeout="1 second").writeStream.format("memory").queryName("idle_counts") \
+    q = state.running_count(stream, idle_timeout="1 second", evict=evict).writeStream.format("memory").queryName("idle_counts") \
         .outputMode("append").option("checkpointLocation", os.path.join(work, "ckpt")) \
         .trigger(processingTime="2 seconds").start()
 
@@ -114,8 +137,8 @@ def test_idle_timeout_stream_emits_minus_one_and_keeps_it(spark):
         assert wait_for(lambda e: 2 in e)[:1] == [2]
         assert wait_for(lambda e: -1 in e)[-1] == -1
         add("b1.parquet", ["a", "a"])
-        # The stored -1 is kept, so two new rows report 1.
-        assert wait_for(lambda e: len(e) >= 3)[2] == 1
+        # A stored -1 is kept, so two new rows report 1; a forgotten key starts anew.
+        assert wait_for(lambda e: len(e) >= 3)[2] == (2 if evict else 1)
     finally:
         q.stop()
 
