@@ -20,22 +20,23 @@ from pyspark.sql import functions as F
 from haulstream.functions.event_time import period_micros, utc_floor
 
 
-def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Sequence[str] = (),
+def gap_sessions(df: DataFrame, key: str | Sequence[str], time_col: str, gap: str, measures: Sequence[str] = (),
                  chunk: str | None = None) -> DataFrame:
     """Sessions per ``key``: a new one starts where the gap to the previous row is ``gap`` or more.
 
-    Output: key, ``session_start`` (first time), ``session_last`` (last time),
+    ``key`` is a column or several. Output: key, ``session_start`` (first time), ``session_last`` (last time),
     ``rows``, and for each measure ``max_<m>``, ``sum_<m>``, ``n_<m>`` (non-null
     count) to finish averages. Rows without a time are ignored.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     timed = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", utc_floor(time_col, chunk or gap))
     parts = [F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows")]
     for m in measures:
         parts += [F.max(m).alias(f"_max_{m}"), F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]
     # rows of a chunk no longer than the gap always belong together
     within = [F.session_window(time_col, gap)] if chunk and period_micros(chunk) > period_micros(gap) else []
-    partial = timed.groupBy(key, "_chunk", *within).agg(*parts)
-    ordered = Window.partitionBy(key).orderBy("_first", "_last")
+    partial = timed.groupBy(*keys, "_chunk", *within).agg(*parts)
+    ordered = Window.partitionBy(*keys).orderBy("_first", "_last")
     gap_interval = F.expr(f"INTERVAL {gap}")
     starts = F.when(F.lag("_last").over(ordered).isNull()
                     | (F.col("_first") >= F.lag("_last").over(ordered) + gap_interval), 1).otherwise(0)
@@ -46,4 +47,4 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap: str, measures: Seq
     for m in measures:
         merged += [F.max(f"_max_{m}").alias(f"max_{m}"), F.sum(f"_sum_{m}").alias(f"sum_{m}"),
                    F.sum(f"_n_{m}").alias(f"n_{m}")]
-    return numbered.groupBy(key, "_session").agg(*merged).drop("_session")
+    return numbered.groupBy(*keys, "_session").agg(*merged).drop("_session")

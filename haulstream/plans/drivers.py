@@ -1,14 +1,14 @@
-"""Driver and truck histories: daily safety table, truck assignments and speed before abnormal events."""
+"""Driver and truck histories: daily safety, truck assignments, double bookings, hotspots and speed before abnormal events."""
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.functions.event_time import utc_date
-from haulstream.operators import joins
+from haulstream.operators import joins, sessions
 from haulstream.session import new_work_dir
 from haulstream.sources.topics import geo_events, speed_events
 from haulstream.tables import GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE, read_table
@@ -136,3 +136,50 @@ def abnormal_event_speed_context(spark: SparkSession, tables_dir: str) -> DataFr
         F.max(latest).alias("latest"))
     return out.select(*event, "readings", "max_speed", "avg_speed",
                       (F.pmod("latest", F.lit(1 << 32)) - F.lit(1 << 31)).cast("int").alias("last_speed"))
+
+
+# --- drivers in two trucks at once -------------------------------------------------------------
+
+def driver_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives of one driver in two trucks that overlap in time: shared log-ins or wrongly assigned devices.
+
+    A drive is a series of readings less than ten minutes apart. Drives meet in each hour that both touch, so a
+    busy driver's are spread over many tasks, and a pair counts in the hour in which its overlap starts.
+    """
+    speed = speed_table(spark, tables_dir, fields=["driverId", "truckId", "eventTimestamp"]) \
+        .where("driverId IS NOT NULL AND truckId IS NOT NULL")
+    hour = lambda column: F.floor(F.unix_micros(column) / F.lit(3_600_000_000))
+    drives = sessions.gap_sessions(speed, ["driverId", "truckId"], "eventTimestamp", "10 minutes") \
+        .select("driverId", "truckId", "session_start", "session_last",
+                F.explode(F.sequence(hour("session_start"), hour("session_last"))).alias("hour"))
+    a, b = drives.alias("a"), drives.alias("b")
+    pairs = a.join(b, (F.col("a.driverId") == F.col("b.driverId")) & (F.col("a.hour") == F.col("b.hour"))
+                   & (F.col("a.truckId") < F.col("b.truckId")) & (F.col("a.session_start") <= F.col("b.session_last"))
+                   & (F.col("b.session_start") <= F.col("a.session_last")))
+    overlaps = pairs.select("a.driverId", F.col("a.truckId").alias("truck_a"), F.col("b.truckId").alias("truck_b"),
+                            F.greatest("a.session_start", "b.session_start").alias("overlap_start"),
+                            F.least("a.session_last", "b.session_last").alias("overlap_end"), "a.hour")
+    return overlaps.where(F.col("hour") == hour("overlap_start")).drop("hour")
+
+
+# --- where abnormal driving concentrates ---------------------------------------------------------
+
+def _cell(degrees: str) -> Column:
+    """Hundredths of a degree, rounded down, of the shortest decimal that stands for the number."""
+    return F.floor(F.col(degrees).cast("decimal(38,30)") * 100).cast("int")
+
+
+def abnormal_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of 0.01 by 0.01 degrees with abnormal events: their share of all events, and how many drivers had them.
+
+    Many drivers point to the road, one to the driver. Redelivered records count once.
+    """
+    messages = read_table(spark, tables_dir, GEO_TOPIC_TABLE).select("value").distinct()
+    geo = geo_events(messages, fields=["driverId", "eventType", "latitude", "longitude"]) \
+        .where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    abnormal = F.coalesce(joins.is_abnormal(F.col("eventType")), F.lit(False))
+    cells = geo.groupBy(_cell("latitude").alias("cell_lat"), _cell("longitude").alias("cell_lon")).agg(
+        F.count("*").alias("events"), F.count_if(abnormal).alias("abnormal_events"),
+        F.count_distinct(F.when(abnormal, F.col("driverId"))).alias("drivers"))
+    return cells.where("abnormal_events > 0").select(
+        "cell_lat", "cell_lon", "events", "abnormal_events", (F.col("abnormal_events") / F.col("events")).alias("abnormal_share"), "drivers")

@@ -381,6 +381,27 @@ FROM (SELECT query_id, arg_max_null(query_name, batch_time) AS query_name, count
 LEFT JOIN (SELECT query_id, count(*) FILTER (WHERE r > 1) AS repeated FROM per_batch GROUP BY query_id) b
   ON q.query_id IS NOT DISTINCT FROM b.query_id"""
 
+DRIVER_DOUBLE_BOOKINGS = _with("""
+, marked AS (
+  SELECT driverId, truckId, eventTimestamp AS t,
+    coalesce(eventTimestamp - lag(eventTimestamp) OVER pair >= INTERVAL 10 MINUTE, true) AS starts
+  FROM speed WHERE driverId IS NOT NULL AND truckId IS NOT NULL AND eventTimestamp IS NOT NULL
+  WINDOW pair AS (PARTITION BY driverId, truckId ORDER BY eventTimestamp)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY driverId, truckId ORDER BY t) AS drive FROM marked),
+drives AS (SELECT driverId, truckId, min(t) AS f, max(t) AS l FROM numbered GROUP BY driverId, truckId, drive)
+SELECT a.driverId, a.truckId AS truck_a, b.truckId AS truck_b, greatest(a.f, b.f) AS overlap_start, least(a.l, b.l) AS overlap_end
+FROM drives a JOIN drives b ON a.driverId = b.driverId AND a.truckId < b.truckId AND a.f <= b.l AND b.f <= a.l""", speed=True)
+
+ABNORMAL_HOTSPOTS = f"""WITH once AS (SELECT DISTINCT value FROM geo_messages),
+geo AS ({decoded('once', GEO_SCHEMA)}),
+cells AS (
+  SELECT floor(latitude::VARCHAR::DECIMAL(38,30) * 100)::INT AS cell_lat, floor(longitude::VARCHAR::DECIMAL(38,30) * 100)::INT AS cell_lon,
+    eventType IS NOT NULL AND eventType <> 'Normal' AS abnormal, driverId
+  FROM geo WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT cell_lat, cell_lon, count(*) AS events, count(*) FILTER (abnormal) AS abnormal_events,
+  count(*) FILTER (abnormal) / count(*) AS abnormal_share, count(DISTINCT driverId) FILTER (abnormal) AS drivers
+FROM cells GROUP BY cell_lat, cell_lon HAVING count(*) FILTER (abnormal) > 0"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job with an exactly stated result."""
@@ -415,6 +436,8 @@ def reference_queries() -> dict[str, str]:
         "driver_day_safety": DRIVER_DAY_SAFETY,
         "truck_assignment_history": TRUCK_ASSIGNMENT_HISTORY,
         "abnormal_event_speed_context": ABNORMAL_EVENT_SPEED_CONTEXT,
+        "driver_double_bookings": DRIVER_DOUBLE_BOOKINGS,
+        "abnormal_hotspots": ABNORMAL_HOTSPOTS,
         "window_stats_normal": WINDOW_STATS_NORMAL,
         "window_stats_wide_key": WINDOW_STATS_WIDE_KEY,
         "window_stats_many_keys": WINDOW_STATS_MANY_KEYS,
