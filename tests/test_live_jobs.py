@@ -11,17 +11,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from haulstream.plans import replayed, telemetry, workloads
+from haulstream.plans import quality, replayed, telemetry, workloads
 from haulstream.sources.progress import ProgressFileLogger, ProgressForwarder, progress_stream, read_progress_logs
 from haulstream.sources.rate import rate_batches
 from haulstream.sources.replay import ingest_batches, replay_run, replay_source, store_batches
 from haulstream.sources.topics import speed_events
-from haulstream.streaming import jobs
+from haulstream.streaming import history, jobs
 from haulstream.streaming.latest import (LatestTable, latest_position_table, start_latest_position_job,
                                          truck_latest_position_streamed)
 from haulstream.streaming.runner import (kafka_sink_options, read_versions, run_all_available, run_bounded, versioned_sink,
                                          write_version)
-from haulstream.streaming.workloads import start_workload
+from haulstream.streaming.workloads import start_workload, workload_state_size
 from haulstream.tables import read_table
 from tests import scripted
 from tests.scripted import speed_event
@@ -223,6 +223,41 @@ def test_all_jobs_report_every_day_to_the_status_topic(spark, small_dir):
     assert all(json.loads(r["message"])["runId"] == r["run_id"] for r in rows)
 
 
+def test_history_holds_each_event_once(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        rows = history.telemetry_history(spark, tables).collect()
+        want = {}
+        for name in ("speed_messages", "geo_messages"):
+            judged = quality.quarantine_reason(read_table(spark, tables, name)).where("reason IS NULL")
+            for r in judged.collect():
+                want.setdefault((r["topic"], bytes(r["value"])), []).append((r["ingest_time"], r["kafka_partition"], r["kafka_offset"]))
+        assert sorted((r["topic"], r["ingest_time"], r["kafka_partition"], r["kafka_offset"], r["deliveries"]) for r in rows) == \
+            sorted((topic, *min(places), len(places)) for (topic, _), places in want.items())
+        assert all(r["day"] == r["eventTimestamp"].date() and (r["speed"] is None or r["eventType"] is None) for r in rows)
+
+
+def test_streamed_jobs_over_empty_tables(spark, small_dir):
+    tables = tempfile.mkdtemp(prefix="empty-")
+    for name in ("speed_messages", "geo_messages", "ticks", "vocabulary"):
+        rows = read_table(spark, small_dir, name)
+        (rows if name == "vocabulary" else rows.limit(0)).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    assert history.telemetry_history(spark, tables).count() == jobs.telemetry_job_status_topic(spark, tables).count() == 0
+    assert [tuple(r)[1:] for r in workload_state_size(spark, tables).collect()] == [(0, 0, 0, 0)] * 5
+
+
+def test_state_left_by_each_workload(spark, small_dir):
+    sizes = {r["workload"]: r for r in workload_state_size(spark, small_dir).collect()}
+    ticks = read_table(spark, small_dir, "ticks").count()
+    for pattern, job in (("Normal", "normal"), ("Value_Much_Bigger", "value_much_bigger")):
+        groups = workloads.workload(read_table(spark, small_dir, "ticks"), read_table(spark, small_dir, "vocabulary"), job, panes=True,
+                                    random_bucket=False).count()
+        row = sizes[pattern]
+        emitted = workloads.appended(spark, small_dir, job).count()
+        assert (row["input_rows"], row["emitted_rows"], row["state_rows"]) == (ticks, emitted, groups - emitted)
+    assert len({tuple(sizes[p])[1:4] for p in ("Normal", "Many_Keys", "Many_Values")}) == 1
+    assert 0 < sizes["Normal"]["state_bytes"] < sizes["Key_Much_Bigger"]["state_bytes"] and len(sizes) == 5
+
+
 def test_kafka_sink_options():
     assert kafka_sink_options("b:9092", "alerts", "/ck") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "alerts", "checkpointLocation": "/ck"}
