@@ -191,6 +191,22 @@ def test_licences_are_told_apart(spark):
     assert {(row.doc_id, row.paragraph, row.family) for row in found} == {(k, 1, family) for k, (family, _) in notices.items()}
 
 
+def test_wrapped_and_unknown_licences(spark):
+    ordinary = [(k, "\n".join(words(100 * k + j, 12) for j in range(4)), None, None, None) for k in range(60)]
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           "files (the \"Software\"), to deal\nin the Software without restriction")
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation, either version 3 of the License, or")
+    texts = {100: mit, 101: gpl, 102: "All rights reserved.", 103: "Licensed under the EUPL, the European Union Public Licence."}
+    docs = spark.createDataFrame(ordinary + [(k, f"{words(k, 20)}\n{text}\n{words(k + 9, 20)}", None, None, None) for k, text in texts.items()], DOCS)
+    found = licences.find_licences(docs, licences.fit_licence_model(docs)).collect()
+    families = {k: {row.family for row in found if row.doc_id == k and (row.confirmed or k > 101)} for k in texts}
+    assert families == {100: {"MIT"}, 101: {"GPL-3.0"}, 102: {"unknown"}, 103: {"unknown"}}
+    assert len([row for row in found if row.doc_id < 100]) <= 2  # of 240 ordinary lines
+    model = licences.fit_licence_model(docs.limit(0))
+    assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
 def test_texts_of_one_template_keep_every_link(spark):
     """Made-up texts that share most words: many are near the threshold, and few are near any one text."""
     rng = random.Random(5)
