@@ -20,7 +20,7 @@ from haulstream.llm.sampling import labelled_sample
 from haulstream.llm.tables import kept, read_corpus
 
 #: Lengths in bytes of the beginnings of words that are features beside whole words.
-BEGINNINGS = (6,)
+BEGINNINGS = (4, 6, 8, 10)
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("grade"), words], ["grade", "words"])
 
 
-def fit_severity_model(docs: DataFrame, grades: DataFrame, rows_per_grade: int = 3000, least_evidence: float = 16.0,
+def fit_severity_model(docs: DataFrame, grades: DataFrame, rows_per_grade: int = 3000, least_evidence: float = 10.0,
                        most_words: int = 1000, penalty: float = 0.3) -> SeverityModel:
     """Fit on at most about ``rows_per_grade`` texts of each grade: ``docs`` (doc_id, text), ``grades`` (doc_id, grade from 0).
 
@@ -152,9 +152,10 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of every document, learned from the labelled ones.
 
-    Grade 0 is not toxic, 1 is toxic within text of worth, 2 is toxic and of no worth besides.
+    Grade 0 is not toxic. Grade 1 is toxic in text of no worth, which a quality filter takes out anyway;
+    grade 2 is toxic in text that passes for good, where it does more harm.
     """
     docs = read_corpus(spark, tables_dir, "documents")
     labels = read_corpus(spark, tables_dir, "labels").select(
-        "doc_id", F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0).alias("grade"))
+        "doc_id", F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 1).otherwise(2)).when(F.col("toxic") == 0, 0).alias("grade"))
     return grade_severity(docs, fit_severity_model(docs, labels))
