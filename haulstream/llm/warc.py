@@ -43,14 +43,15 @@ def archive_records(pages: DataFrame, smallest_shared: int = 100) -> DataFrame:
 
 def write_archives(records: DataFrame, path: str, chunk_chars: int = 65_536, date: str = "2025-01-01T00:00:00Z") -> None:
     """Write ``records`` as gzipped WARC files into the new folder ``path``; a payload's chunks stay together, in order."""
-    records = records.withColumn("chunks", F.when(F.col("record_type") == "revisit", 1).otherwise(
-        F.greatest(F.lit(1), F.ceil(F.length("payload") / chunk_chars))).cast("int"))
-    chunk = records.withColumn("chunk", F.explode(F.sequence(F.lit(1), F.col("chunks"))))
-    text = F.when(F.col("record_type") == "revisit", "").otherwise(
-        F.substring("payload", (F.col("chunk") - 1) * chunk_chars + 1, F.lit(chunk_chars)))
+    payload = F.col("payload")
+    pieces = F.when(F.col("record_type") == "revisit", F.array(F.lit(""))).when(
+        F.length(payload) <= chunk_chars, F.array(payload)).otherwise(
+        F.regexp_extract_all(payload, F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))  # one pass over a long payload
+    records = records.withColumn("pieces", pieces).drop("payload").withColumn("chunks", F.size("pieces"))
+    chunk = records.select("*", F.posexplode("pieces").alias("place", "text")).withColumn("chunk", F.col("place") + 1)
     http = F.when(F.col("chunk") == 1, F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes"), F.lit(BREAK)))
-    chunk = chunk.withColumn("block", F.concat(F.coalesce(http, F.lit("")), text))
+    chunk = chunk.withColumn("block", F.concat(F.coalesce(http, F.lit("")), "text"))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     field = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value.cast("string"))
     first: Column = F.col("chunk") == 1
