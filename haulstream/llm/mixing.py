@@ -45,7 +45,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     sources = kept(_targets(stretches.groupBy("name").agg(
         F.max("source").alias("source"), F.sum("words").alias("source_size")), weights, most_repeats))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    schedule = kept(_schedule(sources, -(-total // block_words)))
+    slots = -(-total // block_words)
+    schedule = kept(_schedule(sources, slots))
+    schedule = schedule.unionByName(_last_slots(sources, schedule, slots))
     filled = sources.join(schedule.groupBy("name").agg(F.count("*").alias("slots")), "name", "left").withColumn(
         "block", F.greatest(F.lit(1), F.ceil(F.col("goal") / F.coalesce("slots", F.lit(1)))))
 
@@ -104,6 +106,13 @@ def _schedule(sources: DataFrame, slots: int) -> DataFrame:
         "slot", "name", (F.col("before") + F.col("within")).alias("rank"))
 
 
+def _last_slots(sources: DataFrame, schedule: DataFrame, slots: int) -> DataFrame:
+    """A slot behind the others for each source whose share is so small that no point fell in it."""
+    left_out = sources.where("goal > 0").join(schedule.select("name").distinct(), "name", "left_anti")
+    place = F.row_number().over(Window.orderBy("name")) - 1  # one row per source
+    return left_out.select((F.lit(slots) + place).cast("long").alias("slot"), "name", F.lit(0).cast("long").alias("rank"))
+
+
 def _pieces(lined: DataFrame, most_repeats: int) -> DataFrame:
     """Cut each document's stretch of its source's line, in each pass, at the block bounds."""
     passed = lined.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
