@@ -125,6 +125,25 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_totals(docs.limit(0)).count() == 0
 
 
+def test_smallest_source_has_a_slot(spark):
+    docs = spark.createDataFrame([(k, words(k, 200), None, "large", None) for k in range(100)] + [(900, "one", None, "tiny", None)], DOCS)
+    placed = mixing.mix_sources(docs).toPandas()
+    assert (placed["slot"].isna() == (placed["words"] == 0)).all()
+    tiny = placed[placed["source"] == "tiny"]
+    assert tiny["words"].sum() == 3 and tiny["slot"].nunique() == 1
+    assert not set(tiny["slot"]) & set(placed[placed["source"] == "large"]["slot"])
+
+
+def test_long_payload_round_trip(spark):
+    payload = "<p>é\U0001f600\r\n\r\n" * 2_000_000
+    path = new_work_dir(spark, "warc-long")
+    warc.write_archives(warc.archive_records(spark.createDataFrame([(1, "http://a/", payload)], "page_id long, url string, html string")), path)
+    chunks = warc.read_archives(spark, path).toPandas()
+    last = chunks[chunks["last"]]
+    assert len(last) == 1 and last["intact"].all() and chunks["chunk_bytes"].max() <= 4 * 65_536
+    assert last["payload_digest"].item() == hashlib.sha256(payload.encode()).hexdigest()
+
+
 def test_archives_round_trip(spark):
     payloads = ["", None, "short", "short", "x" * 100, "x" * 100, "WARC/1.1\r\n\r\n" * 30, "é\r\n" * 5000 + "\r\n\r\n", "\n", "x" * 100]
     pages = spark.createDataFrame([(None if k == 9 else 20 - k, f"http://a/{k}\r\nX: y" if k else None, html) for k, html in enumerate(payloads)],
@@ -182,6 +201,16 @@ def test_severity_of_held_out_texts(spark):
     assert toxicity.grade_severity(docs, toxicity.fit_severity_model(docs, grades.limit(0))).where("severity <> 0").count() == 0
 
 
+def test_severity_of_inflected_words(spark):
+    # made-up stems of abusive words, short and long, each time with another ending
+    stems = ["grobi", "schurkel"]
+    rows = [(k, words(k, 30) + (f" {stems[k % 8 // 4]}{words(k, 1)} {stems[1]}{words(k + 1, 1)}" if k % 4 == 0 else ""), None, None, None) for k in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    grades = docs.where("doc_id % 5 <> 0").select("doc_id", F.expr("case when doc_id % 12 = 0 then 1 when doc_id % 4 = 0 then 2 else 0 end").alias("grade"))
+    held_out = toxicity.grade_severity(docs, toxicity.fit_severity_model(docs, grades)).where("doc_id % 5 = 0").collect()
+    assert all(row.toxic == (row.doc_id % 4 == 0) for row in held_out)
+
+
 def test_licences_are_told_apart(spark):
     ordinary = [(k, "\n".join(words(100 * k + j, 12) for j in range(4)), None, None, None) for k in range(60)]
     notices = {100: ("MIT", "Released under the MIT License."), 101: ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.")}
