@@ -211,6 +211,12 @@ def test_replayed_positions_leave_out_late_events(spark):
     assert truck_latest_position_streamed(spark, tables).collect() == []
 
 
+def test_long_words_are_not_sorted(spark, small_dir):
+    result = workloads.window_stats_wide_value(spark, small_dir)
+    assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()
+    assert {len(r["word_last"]) for r in result.select("word_last").distinct().collect()} == {1000}
+
+
 def test_all_jobs_report_every_day_to_the_status_topic(spark, small_dir):
     rows = jobs.telemetry_job_status_topic(spark, small_dir).collect()
     days = lambda *names: [n for _, n in sorted(Counter(
