@@ -141,26 +141,29 @@ _DIGITS = "length(bin(length(text)))"
 _CIPHER = "abcdefghijklmnopqrstuvwxyz", "qzxjkvwfbpghymcudlnrtsoeai"
 
 
-def least_known_scores(held_out: DataFrame, model: LanguageModel, rows_per_language: int = 2000) -> list[float]:
-    """The score below which a text is in no language of ``model``, from texts (doc_id, text, lang) it has not learned from.
+def least_known_scores(held_out: DataFrame, model: LanguageModel) -> list[float]:
+    """The score below which a text is in no language of ``model``, from all texts (doc_id, text, lang) it has not learned from.
 
     One score for each number of binary digits of a text's length, from 1 to 32, since the shorter a text is, the less
     it tells. Below it are at most one in a thousand of the texts of about that length, and only where the same texts
     with their letters exchanged score, too. All are 0 if there are no texts.
     """
-    held_out = held_out.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages))
-    sample = held_out.join(labelled_sample(held_out, "lang", "doc_id", rows_per_language), ["doc_id", "lang"], "left_semi")
-    junk = sample.withColumn("text", F.translate(F.lower("text"), *_CIPHER))
-    both = sample.withColumn("known", F.lit(True)).union(junk.withColumn("known", F.lit(False)))
-    scores = predict_language(both, model).select("known", "score", F.expr(_DIGITS).alias("digits")).toPandas()
+    texts = held_out.select("text").where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages) & F.col("doc_id").isNotNull())
+    junk = texts.select(F.translate(F.lower("text"), *_CIPHER).alias("text"), F.lit(False).alias("known"))
+    scored = predict_language(texts.withColumn("known", F.lit(True)).union(junk), model)
+    # scores are counted in steps of 1/10,000, so that what comes back stays small however many texts there are
+    steps = scored.groupBy(F.expr(_DIGITS).alias("digits"), "known", F.floor(F.col("score") * 10_000).alias("step")).agg(
+        F.count("*").alias("texts"), F.min("score").alias("lowest"), F.max("score").alias("highest")).toPandas().sort_values("step")
     least = []
     for digits in range(1, 33):
-        alike = scores[scores["digits"] == digits]
-        known, junk = alike.loc[alike["known"], "score"], alike.loc[~alike["known"], "score"]
+        alike = steps[steps["digits"] == digits]
+        known, junk = alike[alike["known"]], alike[~alike["known"]]
         if known.empty:
             least.append(0.0 if not least else least[-1])
         else:
-            least.append(float(min(known.quantile(0.001, interpolation="lower"), junk.max())))
+            below = known["texts"].cumsum()
+            rare = known.loc[below > (below.iloc[-1] - 1) // 1000, "lowest"].iloc[0]
+            least.append(float(min(rare, junk["highest"].max())))
     return least
 
 

@@ -211,6 +211,19 @@ def test_severity_of_inflected_words(spark):
     assert all(row.toxic == (row.doc_id % 4 == 0) for row in held_out)
 
 
+def test_least_scores_come_from_all_texts(spark):
+    rows = [(k, words(k, 6) if k % 2 else " ".join(w[::-1] for w in words(k, 6).split()), "ab"[k % 2]) for k in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs.where("doc_id < 400"))
+    least = language.least_known_scores(docs, model)
+    both = [docs, docs.withColumn("text", F.translate(F.lower("text"), *language._CIPHER))]
+    known, junk = ([(len(bin(len(r["text"]))) - 2, r["score"]) for r in language.predict_language(d, model).collect()] for d in both)
+    for digits in {d for d, _ in known}:
+        scores = sorted(s for d, s in known if d == digits)
+        want = min(scores[(len(scores) - 1) // 1000], max(s for d, s in junk if d == digits))
+        assert want - 1e-4 <= least[digits - 1] <= want
+
+
 def test_licences_are_told_apart(spark):
     ordinary = [(k, "\n".join(words(100 * k + j, 12) for j in range(4)), None, None, None) for k in range(60)]
     notices = {100: ("MIT", "Released under the MIT License."), 101: ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.")}
