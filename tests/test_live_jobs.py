@@ -211,6 +211,17 @@ def test_replayed_positions_leave_out_late_events(spark):
     assert truck_latest_position_streamed(spark, tables).collect() == []
 
 
+def test_latest_table_knows_the_time_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="latest-times-")
+    rows = spark.sql("select 1 truckId, 1 driverId, timestamp_seconds(id * 60) eventTimestamp, '' eventType, 0d latitude, 0d longitude, "
+                     "0 kafka_partition, id kafka_offset from range(3)")
+    latest_position_table(spark, root).upsert(rows, 0, F.col("eventTimestamp") < F.timestamp_seconds(F.lit(100)))
+    latest_position_table(spark, root).upsert(rows.where("kafka_offset = 0"), 1, F.lit(False))
+    again = latest_position_table(spark, root)
+    assert [again.latest_before(k) for k in range(3)] == [None, 120_000_000, 120_000_000]
+    assert [r["kafka_offset"] for r in again.read().collect()] == [1]
+
+
 def test_long_words_are_not_sorted(spark, small_dir):
     result = workloads.window_stats_wide_value(spark, small_dir)
     assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()
