@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.plans import quality, replayed, telemetry, workloads
+from haulstream.sources import replay
 from haulstream.sources.progress import ProgressFileLogger, ProgressForwarder, progress_stream, read_progress_logs
 from haulstream.sources.rate import rate_batches
 from haulstream.sources.replay import ingest_batches, replay_run, replay_source, store_batches
@@ -222,6 +223,19 @@ def test_latest_table_knows_the_time_after_a_restart(spark):
     assert [r["kafka_offset"] for r in again.read().collect()] == [1]
 
 
+def test_large_batches_are_stored_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(replay, "PART_RECORDS", 10)
+    folder = os.path.join(tempfile.mkdtemp(prefix="parts-"), "topic")
+    records = spark.range(200).select(F.lit(0).alias("batch_index"), F.lit(0).alias("batch_start"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # would join such small parts again
+    try:
+        replay.store_batches(records, folder)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(os.path.join(folder, "batch_index=0")) if f.endswith(".parquet")]) > 1
+    assert sorted(r["id"] for r in spark.read.parquet(folder).collect()) == list(range(200))
+
+
 def test_long_words_are_not_sorted(spark, small_dir):
     result = workloads.window_stats_wide_value(spark, small_dir)
     assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()
