@@ -1,8 +1,8 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by comparison with templates.
 
-A logistic regression on word n-grams tells the licence families from each other, from other statements of
-rights and from ordinary text, line by line; how sure it must be is set on held-out ordinary lines. Neighbouring
-lines of one family are a paragraph. A family is named if a paragraph, with the lines around it, also has most
+A logistic regression on the notices' words and pairs of words tells the licence families from each other, from
+other statements of rights and from ordinary text, line by line. It learns from every line of the documents, and all
+ordinary lines set how sure it must be. Neighbouring lines of one family are a paragraph. A family is named if a paragraph, with the lines around it, also has most
 words of one of its notices; else it is ``unknown``. Only DataFrame operations and Spark's own estimators run here.
 """
 
@@ -11,12 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulstream.llm.tables import kept, read_corpus
+from haulstream.llm.tables import read_corpus
+from haulstream.session import new_work_dir
 
 #: Customary short notices of common licences, by SPDX identifier.
 NOTICES = (
@@ -44,12 +45,12 @@ OTHER_NOTICES = (
     "Licensed under the European Union Public Licence.",
     "Distributed under a proprietary license.",
 )
-_FEATURES = 1 << 14
 
 
 @dataclass(frozen=True)
 class LicenceModel:
     families: list[str]
+    terms: CountVectorizerModel
     classifier: LogisticRegressionModel
     least_probability: float
 
@@ -63,11 +64,15 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _features(paragraphs: DataFrame) -> DataFrame:
-    """Add the hashed presence of each word and pair of words as ``features``."""
+def _grams(paragraphs: DataFrame) -> DataFrame:
+    """Add the words and pairs of neighbouring words as ``grams``."""
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs)
-    joined = paired.withColumn("grams", F.concat("words", "pairs"))
-    return HashingTF(numFeatures=_FEATURES, binary=True, inputCol="grams", outputCol="features").transform(joined).drop("pairs", "grams")
+    return paired.withColumn("grams", F.concat("words", "pairs")).drop("pairs")
+
+
+def _features(paragraphs: DataFrame, terms: CountVectorizerModel) -> DataFrame:
+    """Add the presence of each of ``terms`` as ``features``."""
+    return terms.transform(_grams(paragraphs)).drop("grams")
 
 
 def _templates(spark: SparkSession, notices: tuple[tuple[str, str], ...], families: list[str]) -> DataFrame:
@@ -89,34 +94,51 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "line", _once(_words(F.col("row.text"))).alias("words"), "row.around").where(F.size("words") > 0)
 
 
-def fit_licence_model(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, ordinary_texts: int = 2000) -> LicenceModel:
-    """Learn from the notices, each also with one word missing, and from the lines of about ``ordinary_texts`` documents.
+def _ordinary_lines(docs: DataFrame, notices: tuple[tuple[str, str], ...], templates: list[list[str]]) -> DataFrame:
+    """The ``words`` of each line that has, with its neighbours, less than half the words of any notice; ``templates`` has these words."""
+    known = sorted({word for words in templates for word in words})
+    # who has half of a notice's words has one of any larger half; long words are rare, so few lines need the comparison
+    telling = sorted({word for words in templates for word in sorted(set(words), key=lambda word: (-len(word), word))[:len(set(words)) // 2 + 1]})
+    lines = docs.select(_once(F.transform(F.split("text", "\n"), _words)).alias("lines"))
+    marked = lines.select("lines", _once(F.transform("lines", lambda words: F.filter(words, lambda word: word.isin(known)))).alias("marks"))
+    nothing = F.array().cast("array<string>")
+    around = lambda at: F.concat(*[F.coalesce(F.get("marks", at + step), nothing) for step in (-1, 0, 1)])
+    found = marked.select(F.inline(F.transform("lines", lambda words, at: F.struct(words.alias("words"), around(at).alias("around")))))
+    closest = F.greatest(*[_likeness(F.col("around"), _words(F.lit(text))) for _, text in notices])
+    compared = F.exists("around", lambda word: word.isin(telling))
+    return found.where((F.size("words") > 0) & F.when(compared, closest < 0.5).otherwise(True)).select("words")
+
+
+def fit_licence_model(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> LicenceModel:
+    """Learn from the notices, each also with one word missing, and from all ordinary lines of ``docs``.
 
-    Ordinary lines are those that have, with their neighbours, less than half the words of any notice. Half of
-    them are held out: fewer than one in a thousand of these may pass for a licence. Without documents only the
-    notices are known.
+    Only words and pairs of the notices count, so lines that share these are one weighted example, and a large
+    corpus stays small to learn from. Fewer than one in a thousand of the ordinary lines may pass for a licence.
+    Without documents only the notices are known.
     """
+    spark = docs.sparkSession
     notices = (*notices, *((UNKNOWN, text) for text in OTHER_NOTICES))
     families = sorted({family for family, _ in notices})
-    templates = _templates(docs.sparkSession, notices, families)
+    templates = _templates(spark, notices, families)
     dropped = templates.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size("words")))).select(
         "label", F.filter("words", lambda word, at: at != F.col("gap") - 1).alias("words"))
-    share = min(1.0, ordinary_texts / max(1, docs.count()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    ordinary = kept(lines_of(docs.where(draw < share)).select("words", _once(_words(F.col("around"))).alias("around")))
-    for _, text in notices:
-        ordinary = ordinary.where(_likeness(F.col("around"), _words(F.lit(text))) < 0.5)
-    ordinary = kept(ordinary.select(F.lit(0).alias("label"), "words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("held_out")))
-    lines = ordinary.where("not held_out")
+    found = sorted(row[0] for row in _grams(dropped).select(F.explode("grams")).distinct().collect())  # a few hundred
+    terms = CountVectorizerModel.from_vocabulary(found, inputCol="grams", outputCol="features").setBinary(True)
+    # as a table the repeated values of the features take little room
+    folder = new_work_dir(spark, "licence-lines")
+    lines = _ordinary_lines(docs, notices, [row.words for row in templates.select("words").collect()])
+    _features(lines, terms).groupBy("features").agg(F.count("*").cast("double").alias("weight")).write.parquet(folder)
+    ordinary = spark.read.parquet(folder)
     # notices weigh as much as all ordinary text together
-    balance = max(1, lines.count()) / max(1, dropped.count())
-    training = _features(lines.select("label", "words", F.lit(1.0).alias("weight")).union(
-        dropped.select("label", "words", F.lit(balance).alias("weight"))))
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight").fit(kept(training))
-    unsure = 1 - vector_to_array("probability")[0]
-    passing = classifier.transform(_features(ordinary.where("held_out"))).select(unsure.alias("licence"))
-    quantile = passing.agg(F.percentile_approx("licence", 0.999, 10_000)).first()[0] or 0.0
-    return LicenceModel(families, classifier, max(0.5, quantile))
+    balance = max(1.0, ordinary.agg(F.sum("weight")).first()[0] or 0.0) / max(1, dropped.count())
+    training = ordinary.select(F.lit(0).alias("label"), "features", "weight").union(
+        _features(dropped, terms).select("label", "features", F.lit(balance).alias("weight")))
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight").fit(training)
+    # rounded up, so that there are few different values to count
+    unsure = F.ceil((1 - vector_to_array("probability")[0]) * 10_000) / 10_000
+    passing = classifier.transform(ordinary).select(unsure.alias("licence"), F.col("weight").cast("long").alias("lines"))
+    quantile = passing.agg(F.percentile("licence", 0.999, F.col("lines"))).first()[0] or 0.0
+    return LicenceModel(families, terms, classifier, max(0.5, quantile))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, notices: tuple[tuple[str, str], ...] = NOTICES, least_likeness: float = 0.7) -> DataFrame:
@@ -127,7 +149,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, notices: tuple[tuple[str
     if no notice confirms it. Documents with null or empty text have no paragraphs, other columns are ignored,
     repeated rows are reported once, and no documents give no rows. Whole texts are searched, line by line.
     """
-    scored = model.classifier.transform(_features(lines_of(docs)))
+    scored = model.classifier.transform(_features(lines_of(docs), model.terms))
     scored = scored.select("doc_id", "line", "around", _once(vector_to_array("probability")).alias("chances")) \
         .where(1 - F.col("chances")[0] >= model.least_probability)
     best = F.array_max(F.slice("chances", 2, len(model.families)))

@@ -249,6 +249,12 @@ def test_wrapped_and_unknown_licences(spark):
     assert licences.find_licences(docs.limit(0), model).count() == 0
 
 
+def test_licence_model_learns_from_every_line(spark):
+    docs = spark.createDataFrame([(k, words(k, 5) + "\n\n" + words(-k - 1, 5)) for k in range(3000)], "doc_id long, text string")
+    learned = licences.fit_licence_model(docs).classifier.summary.predictions.where("label = 0")
+    assert learned.agg({"weight": "sum"}).first()[0] == 6000
+
+
 def test_texts_of_one_template_keep_every_link(spark):
     """Made-up texts that share most words: many are near the threshold, and few are near any one text."""
     rng = random.Random(5)
