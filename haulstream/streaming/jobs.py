@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.functions.json_codec import decode_json
 from haulstream.operators import dedup, joins, lateness, windows
-from haulstream.session import join_path, new_work_dir
+from haulstream.session import divide_state, join_path, keep_state_on_disk, new_work_dir
 from haulstream.sources.progress import PROGRESS_SCHEMA, ProgressTopicPublisher, wait_for_progress
 from haulstream.sources.replay import BATCH_COL, batch_starts, ingest_batches, stored_replay
 from haulstream.sources.topics import EVENT_TIME_COL, EVENT_WATERMARK, SPEED_COLUMNS, geo_events, speed_events
@@ -48,14 +48,15 @@ def alert_stream(geo_messages: DataFrame, speed_messages: DataFrame, hold_geo_wa
     lets the watermark evict state. ``bucket_seconds=None`` keys by driver
     and truck only.
     """
-    return joins.abnormal_alerts(geo_events(geo_messages), speed_events(speed_messages),
-                                 bucket_seconds=bucket_seconds, hold_geo_watermark=hold_geo_watermark)
+    geo = geo_events(geo_messages, fields=["driverId", "truckId", "driverName", "eventType", EVENT_TIME_COL])
+    speed = speed_events(speed_messages, fields=["driverId", "truckId", "route", "speed", EVENT_TIME_COL])
+    return joins.abnormal_alerts(geo, speed, bucket_seconds=bucket_seconds, hold_geo_watermark=hold_geo_watermark)
 
 
 def moving_speed_stream(speed_messages: DataFrame) -> DataFrame:
     """Streaming moving speed statistics, window nested as start/end for publishing."""
     stats = windows.column_stats(
-        speed_events(speed_messages),
+        speed_events(speed_messages, fields=["driverId", "speed", EVENT_TIME_COL]),
         [windows.window_col(EVENT_TIME_COL, "1 hour", "10 minutes").alias("window"), "driverId"], ["speed"])
     return stats
 
@@ -117,10 +118,13 @@ def start_distinct_pair_job(speed_messages: DataFrame, brokers: str | None, outp
 def telemetry_job_status_topic(spark: SparkSession, tables_dir: str, deadline_seconds: float = 3600.0) -> DataFrame:
     """What the three jobs send to the status topic when the stored topics are replayed day by day: a row per batch with input.
 
-    The jobs run side by side, each publishing its own result, too.
+    The jobs run side by side, each publishing its own result, too. Their state lies on disk, in parts that grow in
+    number with the tables.
     """
-    work = new_work_dir(spark, "job-status")
-    geo, speed = (read_table(spark, tables_dir, name) for name in (GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE))
+    work, session = new_work_dir(spark, "job-status"), spark.newSession()  # the caller's other streams keep their settings
+    geo, speed = (read_table(session, tables_dir, name) for name in (GEO_TOPIC_TABLE, SPEED_TOPIC_TABLE))
+    keep_state_on_disk(session)
+    divide_state(session, geo.count() + speed.count())
     status = join_path(work, STATUS_TOPIC)
     spark.createDataFrame([], "key string, value string").write.parquet(join_path(status, "created"))  # a topic exists before its messages
     both = stored_replay([geo, speed], join_path(work, "both"), unit="day")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.plans import quality, replayed, telemetry, workloads
+from haulstream.session import STATE_RECORDS, divide_state
 from haulstream.sources import replay
 from haulstream.sources.progress import ProgressFileLogger, ProgressForwarder, progress_stream, read_progress_logs
 from haulstream.sources.rate import rate_batches
@@ -252,6 +253,18 @@ def test_all_jobs_report_every_day_to_the_status_topic(spark, small_dir):
     assert got == {"abnormal_driving_alerts": both, "moving_speed_stats": speed, "distinct_driver_truck": speed}
     assert len({r["run_id"] for r in rows}) == 3
     assert all(json.loads(r["message"])["runId"] == r["run_id"] for r in rows)
+    operators = [operator for r in rows for operator in json.loads(r["message"])["stateOperators"]]
+    assert operators and all(any(name.startswith("rocksdb") for name in operator["customMetrics"]) for operator in operators)
+    assert {operator["numShufflePartitions"] for operator in operators} == {spark.sparkContext.defaultParallelism}
+
+
+def test_state_is_divided_by_cores_and_input(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    parts = []
+    for records in (0, cores * STATE_RECORDS, cores * STATE_RECORDS + 1):
+        divide_state(session, records)
+        parts.append(int(session.conf.get("spark.sql.shuffle.partitions")))
+    assert parts == [cores, cores, 2 * cores]
 
 
 def test_history_holds_each_event_once(spark, small_dir, odd_dir):
