@@ -46,7 +46,7 @@ def write_archives(records: DataFrame, path: str, chunk_chars: int = 65_536, dat
     payload = F.col("payload")
     pieces = F.when(F.col("record_type") == "revisit", F.array(F.lit(""))).when(
         F.length(payload) <= chunk_chars, F.array(payload)).otherwise(
-        F.regexp_extract_all(payload, F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))  # one pass over a long payload
+        F.regexp_extract_all(payload, F.lit(f"(?s).{{1,{chunk_chars}}}+"), F.lit(0)))  # one pass over a long payload, at constant depth
     records = records.withColumn("pieces", pieces).drop("payload").withColumn("chunks", F.size("pieces"))
     chunk = records.select("*", F.posexplode("pieces").alias("place", "text")).withColumn("chunk", F.col("place") + 1)
     http = F.when(F.col("chunk") == 1, F.concat(
