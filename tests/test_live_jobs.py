@@ -243,6 +243,22 @@ def test_long_words_are_not_sorted(spark, small_dir):
     assert {len(r["word_last"]) for r in result.select("word_last").distinct().collect()} == {1000}
 
 
+def test_latest_words_grow_long_after_the_sort(spark):
+    at = "2025-06-02 12:00:05"
+    ticks = spark.createDataFrame([(5, at), (105, at), (105, at), (None, at), (7, None)], "value long, timestamp string") \
+        .withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    words = spark.createDataFrame([(k, None if k == 48 else "lengthyword" if k == 49 else f"né{k}") for k in range(50)], "word_id long, word string")
+    for extra in (0, 9600):  # the latest tick is in bucket -48, then 48
+        moved = ticks.withColumn("value", F.col("value") + extra)
+        for panes in (False, True):
+            result = workloads.workload(moved, words, "value_much_bigger", panes=panes)
+            latest = {(r["mod"], r["max_value"], r["min_value"], r["word_last"]) for r in result.collect()}
+            assert latest == {(5, 105 + extra, 5 + extra, None if extra else ("lengthyword" * 91)[:1000]), (None, None, None, None)}
+            assert result.count() == 12
+        plan = workloads.workload(moved, words, "value_much_bigger")._jdf.queryExecution().executedPlan().toString()
+        assert all("SortAggregate" in line for line in plan.splitlines() if "1000" in line and "Expand" not in line)
+
+
 def test_all_jobs_report_every_day_to_the_status_topic(spark, small_dir):
     rows = jobs.telemetry_job_status_topic(spark, small_dir).collect()
     days = lambda *names: [n for _, n in sorted(Counter(
