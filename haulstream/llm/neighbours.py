op4_top_k: multiply surviving blocks as matrices and rank only scores that can win

Symptom: The exact neighbour search spent most of its time in Python, more than its products need.
Evidence: A profile shows that on vectors without smooth segments the bounds keep nearly every pair. Each pair's vectors were then copied one by one, and all scores were sorted to find five.
Fix: Finer bounds and products are computed as matrix products of the candidates that the coarser bounds leave, and a score is sorted only if it reaches the query's fifth best so far. Sums too large for exact floats are still added as integers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 179 -> 118 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 8568 -> 1183 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 804 -> 90 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 0.6 GB of input CPU 165 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -73,6 +73,14 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(columns)
 
 
+def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """All inner products, exactly: floats are faster, and as exact as long as no sum can reach 2**53."""
+    a, b = queries.astype(np.float64), candidates.astype(np.float64)
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
+        return (a @ b.T).astype(np.int64)
+    return queries @ candidates.T
+
+
 class _Best:
     """The best candidates of a block of queries so far."""
 
@@ -84,8 +92,7 @@ class _Best:
         self.found = np.empty((0, 3), np.int64)  # query, score, vec_id
 
     def meet(self, first: int, ids: np.ndarray, vectors: np.ndarray, statistics: list[np.ndarray]) -> None:
-        bound = self.statistics[0] @ statistics[0].T
-        bound += np.abs(bound) * 1e-9 + 1e-3
+        bound = self._bound(0, statistics[0])
         own = self.places - first
         here = (own >= 0) & (own < len(ids))
         bound[np.flatnonzero(here), own[here]] = -np.inf
@@ -93,18 +100,23 @@ class _Best:
             likely = np.argpartition(-bound, self.k, axis=1)[:, : self.k]
             query = np.repeat(np.arange(len(bound)), self.k)
             some = np.isfinite(bound[query, likely.ravel()])
-            self._take(query[some], likely.ravel()[some], ids, vectors)
-            bound[query, likely.ravel()] = -np.inf
-        query, other = np.nonzero((bound >= self.least[:, None]) & (bound > -np.inf))
-        for at in range(0, len(query), 1 << 16):
-            q, c = query[at: at + (1 << 16)], other[at: at + (1 << 16)]
-            finer = np.einsum("ij,ij->i", self.statistics[1][q], statistics[1][c])
-            alive = finer + np.abs(finer) * 1e-9 + 1e-3 >= self.least[q]
-            self._take(q[alive], c[alive], ids, vectors)
-
-    def _take(self, query: np.ndarray, other: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        scores = np.einsum("ij,ij->i", self.vectors[query], vectors[other])
-        found = np.concatenate((self.found, np.column_stack((query, scores, ids[other]))))
+            query, other = query[some], likely.ravel()[some]
+            self._take(query, np.einsum("ij,ij->i", self.vectors[query], vectors[other]), ids[other])
+            np.put_along_axis(bound, likely, -np.inf, axis=1)
+        alive = (bound >= self.least[:, None]) & (bound > -np.inf)
+        near = np.flatnonzero(alive.any(axis=0))
+        alive = alive[:, near] & (self._bound(1, statistics[1][near]) >= self.least[:, None])
+        alive, near = alive[:, alive.any(axis=0)], near[alive.any(axis=0)]
+        scores = _products(self.vectors, vectors[near])
+        query, other = np.nonzero(alive & (scores >= self.least[:, None]))
+        self._take(query, scores[query, other], ids[near[other]])
+
+    def _bound(self, level: int, statistics: np.ndarray) -> np.ndarray:
+        bound = self.statistics[level] @ statistics.T
+        return bound + np.abs(bound) * 1e-9 + 1e-3
+
+    def _take(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        found = np.concatenate((self.found, np.column_stack((query, scores, ids))))
         found = found[np.lexsort((found[:, 2], -found[:, 1], found[:, 0]))]
         rank = np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
         self.found = found[rank < self.k]

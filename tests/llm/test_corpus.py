@@ -107,6 +107,34 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.top_neighbours(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("scale", [256.0, 2.0**29])  # sums within and beyond what floats hold exactly
+def test_neighbours_of_repeated_and_opposite_vectors(spark, scale):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1200, 6)).round(3)
+    vectors[600:] = np.where(draw.random((600, 1)) < 0.5, -1, 1) * vectors[:600]
+    ids = [k // 2 for k in range(1200)]  # each id comes twice
+    table = spark.createDataFrame([(k, vector.tolist()) for k, vector in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    whole = [[int(x) for x in row] for row in np.floor(scale * vectors)]
+    expected = []
+    for query in (row for row in range(1200) if ids[row] % 50 == 0):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], whole[row], strict=True)), ids[row]) for row in range(1200) if row != query)
+        expected += [(ids[query], rank, other, -score) for rank, (score, other) in enumerate(scores[:5], start=1)]
+    assert sorted(map(tuple, neighbours.top_neighbours(table, scale=scale).collect())) == sorted(expected)
+
+
+def test_few_products_are_ranked(monkeypatch):
+    ranked, take = [], neighbours._Best._take
+    monkeypatch.setattr(neighbours._Best, "_take", lambda self, query, *rest: (ranked.append(len(query)), take(self, query, *rest)))
+    vectors = np.random.default_rng(1).integers(-100, 100, (8020, 64))  # bounds rule out next to nothing here
+    best = neighbours._Best(np.arange(20).tobytes(), np.arange(20).tobytes(), vectors[:20].tobytes(), 5)
+    for first in range(20, 8020, 1000):
+        block = vectors[first: first + 1000]
+        best.meet(first, np.arange(first, first + 1000), block, [neighbours._statistics(block, segments) for segments in neighbours.SEGMENTS])
+    assert sum(ranked) < 20 * 8000 / 4
+    scores = vectors[:20] @ vectors[20:].T
+    assert sorted(best.found[:, 1]) == sorted(np.sort(scores, axis=1)[:, -5:].ravel())
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, words(k, 1 + k % 40), None, ["a", "b", "B", None][k % 7 % 4], None) for k in range(400)]
     rows += [(1, None, None, "a", None), (2, "", None, "tiny", None), (3, "one", None, "tiny", None), (3, "one", None, "tiny", None)]
