op4_top_k: send each block of candidates once, not once for each block of queries

Symptom: After the products got cheaper, moving vectors to Python and measuring their segments took most of the search's CPU time.
Evidence: The join copied every candidate block for each block of some 20 queries, and each copy was sent to Python and had its segment statistics computed again.
Fix: Candidates and queries are dealt out by stripe, candidates first. A task keeps the candidates of one stripe, about 8 blocks, and lets the queries pass by them one block at a time. No join is left.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 179 -> 118 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 8568 -> 1183 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 804 -> 90 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 0.6 GB of input CPU 165 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -2,7 +2,8 @@
 
 The mean and deviation of a segment of two vectors bound that segment's part of their product. A few
 long segments rule out most candidates, short ones most of the rest, and only survivors are multiplied
-out. Queries and candidates meet in blocks.
+out. Queries and candidates meet in blocks: a task holds one stripe of the candidates at a time, and all
+queries pass by it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from haulstream.llm.tables import kept, read_corpus
 SEGMENTS = (4, 16)
 _BLOCK = 1024
 _QUERIES = 64
-#: Candidates that one task compares with a block of queries, keeping the best so far.
+#: Blocks of candidates in a stripe, on average; a task holds one stripe at a time.
 _STRIPE_BLOCKS = 8
+_COLUMNS = ("stripe", "size", "first", "places", "ids", "vectors")
 
 
 def _blocks(scale: float):
@@ -55,7 +57,7 @@ def _query_blocks(every: int):
                 for at in range(0, len(chosen), _QUERIES):
                     part = chosen[at: at + _QUERIES]
                     yield pa.RecordBatch.from_pylist([{"size": row["size"], "places": (row["first"] + part).tobytes(),
-                                                       "queries": ids[part].tobytes(), "query_vectors": vectors[part].tobytes()}])
+                                                       "ids": ids[part].tobytes(), "vectors": vectors[part].tobytes()}])
 
     return choose
 
@@ -130,23 +132,22 @@ class _Best:
 
 
 def _search(k: int):
+    """Blocks come by stripe and size of the vectors, candidates (without ``places``) before queries."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, best, block, candidates = None, None, None, None
+        now, candidates = None, []
         for batch in batches:
             for row in range(batch.num_rows):
-                value = lambda name, batch=batch, row=row: batch.column(name)[row].as_py()
-                if value("places") != now:
-                    if best:
-                        yield best.rows()
-                    now = value("places")
-                    best = _Best(now, value("queries"), value("query_vectors"), k)
-                if (value("first"), value("size")) != block:
-                    block = value("first"), value("size")
-                    ids, vectors = _unpacked(value("ids"), value("vectors"))
-                    candidates = ids, vectors, [_statistics(vectors, segments) for segments in SEGMENTS]
-                best.meet(block[0], *candidates)
-        if best:
-            yield best.rows()
+                stripe, size, first, places, ids, vectors = (batch.column(name)[row].as_py() for name in _COLUMNS)
+                if (stripe, size) != now:
+                    now, candidates = (stripe, size), []
+                if places is None:
+                    ids, vectors = _unpacked(ids, vectors)
+                    candidates.append((first, ids, vectors, [_statistics(vectors, segments) for segments in SEGMENTS]))
+                    continue
+                best = _Best(places, ids, vectors, k)
+                for block in candidates:
+                    best.meet(*block)
+                yield best.rows()
 
     return search
 
@@ -163,10 +164,11 @@ def top_neighbours(vectors: DataFrame, k: int = 5, every: int = 50, scale: float
     packed = kept(vectors.select("vec_id", "embedding").mapInArrow(_blocks(scale), "first long, size long, ids binary, vectors binary"))
     stripes = max(1, -(-packed.count() // _STRIPE_BLOCKS))
     candidates = packed.withColumn("stripe", F.pmod(F.xxhash64("first"), F.lit(stripes)))
-    queries = packed.mapInArrow(_query_blocks(every), "size long, places binary, queries binary, query_vectors binary")
+    queries = packed.mapInArrow(_query_blocks(every), "size long, places binary, ids binary, vectors binary")
     queries = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)).cast("array<long>")))
-    met = queries.join(candidates, ["stripe", "size"]).select("places", "queries", "query_vectors", "first", "size", "ids", "vectors")
-    found = met.mapInArrow(_search(k), "place long, query_id long, vec_id long, score long")
+    blocks = candidates.unionByName(queries, allowMissingColumns=True).repartition("stripe", "size") \
+        .sortWithinPartitions("stripe", "size", F.asc_nulls_first("places"))
+    found = blocks.mapInArrow(_search(k), "place long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -105,6 +105,8 @@ def test_neighbours_equal_brute_force(spark):
         expected += [(query, rank + 1, int(k), int(scores[k])) for rank, k in enumerate(order)]
     assert sorted(map(tuple, neighbours.top_neighbours(table).collect())) == expected
     assert neighbours.top_neighbours(table.limit(0)).count() == 0
+    plan = neighbours.top_neighbours(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan  # would copy the candidates for each block of queries
 
 
 @pytest.mark.parametrize("scale", [256.0, 2.0**29])  # sums within and beyond what floats hold exactly
